@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zonelake.operators import curate as cur
-from zonelake.operators import quality, reports
+from zonelake.operators import ingest, quality, reports
 from zonelake.sources.tables import read_raw_filings, read_table
 
 # The company whose history the history report shows by default: the largest filer.
@@ -141,3 +141,64 @@ def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filer_agent_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.filer_agent_share(read_table(spark, tables_dir, "raw_filings"))
+
+
+# Ingest of submission documents.
+
+
+def _documents(spark: SparkSession, tables_dir: str):
+    return (
+        read_table(spark, tables_dir, "registry"),
+        read_table(spark, tables_dir, "submissions"),
+        read_table(spark, tables_dir, "history_pages"),
+    )
+
+
+def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    entries = ingest.unnest_entries(*_documents(spark, tables_dir))
+    return ingest.classify_entries(ingest.validate_filings(ingest.cap_per_company(entries)))
+
+
+def unnest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.unnest_entries(*_documents(spark, tables_dir)).select(*ingest.ENTRY_COLUMNS)
+
+
+def cap_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    capped = ingest.cap_per_company(ingest.unnest_entries(*_documents(spark, tables_dir)))
+    return capped.select("company_rank", "page_no", "pos", "rank", "filing_date", "accession_number", "primary_document")
+
+
+def validate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    capped = ingest.cap_per_company(ingest.unnest_entries(*_documents(spark, tables_dir)))
+    return ingest.validate_filings(capped).select(
+        "company_rank", "page_no", "pos", "filing_date", "accession_number", "reason"
+    )
+
+
+def dedupe_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.dedupe_losers(_classified(spark, tables_dir))
+
+
+def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_summary(read_table(spark, tables_dir, "registry"), _classified(spark, tables_dir))
+
+
+def ingest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The annual-report rows the ingest lands, as a plan."""
+    return ingest.landing_rows(_classified(spark, tables_dir))
+
+
+def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.read_submissions(read_table(spark, tables_dir, "submissions"))
+
+
+def split_corrupt_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.split_corrupt_documents(*_documents(spark, tables_dir))
+
+
+def resolve_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.resolve_pages(*_documents(spark, tables_dir))
+
+
+def registry_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.registry_coverage(*_documents(spark, tables_dir))
