@@ -76,9 +76,12 @@ def mask_registry(registry: DataFrame) -> DataFrame:
     return registry.select("company_rank", "company", mask_digest("cik").alias("cik_masked"))
 
 
-# DuckDB statement giving the curated rows of ``raw_filings`` and ``ticker_map``;
-# reports embed it as a common table expression named ``curated``.
-CURATED_ROWS_SQL = """
+def curated_rows_sql(source: str = "raw_filings") -> str:
+    """DuckDB statement giving the curated rows of ``source`` and ``ticker_map``."""
+    return _CURATED_ROWS_TEMPLATE.replace("FROM raw_filings", f"FROM {source}")
+
+
+_CURATED_ROWS_TEMPLATE = """
 SELECT r.company,
        coalesce(t.ticker, r.company) AS company_standardised,
        r.form_type,
@@ -101,6 +104,9 @@ LEFT JOIN ticker_map t ON r.company = t.company
 WHERE r.company IS NOT NULL AND r.d IS NOT NULL
 """
 
+# Reports embed the curated rows of ``raw_filings`` as a common table expression named ``curated``.
+CURATED_ROWS_SQL = curated_rows_sql("raw_filings")
+
 
 def with_curated(select_sql: str) -> str:
     """A DuckDB statement that reads the curated rows as ``curated``."""

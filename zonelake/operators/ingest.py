@@ -472,3 +472,28 @@ FROM registry g
 LEFT JOIN submissions s ON s.file_name = 'CIK' || g.cik || '.json'
 LEFT JOIN roots r ON r.company_rank = g.company_rank"""
 )
+
+_BATCH_CTE_SQL = INGEST_SUBMISSIONS_SQL.replace(f"WITH {ENTRIES_CTE_SQL}", "").strip()
+
+LAND_RAW_BATCH_SQL = f"""WITH {ENTRIES_CTE_SQL}, batch AS ({_BATCH_CTE_SQL})
+SELECT nullif(company, '') AS company, nullif(cik, '') AS cik, nullif(form_type, '') AS form_type,
+       nullif(filing_date, '') AS filing_date, nullif(accession_number, '') AS accession_number,
+       nullif(primary_document, '') AS primary_document, nullif(filing_year, '') AS filing_year,
+       ingest_year, ingest_month
+FROM raw_filings r
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.ingest_year = r.ingest_year AND b.ingest_month = r.ingest_month)
+UNION ALL
+SELECT company, cik, form_type, filing_date, accession_number, primary_document, filing_year, ingest_year, ingest_month
+FROM batch"""
+
+
+def _refresh_all_sql() -> str:
+    from zonelake.operators.curate import curated_rows_sql
+
+    return f"""WITH landed AS ({LAND_RAW_BATCH_SQL}),
+curated AS ({curated_rows_sql("landed")})
+SELECT filing_year, count(*) AS total_filings, count(DISTINCT company_standardised) AS unique_filers
+FROM curated GROUP BY filing_year"""
+
+
+REFRESH_ALL_ZONES_SQL = _refresh_all_sql()

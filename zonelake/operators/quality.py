@@ -149,3 +149,10 @@ SELECT coalesce(r.year, c.year) AS year, coalesce(r.month, c.month) AS month,
        coalesce(r.raw_rows, 0) = coalesce(c.curated_rows, 0) AS matches
 FROM r FULL OUTER JOIN c ON r.year = c.year AND r.month = c.month
 """
+
+
+COMPANY_NAME_VARIANTS_SQL = """
+SELECT name_key, count(DISTINCT company) AS spellings, count(*) AS rows FROM (
+  SELECT company, lower(trim(nfc_normalize(company))) AS name_key FROM raw_filings WHERE company IS NOT NULL
+) GROUP BY name_key HAVING count(DISTINCT company) >= 2
+"""

@@ -397,3 +397,20 @@ JOIN (SELECT digest, arg_min(cik, company_rank) AS cik, min(company_rank) AS com
 ON c.cik_masked = k.digest"""
 )
 
+
+
+CURATED_MONTH_SLICE_SQL = with_curated("SELECT * FROM curated WHERE year = 2024 AND month = 2")
+
+REFINED_YEAR_REPORT_SQL = with_curated(
+    """SELECT filing_year, count(*) AS total_filings, count(DISTINCT company_standardised) AS unique_filers
+FROM curated GROUP BY filing_year ORDER BY filing_year ASC NULLS FIRST"""
+)
+
+STAGE_COUNTS_SQL = with_curated(
+    """SELECT 'curate' AS stage, (SELECT count(*) FROM raw_filings) AS rows_in, (SELECT count(*) FROM curated) AS rows_out
+UNION ALL
+SELECT 'refine_company_year', (SELECT count(*) FROM curated),
+       (SELECT count(*) FROM (SELECT DISTINCT company_standardised, filing_year FROM curated))
+UNION ALL
+SELECT 'refine_year', (SELECT count(*) FROM curated), (SELECT count(*) FROM (SELECT DISTINCT filing_year FROM curated))"""
+)

@@ -10,9 +10,20 @@ tables write under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonelake.operators import curate as cur
-from zonelake.operators import ingest, quality, reports
+from zonelake.operators import entities, governance, ingest, quality, reports, scanning
+from zonelake.plans import jobs
+from zonelake.schemas import (
+    CURATED_TABLE,
+    RAW_COLUMNS,
+    RAW_TABLE,
+    REFINED_COMPANY_YEAR_TABLE,
+    REFINED_YEAR_TABLE,
+)
+from zonelake.session import run_dir
+from zonelake.sources import catalog, zones
 from zonelake.sources.tables import read_raw_filings, read_table
 
 # The company whose history the history report shows by default: the largest filer.
@@ -202,3 +213,194 @@ def resolve_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def registry_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.registry_coverage(*_documents(spark, tables_dir))
+
+
+# Jobs that store and register zone tables. Each run writes under its own
+# folder in the session's shared folder and returns what it stored, read back.
+
+# Partition the month-slice report reads by default.
+DEFAULT_SLICE_YEAR = 2024
+DEFAULT_SLICE_MONTH = 2
+
+# An analyst's report, run by the export job against the catalog tables.
+DEFAULT_EXPORT_SQL = (
+    "SELECT year, company_standardised, count(*) AS filings, count(DISTINCT form_type) AS form_types "
+    "FROM curated_filings GROUP BY year, company_standardised"
+)
+
+
+def _paths(spark: SparkSession, name: str) -> jobs.ZonePaths:
+    return jobs.ZonePaths(run_dir(spark, name))
+
+
+def _curate_stored(spark: SparkSession, tables_dir: str, name: str) -> tuple[jobs.ZonePaths, jobs.StageCount]:
+    paths = _paths(spark, name)
+    count = jobs.curate_job(
+        spark, read_table(spark, tables_dir, "raw_filings"), read_table(spark, tables_dir, "ticker_map"), paths
+    )
+    return paths, count
+
+
+def curate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths, _ = _curate_stored(spark, tables_dir, "curate_filings")
+    return zones.scan_curated(spark, paths.curated)
+
+
+def curated_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "curated_rejects")
+    target = f"{paths.quarantine}/curate_rejects"
+    jobs.write_rejects(read_raw_filings(spark, tables_dir), target)
+    return spark.read.parquet(target)
+
+
+def curated_month_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths, _ = _curate_stored(spark, tables_dir, "curated_month_slice")
+    curated = zones.scan_curated(spark, paths.curated)
+    return curated.where((F.col("year") == DEFAULT_SLICE_YEAR) & (F.col("month") == DEFAULT_SLICE_MONTH))
+
+
+def refine_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "refine_filings")
+    jobs.refine_job(spark, curated_rows(spark, tables_dir), paths)
+    return jobs.read_refined_company_year(spark, paths)
+
+
+def refined_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "refined_year_report")
+    jobs.refine_job(spark, curated_rows(spark, tables_dir), paths)
+    return jobs.read_refined_year(spark, paths).orderBy(F.col("filing_year").asc_nulls_first())
+
+
+def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths, curate_count = _curate_stored(spark, tables_dir, "stage_counts")
+    counts = [curate_count] + jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    return spark.createDataFrame(
+        [(c.stage, c.rows_in, c.rows_out) for c in counts], "stage string, rows_in bigint, rows_out bigint"
+    )
+
+
+def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "ingest_submissions")
+    jobs.ingest_job(spark, *_documents(spark, tables_dir), paths)
+    return zones.scan_raw(spark, paths.raw)
+
+
+def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "land_raw_batch")
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
+    jobs.land_batch(spark, ingest_rows(spark, tables_dir), paths)
+    return zones.scan_raw(spark, paths.raw)
+
+
+def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "refresh_all_zones")
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
+    jobs.refresh_all(spark, *_documents(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths)
+    return jobs.read_refined_year(spark, paths)
+
+
+def _build_zones(spark: SparkSession, tables_dir: str, name: str) -> jobs.ZonePaths:
+    paths, _ = _curate_stored(spark, tables_dir, name)
+    zones.land_raw(read_table(spark, tables_dir, "raw_filings"), paths.raw, replace_months_only=False)
+    jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    return paths
+
+
+def discover_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _build_zones(spark, tables_dir, "discover_zone_tables")
+    names = []
+    for prefix, folder, path, fmt, options in [
+        ("", "filings", paths.raw, "csv", zones.CSV_OPTIONS),
+        ("curated_", "filings", paths.curated, "parquet", None),
+        ("refined_", "filings_by_company_year", paths.refined_company_year, "parquet", None),
+        ("refined_", "filings_by_year", paths.refined_year, "parquet", None),
+    ]:
+        catalog.discover_table(spark, prefix + folder, path, fmt, options)
+        names.append(prefix + folder)
+    return catalog.table_columns(spark, names)
+
+
+def export_query_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _build_zones(spark, tables_dir, "export_query_results")
+    return catalog.export_query(spark, DEFAULT_EXPORT_SQL, f"{paths.root}/query-results/export")
+
+
+# Governance.
+
+ANALYST = "analyst"
+DIRECTOR = "director"
+
+
+def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return governance.access_matrix(read_table(spark, tables_dir, "grants"), governance.table_columns_frame(spark))
+
+
+def role_access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _matrix(spark, tables_dir)
+
+
+def role_view_analyst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return governance.role_view(spark, curated_rows(spark, tables_dir), _matrix(spark, tables_dir), ANALYST, CURATED_TABLE)
+
+
+def role_view_director(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return governance.role_view(
+        spark, curated_rows(spark, tables_dir), _matrix(spark, tables_dir), DIRECTOR, CURATED_TABLE
+    )
+
+
+def preview_role_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return role_view_analyst(spark, tables_dir).limit(10)
+
+
+def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths, _ = _curate_stored(spark, tables_dir, "publish_role_tables")
+    jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    tables = {
+        RAW_TABLE: read_table(spark, tables_dir, "raw_filings").select(*RAW_COLUMNS),
+        CURATED_TABLE: zones.scan_curated(spark, paths.curated),
+        REFINED_COMPANY_YEAR_TABLE: jobs.read_refined_company_year(spark, paths),
+        REFINED_YEAR_TABLE: jobs.read_refined_year(spark, paths),
+    }
+    return governance.publish_role_tables(spark, tables, _matrix(spark, tables_dir), f"{paths.root}/published")
+
+
+# Sensitive-data scanning and findings.
+
+
+def scan_raw_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scanning.scan_sensitive(read_raw_filings(spark, tables_dir))
+
+
+def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scan unseen file versions, store the findings, then append those versions to the ledger.
+
+    The ledger given with the tables is copied to this run's folder first, so
+    the job can append to it.
+    """
+    paths = _paths(spark, "scan_new_objects")
+    ledger_path = f"{paths.root}/scan_ledger"
+    findings_path = f"{paths.root}/findings"
+    zones.write_table(read_table(spark, tables_dir, "scan_ledger"), ledger_path)
+    new_rows = scanning.unseen_rows(read_raw_filings(spark, tables_dir), spark.read.parquet(ledger_path))
+    zones.write_table(scanning.scan_sensitive(new_rows), findings_path)
+    scanning.ledger_entries(new_rows, F.current_timestamp()).write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(findings_path)
+
+
+def suppress_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    marked = scanning.suppress_findings(
+        read_table(spark, tables_dir, "findings"), read_table(spark, tables_dir, "suppression_rules")
+    )
+    return marked.select("finding_id", "location", "file_path", "finding_type", "hits", "archived")
+
+
+def findings_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    marked = scanning.suppress_findings(
+        read_table(spark, tables_dir, "findings"), read_table(spark, tables_dir, "suppression_rules")
+    )
+    return scanning.findings_by_type(marked)
+
+
+def resolve_company_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return entities.resolve_company_entities(read_table(spark, tables_dir, "raw_filings"))
