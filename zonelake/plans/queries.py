@@ -24,7 +24,8 @@ from zonelake.schemas import (
 )
 from zonelake.session import run_dir
 from zonelake.sources import catalog, zones
-from zonelake.sources.tables import read_raw_filings, read_table
+from zonelake.sources.tables import read_raw_filings, read_table, stream_table
+from zonelake.streaming import jobs as streaming_jobs
 
 # The company whose history the history report shows by default: the largest filer.
 DEFAULT_HISTORY_COMPANY = "MCF"
@@ -404,3 +405,54 @@ def findings_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resolve_company_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entities.resolve_company_entities(read_table(spark, tables_dir, "raw_filings"))
+
+
+# Streaming jobs, run over the stored tables read as file streams until every
+# available file has been processed.
+
+
+def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = read_table(spark, tables_dir, "raw_filings").schema
+    return stream_table(spark, tables_dir, "raw_filings", schema, max_files_per_trigger=1)
+
+
+def curate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "curate_stream")
+    query = streaming_jobs.start_curate_stream(
+        _raw_stream(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths.curated, f"{paths.root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return zones.scan_curated(spark, paths.curated)
+
+
+def running_filings_by_year_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "running_filings_by_year_stream")
+    result = f"{paths.root}/filings_by_year"
+    query = streaming_jobs.start_running_filings_by_year(
+        _raw_stream(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), result, f"{paths.root}/_checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(result)
+
+
+def scan_sensitive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "scan_sensitive_stream")
+    result = f"{paths.root}/findings"
+    query = streaming_jobs.start_scan_stream(_raw_stream(spark, tables_dir), result, f"{paths.root}/_checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(result)
+
+
+def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _paths(spark, "ingest_submissions_stream")
+    schema = "file_name string, text string"
+    query = streaming_jobs.start_ingest_stream(
+        spark,
+        stream_table(spark, tables_dir, "submissions", schema, max_files_per_trigger=1),
+        stream_table(spark, tables_dir, "history_pages", schema, max_files_per_trigger=1),
+        read_table(spark, tables_dir, "registry"),
+        paths.root,
+        f"{paths.root}/_checkpoint",
+    )
+    query.awaitTermination()
+    return zones.scan_raw(spark, paths.raw)
