@@ -12,7 +12,7 @@ per-role copies are, once storage permissions protect their folders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.schemas import ZONE_TABLES
@@ -109,24 +109,19 @@ def publish_role_tables(
     """Write each granted table, projected to the role's columns, under ``root/<role>/<table>``.
 
     Roles without SELECT get nothing. Returns one row per published copy with
-    its row and column counts, read back from what was written.
+    its row and column counts; rows are counted while the copy is written.
     """
     published = []
     for role, table, columns in publishable(matrix):
         if table not in tables:
             continue
         target = f"{root}/{role}/{table}"
-        tables[table].select(*columns).write.mode("overwrite").parquet(target)
-        published.append((role, table, target, len(columns)))
-    counts = None
-    for role, table, target, ncols in published:
-        one = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(role).alias("role"), F.lit(table).alias("table_name"), "rows", F.lit(ncols).alias("columns")
-        )
-        counts = one if counts is None else counts.unionByName(one)
-    if counts is None:
-        return spark.createDataFrame([], "role string, table_name string, rows bigint, columns int")
-    return counts
+        counter = Observation(f"publish_{role}_{table}")
+        tables[table].select(*columns).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode(
+            "overwrite"
+        ).parquet(target)
+        published.append((role, table, int(counter.get["rows"]), len(columns)))
+    return spark.createDataFrame(published, "role string, table_name string, rows bigint, columns int")
 
 
 # DuckDB statement resolving the grants against the zone table definitions.
