@@ -110,16 +110,16 @@ def ingest_job(
         f"{paths.quarantine}/rejected_entries",
     )
     zones.write_table(ingest.ingest_summary(registry, classified), f"{paths.logs}/ingest_summary")
+    fetched = classified.count()
     landed, obs = _observed(ingest.landing_rows(classified), "ingest_out")
-    zones.land_raw(landed, paths.raw, replace_months_only=True)
+    zones.land_raw(landed, paths.raw, replace_months_only=True, known_rows=fetched)
     register_raw(spark, paths)
-    fetched = classified.count()
     return StageCount("ingest", fetched, _count(obs))
 
 
-def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths) -> None:
+def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths, known_rows: int | None = None) -> None:
     """Write existing raw rows as the raw zone, replacing it whole, and register it."""
-    zones.land_raw(raw, paths.raw, replace_months_only=False)
+    zones.land_raw(raw, paths.raw, replace_months_only=False, known_rows=known_rows)
     register_raw(spark, paths)
 
 
@@ -129,11 +129,17 @@ def land_batch(spark: SparkSession, batch: DataFrame, paths: ZonePaths) -> None:
     register_raw(spark, paths)
 
 
-def curate_job(spark: SparkSession, raw: DataFrame, ticker_map: DataFrame, paths: ZonePaths) -> StageCount:
-    """Curate raw rows into the curated zone, replace it whole and register it."""
+def curate_job(
+    spark: SparkSession, raw: DataFrame, ticker_map: DataFrame, paths: ZonePaths, known_rows: int | None = None
+) -> StageCount:
+    """Curate raw rows into the curated zone, replace it whole and register it.
+
+    ``known_rows``, the raw row count when it is cheap to know (Parquet keeps
+    it in file footers), bounds the curated rows and so the write's skew.
+    """
     observed_raw, obs_in = _observed(raw, "curate_in")
     curated, obs_out = _observed(cur.curate_rows(observed_raw, ticker_map), "curate_out")
-    zones.write_curated(curated, paths.curated)
+    zones.write_curated(curated, paths.curated, known_rows)
     register_table(spark, CURATED_TABLE, paths.curated, "parquet", CURATED_SCHEMA, CURATED_PARTITION_KEYS)
     return StageCount("curate", _count(obs_in), _count(obs_out))
 

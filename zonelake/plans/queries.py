@@ -234,10 +234,16 @@ def _paths(spark: SparkSession, name: str) -> jobs.ZonePaths:
     return jobs.ZonePaths(run_dir(spark, name))
 
 
+def _raw_count(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the stored raw table; Parquet answers from file footers."""
+    return read_table(spark, tables_dir, "raw_filings").count()
+
+
 def _curate_stored(spark: SparkSession, tables_dir: str, name: str) -> tuple[jobs.ZonePaths, jobs.StageCount]:
     paths = _paths(spark, name)
+    raw = read_table(spark, tables_dir, "raw_filings")
     count = jobs.curate_job(
-        spark, read_table(spark, tables_dir, "raw_filings"), read_table(spark, tables_dir, "ticker_map"), paths
+        spark, raw, read_table(spark, tables_dir, "ticker_map"), paths, known_rows=_raw_count(spark, tables_dir)
     )
     return paths, count
 
@@ -288,21 +294,24 @@ def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, "land_raw_batch")
-    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
     jobs.land_batch(spark, ingest_rows(spark, tables_dir), paths)
     return zones.scan_raw(spark, paths.raw)
 
 
 def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = _paths(spark, "refresh_all_zones")
-    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
     jobs.refresh_all(spark, *_documents(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths)
     return jobs.read_refined_year(spark, paths)
 
 
 def _build_zones(spark: SparkSession, tables_dir: str, name: str) -> jobs.ZonePaths:
     paths, _ = _curate_stored(spark, tables_dir, name)
-    zones.land_raw(read_table(spark, tables_dir, "raw_filings"), paths.raw, replace_months_only=False)
+    zones.land_raw(
+        read_table(spark, tables_dir, "raw_filings"), paths.raw, replace_months_only=False,
+        known_rows=_raw_count(spark, tables_dir),
+    )
     jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
     return paths
 

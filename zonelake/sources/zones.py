@@ -10,7 +10,10 @@
 Before a partitioned write, rows are rebalanced by their partition keys: with
 adaptive execution Spark packs small months into one task and splits a busy
 month over several, so one hot month is not written by a single task and quiet
-months do not produce many tiny files.
+months do not produce many tiny files. When the caller knows the row count and
+it is small enough for any single month to be written by one task, rows are
+instead hash-partitioned by the keys over the session's parallelism, which
+avoids the packing step on small loads.
 """
 
 from __future__ import annotations
@@ -41,10 +44,16 @@ CSV_OPTIONS = {
 MAX_RECORDS_PER_FILE = 500_000
 
 
-def _rebalanced(df: DataFrame, keys: list[str]) -> DataFrame:
-    # Start from the session's shuffle parallelism so small tables are still
-    # written by many tasks; adaptive execution splits skewed months further.
+# Largest row count for which one task may write a whole partition value.
+SINGLE_WRITER_ROWS = 2_000_000
+
+
+def _rebalanced(df: DataFrame, keys: list[str], known_rows: int | None = None) -> DataFrame:
     parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if known_rows is not None and known_rows <= SINGLE_WRITER_ROWS:
+        return df.repartition(parallelism, *keys)
+    # Start from the session's shuffle parallelism; adaptive execution splits
+    # skewed months further and packs small ones.
     return df.hint("rebalance", parallelism, *keys)
 
 
@@ -65,16 +74,18 @@ def read_extract_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def land_raw(df: DataFrame, path: str, replace_months_only: bool = True) -> None:
+def land_raw(df: DataFrame, path: str, replace_months_only: bool = True, known_rows: int | None = None) -> None:
     """Write rows into the raw zone, one folder per ``(ingest_year, ingest_month)`` text pair.
 
     With ``replace_months_only`` each month present in ``df`` is replaced and
     every other month stays as it is; otherwise the whole zone is replaced.
     Empty texts are written as empty fields, which read back as NULL.
+    ``known_rows``, an upper bound on the rows written, lets small loads skip
+    the adaptive packing step.
     """
     rows = df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
     (
-        _rebalanced(rows, RAW_PARTITION_KEYS)
+        _rebalanced(rows, RAW_PARTITION_KEYS, known_rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace_months_only else "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -99,10 +110,10 @@ def scan_raw(spark: SparkSession, path: str, with_meta: bool = False) -> DataFra
     return df.select(*RAW_COLUMNS)
 
 
-def write_curated(df: DataFrame, path: str) -> None:
+def write_curated(df: DataFrame, path: str, known_rows: int | None = None) -> None:
     """Replace the curated zone with Parquet partitioned by ``year`` and ``month``."""
     (
-        _rebalanced(df.select(*CURATED_COLUMNS), CURATED_PARTITION_KEYS)
+        _rebalanced(df.select(*CURATED_COLUMNS), CURATED_PARTITION_KEYS, known_rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
