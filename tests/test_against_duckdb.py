@@ -70,7 +70,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_duckdb_statement(spark, data_root, folder, query, sql):
     tables_dir = f"{data_root}/{folder}"
     got = as_multiset(query(spark, tables_dir).collect())
     expected = as_multiset(duck_for(tables_dir).execute(sql).fetchall())
