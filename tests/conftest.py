@@ -5,14 +5,11 @@ from __future__ import annotations
 import datetime
 import decimal
 import os
-import sys
 
 import duckdb
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from zonelake.session import build_session  # noqa: E402
+from zonelake.session import build_session
 
 TABLES = [
     "registry",
