@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from zonelake.functions.dates import parse_loose_date
 from zonelake.schemas import ANNUAL_REPORT_FORM, FILINGS_PER_COMPANY
 from zonelake.sources.documents import (
+    PAGE,
+    ROOT,
     STATUS_MISSING,
     STATUS_OK,
-    block_entries,
-    parse_pages,
+    parse_documents,
     parse_roots,
     root_file_name,
 )
@@ -32,10 +33,18 @@ PAGE_UNLISTED = "unlisted"
 ENTRY_COLUMNS = ["company_rank", "page_no", "pos", "form", "filing_date", "accession_number", "primary_document"]
 
 
-def registered_roots(registry: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Each registry row with its root document: ``status`` is ``missing`` when there is none."""
-    roots = parse_roots(submissions)
+def _roots(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == ROOT)
+
+
+def _pages(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("kind") == PAGE)
+
+
+def registered_roots_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each registry row with its parsed root: ``status`` is ``missing`` when there is none."""
     reg = registry.select("company_rank", "company", "cik", root_file_name(F.col("cik")).alias("file_name"))
+    roots = _roots(parsed).select("file_name", "status", "name", "listed", "entries")
     joined = reg.join(roots, "file_name", "left")
     return joined.select(
         "company_rank",
@@ -43,7 +52,8 @@ def registered_roots(registry: DataFrame, submissions: DataFrame) -> DataFrame:
         "cik",
         "file_name",
         F.coalesce("status", F.lit(STATUS_MISSING)).alias("status"),
-        "doc",
+        "listed",
+        "entries",
     )
 
 
@@ -53,21 +63,25 @@ def listed_pages(usable_roots: DataFrame) -> DataFrame:
         "company_rank",
         "company",
         "cik",
-        F.posexplode("doc.filings.files").alias("_i", "_entry"),
+        F.posexplode("listed").alias("_i", "page_name"),
     ).select(
         "company_rank",
         "company",
         "cik",
         (F.col("_i") + 1).cast("int").alias("page_no"),
-        F.col("_entry.name").alias("page_name"),
+        "page_name",
     )
 
 
-def resolve_pages(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+def _usable(registry: DataFrame, parsed: DataFrame) -> DataFrame:
+    # Unusable roots carry NULL ``listed`` and ``entries``, so they explode to nothing.
+    return registered_roots_parsed(registry, parsed)
+
+
+def resolve_pages_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
     """Status of every listed page (found, missing, malformed, unnamed) and of unlisted stored pages."""
-    usable = registered_roots(registry, submissions).where(F.col("status") == STATUS_OK)
-    listed = listed_pages(usable)
-    pages = parse_pages(history_pages).select(F.col("file_name").alias("page_name"), F.col("status").alias("_page_status"))
+    listed = listed_pages(_usable(registry, parsed))
+    pages = _pages(parsed).select(F.col("file_name").alias("page_name"), F.col("status").alias("_page_status"))
     resolved = listed.join(pages, "page_name", "left").select(
         "company_rank",
         "page_no",
@@ -80,7 +94,8 @@ def resolve_pages(registry: DataFrame, submissions: DataFrame, history_pages: Da
     )
     listed_names = listed.where(F.col("page_name").isNotNull()).select("page_name").distinct()
     unlisted = (
-        history_pages.select(F.col("file_name").alias("page_name"))
+        _pages(parsed)
+        .select(F.col("file_name").alias("page_name"))
         .join(listed_names, "page_name", "left_anti")
         .select(
             F.lit(None).cast("long").alias("company_rank"),
@@ -92,33 +107,27 @@ def resolve_pages(registry: DataFrame, submissions: DataFrame, history_pages: Da
     return resolved.unionByName(unlisted)
 
 
-def unnest_entries(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+def resolve_pages(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+    return resolve_pages_parsed(registry, parse_documents(submissions, history_pages))
+
+
+def unnest_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
     """Every filing entry of registered companies' usable roots and listed pages.
 
     Columns: ``company_rank, company, cik, page_no, pos, form, filing_date,
     accession_number, primary_document``. Page 0 is the recent block.
     """
-    usable = registered_roots(registry, submissions).where(F.col("status") == STATUS_OK)
+    usable = _usable(registry, parsed)
     recent = usable.select(
-        "company_rank",
-        "company",
-        "cik",
-        F.lit(0).alias("page_no"),
-        F.explode(block_entries(F.col("doc.filings.recent"))).alias("e"),
+        "company_rank", "company", "cik", F.lit(0).alias("page_no"), F.explode("entries").alias("e")
     )
-    pages = parse_pages(history_pages).where(F.col("status") == STATUS_OK).select(
-        F.col("file_name").alias("page_name"), "block"
+    pages = _pages(parsed).where(F.col("entries").isNotNull()).select(
+        F.col("file_name").alias("page_name"), "entries"
     )
     older = (
         listed_pages(usable)
         .join(pages, "page_name")
-        .select(
-            "company_rank",
-            "company",
-            "cik",
-            "page_no",
-            F.explode(block_entries(F.col("block"))).alias("e"),
-        )
+        .select("company_rank", "company", "cik", "page_no", F.explode("entries").alias("e"))
     )
     return recent.unionByName(older).select(
         "company_rank",
@@ -133,6 +142,11 @@ def unnest_entries(registry: DataFrame, submissions: DataFrame, history_pages: D
     )
 
 
+def unnest_entries(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+    """``unnest_parsed`` over stored documents."""
+    return unnest_parsed(registry, parse_documents(submissions, history_pages))
+
+
 def cap_per_company(entries: DataFrame, n: int = FILINGS_PER_COMPANY, form: str = ANNUAL_REPORT_FORM) -> DataFrame:
     """The first ``n`` entries of the exact form per company, in source order, before validation.
 
@@ -251,19 +265,20 @@ def ingest_summary(registry: DataFrame, classified: DataFrame) -> DataFrame:
     )
 
 
-def split_corrupt_documents(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+def split_corrupt_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
     """Expected roots and listed pages that are missing, empty or malformed."""
-    roots = registered_roots(registry, submissions)
+    roots = registered_roots_parsed(registry, parsed)
     bad_roots = roots.where(F.col("status") != STATUS_OK).select(
         "file_name", F.lit("root").alias("kind"), F.col("status").alias("problem")
     )
-    usable = roots.where(F.col("status") == STATUS_OK)
     expected_pages = (
-        listed_pages(usable).where(F.col("page_name").isNotNull()).select(F.col("page_name").alias("file_name")).distinct()
+        listed_pages(roots)
+        .where(F.col("page_name").isNotNull())
+        .select(F.col("page_name").alias("file_name"))
+        .distinct()
     )
-    pages = parse_pages(history_pages).select("file_name", "status")
     bad_pages = (
-        expected_pages.join(pages, "file_name", "left")
+        expected_pages.join(_pages(parsed).select("file_name", "status"), "file_name", "left")
         .select("file_name", F.coalesce("status", F.lit(STATUS_MISSING)).alias("problem"))
         .where(F.col("problem") != STATUS_OK)
         .select("file_name", F.lit("page").alias("kind"), "problem")
@@ -271,6 +286,10 @@ def split_corrupt_documents(registry: DataFrame, submissions: DataFrame, history
     return bad_roots.unionByName(bad_pages)
 
 
+def split_corrupt_documents(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+    return split_corrupt_parsed(registry, parse_documents(submissions, history_pages))
+
+
 def read_submissions(submissions: DataFrame) -> DataFrame:
     """Identity and block sizes of every usable submission document."""
     roots = parse_roots(submissions).where(F.col("status") == STATUS_OK)
@@ -283,26 +302,26 @@ def read_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
-def registry_coverage(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+def registry_coverage_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per registry row: document status, listed and found pages, entries and annual reports."""
-    roots = registered_roots(registry, submissions)
+    roots = registered_roots_parsed(registry, parsed)
     base = roots.select(
         "company_rank",
         "company",
         F.col("status").alias("document"),
-        F.when(F.col("status") == STATUS_OK, F.coalesce(F.array_size("doc.filings.files"), F.lit(0)))
+        F.when(F.col("status") == STATUS_OK, F.coalesce(F.array_size("listed"), F.lit(0)))
         .otherwise(F.lit(0))
         .cast("int")
         .alias("listed_pages"),
     )
     found = (
-        resolve_pages(registry, submissions, history_pages)
+        resolve_pages_parsed(registry, parsed)
         .where(F.col("status") == PAGE_FOUND)
         .groupBy("company_rank")
         .agg(F.count(F.lit(1)).cast("int").alias("found_pages"))
     )
     entries = (
-        unnest_entries(registry, submissions, history_pages)
+        unnest_parsed(registry, parsed)
         .groupBy("company_rank")
         .agg(
             F.count(F.lit(1)).alias("entries"),
@@ -324,6 +343,15 @@ def registry_coverage(registry: DataFrame, submissions: DataFrame, history_pages
     )
 
 
+def registry_coverage(registry: DataFrame, submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+    return registry_coverage_parsed(registry, parse_documents(submissions, history_pages))
+
+
+def classify_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Parsed files to classified entries: unnest, cap, validate, dedupe."""
+    return classify_entries(validate_filings(cap_per_company(unnest_parsed(registry, parsed))))
+
+
 # DuckDB statements stating the ingest results with DuckDB's own JSON functions.
 _LOOSE_DATE_SQL = """(regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND substr({c}, 1, 4) <> '0000'
    AND try_strptime(split_part({c}, '-', 1) || '-' || lpad(split_part({c}, '-', 2), 2, '0') || '-' || lpad(split_part({c}, '-', 3), 2, '0'), '%Y-%m-%d') IS NOT NULL)"""

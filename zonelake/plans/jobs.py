@@ -29,6 +29,7 @@ from zonelake.schemas import (
 from zonelake.session import ensure_checkpoint_dir
 from zonelake.sources import zones
 from zonelake.sources.catalog import register_table
+from zonelake.sources.documents import parse_documents
 
 
 @dataclass
@@ -93,16 +94,14 @@ def ingest_job(
 
     Bad documents go to ``quarantine/documents``, rejected entries with their
     reason to ``quarantine/rejected_entries``, and the per-company counts to
-    ``logs/ingest_summary``. The classified entries feed four outputs, so they
-    are checkpointed once to the shared folder instead of being parsed four
-    times.
+    ``logs/ingest_summary``. Documents are parsed once and the parsed files
+    are checkpointed to the shared folder; the classified entries, which feed
+    four outputs, are checkpointed too.
     """
     ensure_checkpoint_dir(spark)
-    entries = ingest.unnest_entries(registry, submissions, history_pages)
-    classified = ingest.classify_entries(ingest.validate_filings(ingest.cap_per_company(entries))).checkpoint()
-    zones.write_table(
-        ingest.split_corrupt_documents(registry, submissions, history_pages), f"{paths.quarantine}/documents"
-    )
+    parsed = parse_documents(submissions, history_pages).checkpoint()
+    classified = ingest.classify_parsed(registry, parsed).checkpoint()
+    zones.write_table(ingest.split_corrupt_parsed(registry, parsed), f"{paths.quarantine}/documents")
     zones.write_table(
         classified.where(F.col("outcome") == "rejected").select(
             "company_rank", "page_no", "pos", "filing_date", "accession_number", "reason"

@@ -24,6 +24,7 @@ from zonelake.schemas import (
 )
 from zonelake.session import run_dir
 from zonelake.sources import catalog, zones
+from zonelake.sources.documents import parse_documents
 from zonelake.sources.tables import read_raw_filings, read_table, stream_table
 from zonelake.streaming import jobs as streaming_jobs
 
@@ -167,8 +168,8 @@ def _documents(spark: SparkSession, tables_dir: str):
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = ingest.unnest_entries(*_documents(spark, tables_dir))
-    return ingest.classify_entries(ingest.validate_filings(ingest.cap_per_company(entries)))
+    registry, submissions, pages = _documents(spark, tables_dir)
+    return ingest.classify_parsed(registry, parse_documents(submissions, pages))
 
 
 def unnest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,17 +52,17 @@ def discover_schema(spark: SparkSession, path: str, fmt: str, options: dict[str,
 
 
 def partition_keys_of(spark: SparkSession, path: str, fmt: str, options: dict[str, str] | None = None) -> list[str]:
-    """Names of the ``key=value`` folder levels under ``path``."""
+    """Names of the ``key=value`` folder levels between ``path`` and its data files."""
     reader = spark.read.options(**(options or {})).format(fmt)
     if fmt == "csv":
         reader = reader.option("inferSchema", "false")
-    plan = reader.load(path)._jdf.queryExecution().analyzed()
-    relation = plan.collectLeaves().head()
-    try:
-        part = relation.relation().partitionSchema()
-        return [part.apply(i).name() for i in range(part.length())]
-    except Exception:
+    files = reader.load(path).inputFiles()
+    if not files:
         return []
+    root = path.rstrip("/").split("://")[-1].lstrip("/")
+    first = files[0].split("://")[-1].lstrip("/")
+    relative = first[len(root):].strip("/") if first.startswith(root) else first
+    return [segment.split("=", 1)[0] for segment in relative.split("/")[:-1] if "=" in segment]
 
 
 def discover_table(

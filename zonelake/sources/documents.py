@@ -21,6 +21,15 @@ STATUS_MISSING = "missing"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
+def _once(parsed: Column) -> Column:
+    """The parsed value as the output of a generator.
+
+    Expressions above a generator cannot be inlined below it, so the parse
+    runs once per document however many fields and filters use its result.
+    """
+    return F.explode(F.array(parsed))
+
+
 def _is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
@@ -38,7 +47,7 @@ def parse_roots(submissions: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     doc = F.from_json(text, SUBMISSION_SCHEMA, _JSON_OPTIONS)
-    parsed = submissions.select("file_name", text, doc.alias("doc"))
+    parsed = submissions.select("file_name", text, _once(doc).alias("doc"))
     clean = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     filings_json = F.get_json_object(text, "$.filings")
     shape_ok = _is_json_object(text) & (filings_json.isNull() | filings_json.startswith("{"))
@@ -54,14 +63,15 @@ def parse_roots(submissions: DataFrame) -> DataFrame:
 def parse_pages(history_pages: DataFrame) -> DataFrame:
     """``file_name, status, block``: each history page classified and parsed."""
     text = F.col("text")
-    block = F.from_json(text, PAGE_SCHEMA, _JSON_OPTIONS)
+    parsed = history_pages.select("file_name", text, _once(F.from_json(text, PAGE_SCHEMA, _JSON_OPTIONS)).alias("block"))
+    block = F.col("block")
     clean = block.isNotNull() & block["_corrupt_record"].isNull()
     status = (
         F.when(F.length(text) == 0, F.lit(STATUS_EMPTY))
         .when(clean | _is_json_object(text), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
-    return history_pages.select("file_name", status.alias("status"), block.alias("block"))
+    return parsed.select("file_name", status.alias("status"), "block")
 
 
 def block_entries(block: Column) -> Column:
@@ -84,3 +94,39 @@ def block_entries(block: Column) -> Column:
             at("primaryDocument", i).alias("primary_document"),
         ),
     )
+
+
+ROOT = "root"
+PAGE = "page"
+
+# Element type of a parsed block: one entry per element of the form array.
+ENTRY_TYPE = "array<struct<pos:int,form:string,filing_date:string,accession_number:string,primary_document:string>>"
+
+
+def parse_documents(submissions: DataFrame, history_pages: DataFrame) -> DataFrame:
+    """Every stored file parsed once: ``kind, file_name, status, name, listed, entries``.
+
+    ``listed`` holds the page names of a usable root's ``filings.files`` in
+    order (NULL for a nameless element); ``entries`` holds one struct per
+    element of a usable file's block. Both are NULL for unusable files, so later
+    steps explode them without filtering on the status (a filter would be
+    pushed below the parse and repeat it). Later steps never parse JSON again.
+    """
+    ok = F.col("status") == STATUS_OK
+    roots = parse_roots(submissions).select(
+        F.lit(ROOT).alias("kind"),
+        "file_name",
+        "status",
+        F.col("doc.name").alias("name"),
+        F.when(ok, F.transform(F.col("doc.filings.files"), lambda f: f["name"])).alias("listed"),
+        F.when(ok, block_entries(F.col("doc.filings.recent")).cast(ENTRY_TYPE)).alias("entries"),
+    )
+    pages = parse_pages(history_pages).select(
+        F.lit(PAGE).alias("kind"),
+        "file_name",
+        "status",
+        F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("array<string>").alias("listed"),
+        F.when(ok, block_entries(F.col("block")).cast(ENTRY_TYPE)).alias("entries"),
+    )
+    return roots.unionByName(pages)

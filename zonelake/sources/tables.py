@@ -23,13 +23,6 @@ def read_raw_filings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_filings").select(*RAW_COLUMNS, "file_meta")
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored Parquet table as a file stream.
 
@@ -40,7 +33,9 @@ def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    files = spark.read.parquet(path).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    if not single_file:
         return reader.parquet(path)
     folder, base = posixpath.split(path)
     return reader.option("pathGlobFilter", base).parquet(folder)

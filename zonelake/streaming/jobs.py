@@ -10,6 +10,7 @@ from zonelake.operators import curate as cur
 from zonelake.operators import ingest, scanning
 from zonelake.schemas import CURATED_PARTITION_KEYS
 from zonelake.sources import zones
+from zonelake.sources.documents import parse_documents
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -30,7 +31,10 @@ def start_curate_stream(
     state is kept; the Parquet file sink commits each batch once, so a restart
     never writes a batch twice.
     """
-    curated = cur.curate_rows(raw_stream, ticker_map)
+    parallelism = int(raw_stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each micro-batch is bounded by the source's files per trigger, so hashing
+    # it by month over the session's parallelism keeps every writer task small.
+    curated = cur.curate_rows(raw_stream, ticker_map).repartition(parallelism, *CURATED_PARTITION_KEYS)
     writer = (
         curated.writeStream.format("parquet")
         .option("path", curated_path)
@@ -105,34 +109,38 @@ def start_ingest_stream(
 
     Which ten entries a company keeps and which company holds an accession
     number depend on every document of the companies involved, and a page may
-    arrive before or after its root. Each batch therefore records the arrived
-    files under ``root/received/batch_id=<id>`` (rewritten, not appended, when
-    a batch is replayed after a failure), and the raw zone under ``root/raw``
-    is re-derived from everything received so far and replaced, together with
-    the quarantine tables. The result after the last batch equals the batch
-    ingest of all files, whatever the order or grouping of arrivals.
+    arrive before or after its root. Each batch parses only the files that
+    arrived and stores them under ``root/parsed/batch_id=<id>`` (rewritten,
+    not appended, when a batch is replayed after a failure). The raw zone under
+    ``root/raw`` and the quarantine table are then re-derived from all parsed
+    files with joins, a ranking window and aggregations, never parsing JSON
+    again, and replaced. The ingest output is bounded by ten rows per company,
+    so the replaced zone stays small whatever the volume of documents. The
+    result after the last batch equals the batch ingest of all files, whatever
+    the order or grouping of arrivals.
     """
     from zonelake.plans.jobs import ZonePaths
 
     paths = ZonePaths(root)
-    received = f"{root}/received"
-    arrivals = submissions_stream.select(F.lit("root").alias("kind"), "file_name", "text").unionByName(
-        pages_stream.select(F.lit("page").alias("kind"), "file_name", "text")
-    )
+    parsed_root = f"{root}/parsed"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
-        everything = spark.read.parquet(received)
-        latest = everything.groupBy("kind", "file_name").agg(F.max_by("text", "batch_id").alias("text"))
-        submissions = latest.where(F.col("kind") == "root").select("file_name", "text")
-        pages = latest.where(F.col("kind") == "page").select("file_name", "text")
-        classified = ingest.classify_entries(
-            ingest.validate_filings(ingest.cap_per_company(ingest.unnest_entries(registry, submissions, pages)))
-        )
-        zones.write_table(
-            ingest.split_corrupt_documents(registry, submissions, pages), f"{paths.quarantine}/documents"
+        roots = batch.where(F.col("kind") == "root").select("file_name", "text")
+        pages = batch.where(F.col("kind") == "page").select("file_name", "text")
+        parse_documents(roots, pages).write.mode("overwrite").parquet(f"{parsed_root}/batch_id={batch_id}")
+        stored = spark.read.parquet(parsed_root)
+        fields = [c for c in stored.columns if c not in ("kind", "file_name", "batch_id")]
+        latest = (
+            stored.groupBy("kind", "file_name")
+            .agg(F.max_by(F.struct(*fields), "batch_id").alias("_f"))
+            .select("kind", "file_name", *[F.col(f"_f.{c}").alias(c) for c in fields])
         )
+        classified = ingest.classify_parsed(registry, latest)
+        zones.write_table(ingest.split_corrupt_parsed(registry, latest), f"{paths.quarantine}/documents")
         zones.land_raw(ingest.landing_rows(classified), paths.raw, replace_months_only=False)
 
+    arrivals = submissions_stream.select(F.lit("root").alias("kind"), "file_name", "text").unionByName(
+        pages_stream.select(F.lit("page").alias("kind"), "file_name", "text")
+    )
     writer = arrivals.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
