@@ -525,3 +525,18 @@ FROM curated GROUP BY filing_year"""
 
 
 REFRESH_ALL_ZONES_SQL = _refresh_all_sql()
+
+
+def quarantine_summary(documents: DataFrame, rejected_entries: DataFrame) -> DataFrame:
+    """Counts of quarantined documents per kind and problem, and of rejected entries per rule.
+
+    A rejected entry's rule is its reason up to the colon, so the offending
+    values do not split the counts.
+    """
+    docs = documents.groupBy(F.concat(F.lit("document:"), F.col("kind")).alias("source"), "problem").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    entries = rejected_entries.groupBy(
+        F.lit("entry").alias("source"), F.substring_index("reason", ":", 1).alias("problem")
+    ).agg(F.count(F.lit(1)).alias("count"))
+    return docs.unionByName(entries)

@@ -109,3 +109,27 @@ FROM findings f
 WHERE NOT EXISTS (SELECT 1 FROM suppression_rules r WHERE r.location = f.location AND r.finding_type = f.finding_type)
 GROUP BY location, finding_type
 """
+
+
+CURATED_LOCATION = "curated"
+# Text columns of the curated zone the detector reads.
+CURATED_TEXT_COLUMNS = ["company", "company_standardised", "form_type", "primary_document", "accession_number", "cik_masked"]
+
+
+def scan_stored_files(stored: DataFrame, columns: list[str], location: str, zone_root: str) -> DataFrame:
+    """Findings per stored file of a zone, the file named relative to the zone's folder.
+
+    ``stored`` must come straight from a file scan, so that ``_metadata`` is
+    reachable; only the named text columns are read.
+    """
+    root = zone_root.rstrip("/").split("://")[-1]
+    path = F.col("_metadata.file_path")
+    relative = F.regexp_replace(path, r"^.*?" + _literal_regex(root) + "/", "")
+    rows = stored.select(relative.alias("file_path"), row_hits(columns).alias("hits"))
+    return findings_per_file(rows, location)
+
+
+def _literal_regex(text: str) -> str:
+    import re
+
+    return re.escape(text)

@@ -466,3 +466,24 @@ def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     )
     query.awaitTermination()
     return zones.scan_raw(spark, paths.raw)
+
+
+# Added audits.
+
+
+def curated_identifier_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the curated zone, then scan its Parquet files for clear identifiers."""
+    paths, _ = _curate_stored(spark, tables_dir, "curated_identifier_scan")
+    stored = spark.read.parquet(paths.curated)
+    return scanning.scan_stored_files(
+        stored, scanning.CURATED_TEXT_COLUMNS, scanning.CURATED_LOCATION, paths.curated
+    )
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the ingest, then count what it quarantined and rejected, read back from storage."""
+    paths = _paths(spark, "quarantine_summary")
+    jobs.ingest_job(spark, *_documents(spark, tables_dir), paths)
+    return ingest.quarantine_summary(
+        spark.read.parquet(f"{paths.quarantine}/documents"), spark.read.parquet(f"{paths.quarantine}/rejected_entries")
+    )

@@ -113,8 +113,12 @@ def refresh_table(spark: SparkSession, name: str, path: str, fmt: str, options:
     after_parts = set(partitions_of(spark, name)) if keys else set()
     stored = set()
     if keys:
-        listing = spark.read.options(**(options or {})).format(fmt).load(path).select(*keys).distinct().collect()
-        stored = {"/".join(f"{k}={r[k]}" for k in keys) for r in listing}
+        # Partition folders that still hold files, from the file listing alone.
+        root = path.rstrip("/").split("://")[-1]
+        for f in spark.read.options(**(options or {})).format(fmt).load(path).inputFiles():
+            relative = f.split("://")[-1].split(root, 1)[-1].strip("/")
+            parts = [seg for seg in relative.split("/")[:-1] if "=" in seg]
+            stored.add("/".join(parts))
     rows = [(name, "added_column", f.name) for f in added]
     rows += [(name, "added_partition", p) for p in sorted(after_parts - before_parts)]
     rows += [(name, "missing_partition", p) for p in sorted(after_parts - stored)]
