@@ -29,7 +29,7 @@ from zonelake.schemas import (
 from zonelake.session import ensure_checkpoint_dir
 from zonelake.sources import zones
 from zonelake.sources.catalog import register_table
-from zonelake.sources.documents import parse_documents
+from zonelake.sources.documents import parse_documents, spread
 
 
 @dataclass
@@ -99,7 +99,7 @@ def ingest_job(
     four outputs, are checkpointed too.
     """
     ensure_checkpoint_dir(spark)
-    parsed = parse_documents(submissions, history_pages).checkpoint()
+    parsed = spread(parse_documents(submissions, history_pages)).checkpoint()
     classified = ingest.classify_parsed(registry, parsed).checkpoint()
     zones.write_table(ingest.split_corrupt_parsed(registry, parsed), f"{paths.quarantine}/documents")
     zones.write_table(

@@ -10,7 +10,7 @@ from zonelake.operators import curate as cur
 from zonelake.operators import ingest, scanning
 from zonelake.schemas import CURATED_PARTITION_KEYS
 from zonelake.sources import zones
-from zonelake.sources.documents import parse_documents
+from zonelake.sources.documents import parse_documents, spread
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -128,7 +128,7 @@ def start_ingest_stream(
         roots = batch.where(F.col("kind") == "root").select("file_name", "text")
         pages = batch.where(F.col("kind") == "page").select("file_name", "text")
         parse_documents(roots, pages).write.mode("overwrite").parquet(f"{parsed_root}/batch_id={batch_id}")
-        stored = spark.read.parquet(parsed_root)
+        stored = spread(spark.read.parquet(parsed_root))
         fields = [c for c in stored.columns if c not in ("kind", "file_name", "batch_id")]
         latest = (
             stored.groupBy("kind", "file_name")
