@@ -155,3 +155,45 @@ def test_ingest_matches_plain_python(spark, seed):
     assert all(t > 0 for t in totals), "the generated input should fetch, reject, drop and save entries"
     assert landed == want_landed
     assert summary == want_summary
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_streamed_ingest_matches_plain_python(spark, seed):
+    import os
+    import shutil
+    import tempfile
+
+    from zonelake.sources import zones
+    from zonelake.streaming import jobs as streaming
+
+    registry_rows, roots, pages = generate(seed)
+    rng = random.Random(seed)
+    work = tempfile.mkdtemp(prefix="zl-random-stream-")
+    files = [("subs", r) for r in roots] + [("pages", p) for p in pages]
+    rng.shuffle(files)
+    chunks = [files[i::4] for i in range(4)]
+    for n, chunk in enumerate(chunks):
+        for kind in ("subs", "pages"):
+            rows = [row for k, row in chunk if k == kind]
+            if rows:
+                spark.createDataFrame(rows, "file_name string, text string").coalesce(1).write.parquet(
+                    f"{work}/src_{kind}/c{n}"
+                )
+    for kind in ("subs", "pages"):
+        os.makedirs(f"{work}/{kind}", exist_ok=True)
+    registry = spark.createDataFrame(registry_rows, "company_rank bigint, company string, cik string")
+    reader = spark.readStream.schema("file_name string, text string").option("maxFilesPerTrigger", 1).option(
+        "recursiveFileLookup", "true"
+    )
+    for run in [range(0, 2), range(2, 4)]:
+        for n in run:
+            for kind in ("subs", "pages"):
+                if os.path.exists(f"{work}/src_{kind}/c{n}"):
+                    shutil.copytree(f"{work}/src_{kind}/c{n}", f"{work}/{kind}/c{n}")
+        streaming.start_ingest_stream(
+            spark, reader.parquet(f"{work}/subs"), reader.parquet(f"{work}/pages"), registry, f"{work}/lake",
+            f"{work}/ckpt",
+        ).awaitTermination()
+    landed = sorted(tuple(r) for r in zones.scan_raw(spark, f"{work}/lake/raw").collect())
+    want_landed, _ = expected(registry_rows, roots, pages)
+    assert landed == want_landed

@@ -144,28 +144,31 @@ def test_scan_and_totals_streams_survive_restart(spark, data_root):
 
 
 def test_ingest_stream_matches_batch_whatever_the_arrival_order(spark, data_root):
+    import os
     import shutil
 
-    tables_dir = f"{data_root}/sf0.001"
+    tables_dir = f"{data_root}/odd"
     work = tempfile.mkdtemp(prefix="zl-ingest-")
     subs = q.read_table(spark, tables_dir, "submissions")
     pages = q.read_table(spark, tables_dir, "history_pages")
-    # Pages land first, roots later, over two runs of the stream.
+    parts = 4
     for name, df in [("subs", subs), ("pages", pages)]:
-        for i in range(2):
-            df.where(F.pmod(F.xxhash64("file_name"), F.lit(2)) == i).coalesce(1).write.parquet(f"{work}/src_{name}/b{i}")
+        for i in range(parts):
+            df.where(F.pmod(F.xxhash64("file_name"), F.lit(parts)) == i).coalesce(1).write.parquet(
+                f"{work}/src_{name}/b{i}"
+            )
     schema = "file_name string, text string"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
     registry = q.read_table(spark, tables_dir, "registry")
-    for subs_parts, page_parts in [([], [0, 1]), ([0, 1], [])]:
+    for d in ["pages", "subs"]:
+        os.makedirs(f"{work}/{d}", exist_ok=True)
+    # Three runs of the stream, restarted from its checkpoint: pages before some
+    # of their roots, roots before some of their pages.
+    for subs_parts, page_parts in [([], [0, 1]), ([0, 1], [2]), ([2, 3], [3])]:
         for i in page_parts:
             shutil.copytree(f"{work}/src_pages/b{i}", f"{work}/pages/b{i}")
         for i in subs_parts:
             shutil.copytree(f"{work}/src_subs/b{i}", f"{work}/subs/b{i}")
-        for d in ["pages", "subs"]:
-            import os
-
-            os.makedirs(f"{work}/{d}", exist_ok=True)
         streaming.start_ingest_stream(
             spark, reader.parquet(f"{work}/subs"), reader.parquet(f"{work}/pages"), registry, f"{work}/lake",
             f"{work}/ckpt",
@@ -174,6 +177,9 @@ def test_ingest_stream_matches_batch_whatever_the_arrival_order(spark, data_root
     batch_dir = tempfile.mkdtemp(prefix="zl-batch-")
     jobs.ingest_job(spark, registry, subs, pages, jobs.ZonePaths(batch_dir))
     assert got == as_multiset(zones.scan_raw(spark, f"{batch_dir}/raw/filings").collect())
+    quarantined = spark.read.parquet(f"{work}/lake/quarantine/documents").collect()
+    expected_bad = spark.read.parquet(f"{batch_dir}/quarantine/documents").collect()
+    assert as_multiset(quarantined) == as_multiset(expected_bad)
 
 
 def test_curated_schema_is_declared():

@@ -10,7 +10,7 @@ from zonelake.operators import curate as cur
 from zonelake.operators import ingest, scanning
 from zonelake.schemas import CURATED_PARTITION_KEYS
 from zonelake.sources import zones
-from zonelake.sources.documents import parse_documents, spread
+from zonelake.sources.documents import ENTRY_TYPE, parse_documents, root_file_name
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -95,6 +95,23 @@ def start_scan_stream(
     return _trigger(writer, available_now, interval).start()
 
 
+# Buckets of the stored parsed files, by the identifier in the file name.
+PARSED_BUCKETS = 64
+
+
+def _owner_bucket(file_name) -> F.Column:
+    return F.pmod(F.xxhash64(F.substring(file_name, 4, 10)), F.lit(PARSED_BUCKETS)).cast("int")
+
+
+def _latest(stored: DataFrame, fields: list[str]) -> DataFrame:
+    """The newest stored version of each file, with the given fields."""
+    return (
+        stored.groupBy("kind", "file_name")
+        .agg(F.max_by(F.struct(*fields), "batch_id").alias("_f"))
+        .select("kind", "file_name", *[F.col(f"_f.{c}").alias(c) for c in fields])
+    )
+
+
 def start_ingest_stream(
     spark: SparkSession,
     submissions_stream: DataFrame,
@@ -107,36 +124,92 @@ def start_ingest_stream(
 ) -> StreamingQuery:
     """Run the annual-report ingest as documents and pages arrive.
 
-    Which ten entries a company keeps and which company holds an accession
-    number depend on every document of the companies involved, and a page may
-    arrive before or after its root. Each batch parses only the files that
-    arrived and stores them under ``root/parsed/batch_id=<id>`` (rewritten,
-    not appended, when a batch is replayed after a failure). The raw zone under
-    ``root/raw`` and the quarantine table are then re-derived from all parsed
-    files with joins, a ranking window and aggregations, never parsing JSON
-    again, and replaced. The ingest output is bounded by ten rows per company,
-    so the replaced zone stays small whatever the volume of documents. The
-    result after the last batch equals the batch ingest of all files, whatever
-    the order or grouping of arrivals.
+    Which ten entries a company keeps depends on all of its documents, and a
+    page may arrive before or after its root; which company holds an accession
+    number depends on every company's kept entries. Each batch therefore:
+
+    1. parses only the files that arrived and stores them under
+       ``root/parsed/bucket=<k>/batch_id=<id>`` (a replayed batch rewrites its
+       own folders), the bucket coming from the identifier in the file name;
+    2. finds the affected companies: those whose root arrived, and those whose
+       stored root lists a page that arrived;
+    3. re-caps and re-validates only those companies, reading only the buckets
+       that hold their files;
+    4. merges the result into the capped state (at most ten rows per company),
+       kept in two alternating slots so a replayed batch rebuilds from an
+       intact previous slot;
+    5. picks accession winners over the capped state and replaces the raw zone
+       (bounded by ten rows per company) and the quarantine table.
+
+    After the last batch the raw zone equals the batch ingest of all files,
+    whatever the order or grouping of arrivals.
     """
     from zonelake.plans.jobs import ZonePaths
 
     paths = ZonePaths(root)
     parsed_root = f"{root}/parsed"
+    state_root = f"{root}/capped_state"
+    reg = registry.select("company_rank", "company", "cik", root_file_name(F.col("cik")).alias("file_name"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        roots = batch.where(F.col("kind") == "root").select("file_name", "text")
-        pages = batch.where(F.col("kind") == "page").select("file_name", "text")
-        parse_documents(roots, pages).write.mode("overwrite").parquet(f"{parsed_root}/batch_id={batch_id}")
-        stored = spread(spark.read.parquet(parsed_root))
-        fields = [c for c in stored.columns if c not in ("kind", "file_name", "batch_id")]
-        latest = (
-            stored.groupBy("kind", "file_name")
-            .agg(F.max_by(F.struct(*fields), "batch_id").alias("_f"))
-            .select("kind", "file_name", *[F.col(f"_f.{c}").alias(c) for c in fields])
+        arrived = parse_documents(
+            batch.where(F.col("kind") == "root").select("file_name", "text"),
+            batch.where(F.col("kind") == "page").select("file_name", "text"),
+        ).withColumn("bucket", _owner_bucket(F.col("file_name")))
+        (
+            arrived.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(parsed_root)
+        )
+        arrived = spark.read.parquet(f"{parsed_root}").where(F.col("batch_id") == batch_id)
+        stored = spark.read.parquet(parsed_root)
+        listings = _latest(stored.where(F.col("kind") == "root"), ["status", "listed"])
+
+        arrived_names = arrived.select("kind", "file_name")
+        roots_arrived = reg.join(arrived_names.where(F.col("kind") == "root"), "file_name", "left_semi")
+        listers = (
+            reg.join(listings, "file_name")
+            .select("company_rank", F.explode("listed").alias("page_name"))
+            .join(
+                arrived_names.where(F.col("kind") == "page").select(F.col("file_name").alias("page_name")),
+                "page_name",
+                "left_semi",
+            )
+        )
+        affected = roots_arrived.select("company_rank").union(listers.select("company_rank")).distinct()
+        affected_reg = registry.join(affected, "company_rank", "left_semi")
+        affected_roots = reg.join(affected, "company_rank", "left_semi")
+        needed = (
+            affected_roots.select("file_name")
+            .union(affected_roots.join(listings, "file_name").select(F.explode("listed").alias("file_name")))
+            .where(F.col("file_name").isNotNull())
+            .distinct()
+        )
+        # At most PARSED_BUCKETS values, so they can drive partition pruning.
+        buckets = [r[0] for r in needed.select(_owner_bucket(F.col("file_name"))).distinct().collect()]
+        subset = stored.where(F.col("bucket").isin(buckets)).join(needed, "file_name", "left_semi")
+        fields = [c for c in stored.columns if c not in ("kind", "file_name", "batch_id", "bucket")]
+        recapped = ingest.validate_filings(
+            ingest.cap_per_company(ingest.unnest_parsed(affected_reg, _latest(subset, fields)))
+        )
+
+        previous_slot = f"{state_root}/slot={(batch_id - 1) % 2}"
+        if batch_id > 0:
+            previous = spark.read.parquet(previous_slot)
+        else:
+            previous = spark.createDataFrame([], recapped.schema)
+        state = previous.join(affected, "company_rank", "left_anti").unionByName(recapped)
+        slot = f"{state_root}/slot={batch_id % 2}"
+        state.write.mode("overwrite").parquet(slot)
+        capped = spark.read.parquet(slot)
+
+        classified = ingest.classify_entries(capped)
+        statuses = _latest(stored, ["status", "name", "listed"]).withColumn(
+            "entries", F.lit(None).cast(ENTRY_TYPE)
         )
-        classified = ingest.classify_parsed(registry, latest)
-        zones.write_table(ingest.split_corrupt_parsed(registry, latest), f"{paths.quarantine}/documents")
+        zones.write_table(ingest.split_corrupt_parsed(registry, statuses), f"{paths.quarantine}/documents")
         zones.land_raw(ingest.landing_rows(classified), paths.raw, replace_months_only=False)
 
     arrivals = submissions_stream.select(F.lit("root").alias("kind"), "file_name", "text").unionByName(
