@@ -12,8 +12,8 @@ adaptive execution Spark packs small months into one task and splits a busy
 month over several, so one hot month is not written by a single task and quiet
 months do not produce many tiny files. When the caller knows the row count and
 it is small enough for any single month to be written by one task, rows are
-instead hash-partitioned by the keys over the session's parallelism, which
-avoids the packing step on small loads.
+instead hash-partitioned by the keys over the cluster's cores, which avoids the
+packing step on small loads.
 """
 
 from __future__ import annotations
@@ -49,9 +49,10 @@ SINGLE_WRITER_ROWS = 2_000_000
 
 
 def _rebalanced(df: DataFrame, keys: list[str], known_rows: int | None = None) -> DataFrame:
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if known_rows is not None and known_rows <= SINGLE_WRITER_ROWS:
-        return df.repartition(parallelism, *keys)
+        # Small loads: one writer task per partition value, spread over the cluster's cores.
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Start from the session's shuffle parallelism; adaptive execution splits
     # skewed months further and packs small ones.
     return df.hint("rebalance", parallelism, *keys)

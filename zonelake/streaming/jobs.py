@@ -31,9 +31,9 @@ def start_curate_stream(
     state is kept; the Parquet file sink commits each batch once, so a restart
     never writes a batch twice.
     """
-    parallelism = int(raw_stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parallelism = raw_stream.sparkSession.sparkContext.defaultParallelism
     # Each micro-batch is bounded by the source's files per trigger, so hashing
-    # it by month over the session's parallelism keeps every writer task small.
+    # it by month over the cluster's cores keeps every writer task small.
     curated = cur.curate_rows(raw_stream, ticker_map).repartition(parallelism, *CURATED_PARTITION_KEYS)
     writer = (
         curated.writeStream.format("parquet")
