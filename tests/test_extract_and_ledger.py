@@ -81,3 +81,34 @@ def test_stored_file_scan_catches_a_planted_identifier(spark):
     rows = found.collect()
     assert len(rows) == 1 and rows[0].hits == 1
     assert rows[0].file_path.startswith("year=2024/month=2/")
+
+
+def test_document_files_read_whole_and_parse(spark):
+    import json
+    import os
+
+    from zonelake.operators import ingest
+    from zonelake.sources.documents import read_document_files
+
+    folder = tempfile.mkdtemp(prefix="zl-docs-")
+    # Made-up documents: one spread over several lines, one truncated, one empty.
+    doc = {"name": "Example Bank", "filings": {"recent": {"form": ["10-K"], "filingDate": ["2024-02-05"],
+                                                          "accessionNumber": ["0000000042-24-000001"]}}}
+    with open(os.path.join(folder, "CIK0000000042.json"), "w") as f:
+        f.write(json.dumps(doc, indent=2))
+    with open(os.path.join(folder, "CIK0000000043.json"), "w") as f:
+        f.write('{"filings": {')
+    open(os.path.join(folder, "CIK0000000044.json"), "w").close()
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("not a document")
+    docs = read_document_files(spark, folder)
+    assert sorted(r.file_name for r in docs.collect()) == ["CIK0000000042.json", "CIK0000000043.json"]
+    registry = spark.createDataFrame(
+        [(0, "Example Bank", "0000000042"), (1, "Other Bank", "0000000043"), (2, "Third Bank", "0000000044")],
+        "company_rank bigint, company string, cik string",
+    )
+    pages = spark.createDataFrame([], "file_name string, text string")
+    bad = {(r.file_name, r.problem) for r in ingest.split_corrupt_documents(registry, docs, pages).collect()}
+    assert bad == {("CIK0000000043.json", "malformed"), ("CIK0000000044.json", "missing")}
+    entries = ingest.unnest_entries(registry, docs, pages).collect()
+    assert [(r.company_rank, r.accession_number) for r in entries] == [(0, "0000000042-24-000001")]

@@ -143,3 +143,17 @@ def parse_documents(submissions: DataFrame, history_pages: DataFrame) -> DataFra
         F.when(ok, block_entries(F.col("block")).cast(ENTRY_TYPE)).alias("entries"),
     )
     return roots.unionByName(pages)
+
+
+def read_document_files(spark, path: str, pattern: str = "*.json") -> DataFrame:
+    """Stored JSON files under ``path`` as ``(file_name, text)`` rows, one per file.
+
+    Each file is read whole, so a document split over lines stays one row; the
+    name comes from the file's metadata. Zero-byte files give no row and are
+    found as missing by the quarantine step, like files that never arrived.
+    """
+    return (
+        spark.read.option("pathGlobFilter", pattern)
+        .text(path, wholetext=True)
+        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+    )
