@@ -66,7 +66,7 @@ def test_approximate_quantiles_within_rank_tolerance(spark, data_root):
 def _python_hits(value, column):
     if value is None:
         return 0
-    runs = [m for m in re.finditer(r"(?<![0-9A-Za-z_])[0-9]{1,10}(?![0-9A-Za-z_])", value)]
+    runs = [m for m in re.finditer(r"\b[0-9]{1,10}\b", value)]
     if "cik" in column.lower() or "central index key" in column.lower():
         return len(runs)
     lowered = value.lower()

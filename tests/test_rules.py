@@ -244,6 +244,9 @@ def test_rejects_plus_curated_equal_raw(spark, data_root):
         ("cik 12345678901", 0),
         ("Central Index Key: 0000000042", 1),
         ("cik ab42", 0),
+        ("cik é42", 0),
+        ("CIK de la Société 42", 1),
+        ("cik_42", 0),
     ],
 )
 def test_detector_distance_rule(spark, text, hits):

@@ -17,7 +17,10 @@ CIK_KEYWORDS = ["cik", "central index key"]
 MAX_KEYWORD_DISTANCE = 50
 FINDING_TYPE = "identifier:cik_number"
 
-DIGIT_RUN = r"\b[0-9]{1,10}\b"
+# Word boundaries follow Unicode letters (flag U), whatever the JVM's default,
+# so digits glued to an accented letter stay inside their word.
+DIGIT_RUN = r"(?U)\b[0-9]{1,10}\b"
+_RUN = r"\b[0-9]{1,10}\b"
 
 
 def _keyword_alternation() -> str:
@@ -30,7 +33,7 @@ def near_keyword_pattern(max_distance: int = MAX_KEYWORD_DISTANCE) -> str:
     The bounded lookbehind sits after the run, so it measures from the run's
     end back to the keyword's end.
     """
-    return rf"(?isu){DIGIT_RUN}(?<=(?:{_keyword_alternation()}).{{1,{max_distance}}})"
+    return rf"(?isuU){_RUN}(?<=(?:{_keyword_alternation()}).{{1,{max_distance}}})"
 
 
 def column_names_identifier(name: str) -> bool:
