@@ -29,7 +29,8 @@ from zonelake.schemas import (
 from zonelake.session import ensure_checkpoint_dir
 from zonelake.sources import zones
 from zonelake.sources.catalog import register_table
-from zonelake.sources.documents import parse_documents, spread
+from zonelake.sources.documents import parse_documents
+from zonelake.sources.tables import spread
 
 
 @dataclass

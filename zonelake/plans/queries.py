@@ -25,7 +25,7 @@ from zonelake.schemas import (
 from zonelake.session import run_dir
 from zonelake.sources import catalog, zones
 from zonelake.sources.documents import parse_documents
-from zonelake.sources.tables import read_raw_filings, read_table, stream_table
+from zonelake.sources.tables import read_raw_filings, read_table, spread, stream_table
 from zonelake.streaming import jobs as streaming_jobs
 
 # The company whose history the history report shows by default: the largest filer.
@@ -380,7 +380,7 @@ def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_raw_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scanning.scan_sensitive(read_raw_filings(spark, tables_dir))
+    return scanning.scan_sensitive(spread(read_raw_filings(spark, tables_dir)))
 
 
 def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,7 +393,7 @@ def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger_path = f"{paths.root}/scan_ledger"
     findings_path = f"{paths.root}/findings"
     zones.write_table(read_table(spark, tables_dir, "scan_ledger"), ledger_path)
-    new_rows = scanning.unseen_rows(read_raw_filings(spark, tables_dir), spark.read.parquet(ledger_path))
+    new_rows = scanning.unseen_rows(spread(read_raw_filings(spark, tables_dir)), spark.read.parquet(ledger_path))
     zones.write_table(scanning.scan_sensitive(new_rows), findings_path)
     scanning.ledger_entries(new_rows, F.current_timestamp()).write.mode("append").parquet(ledger_path)
     return spark.read.parquet(findings_path)

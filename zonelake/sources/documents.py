@@ -21,19 +21,6 @@ STATUS_MISSING = "missing"
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when they sit in fewer partitions.
-
-    Document tables stored as a few large files are parsed by a few tasks; the
-    joins, explodes and windows that follow run faster once the parsed rows are
-    spread out. Input that already has enough partitions is left as it is.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def _once(parsed: Column) -> Column:
     """The parsed value as the output of a generator.
 
