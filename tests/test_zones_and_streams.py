@@ -184,3 +184,23 @@ def test_ingest_stream_matches_batch_whatever_the_arrival_order(spark, data_root
 
 def test_curated_schema_is_declared():
     assert [f.name for f in CURATED_SCHEMA.fields][-2:] == ["year", "month"]
+
+
+def test_export_runs_through_role_views_and_cleans_up(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    root = tempfile.mkdtemp(prefix="zl-export-")
+    # Made-up curated rows; the digest is a placeholder value.
+    curated = spark.createDataFrame(
+        [("Example Bank", "EB", 2024, "f" * 64), ("Other Bank", "OB", 2024, "e" * 64)],
+        "company string, company_standardised string, year int, cik_masked string",
+    )
+    views = {"zl_export_probe": curated.select("company_standardised", "year")}
+    out = catalog.export_query(
+        spark, "SELECT year, count(*) AS filings FROM zl_export_probe GROUP BY year", f"{root}/a", views
+    )
+    assert [tuple(r) for r in out.collect()] == [(2024, 2)]
+    with pytest.raises(AnalysisException):
+        catalog.export_query(spark, "SELECT cik_masked FROM zl_export_probe", f"{root}/b", views)
+    assert not any(t.name == "zl_export_probe" for t in spark.catalog.listTables())

@@ -332,8 +332,19 @@ def discover_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_query_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build and register the zones, then run the analyst's report through the analyst's views."""
     paths = _build_zones(spark, tables_dir, "export_query_results")
-    return catalog.export_query(spark, DEFAULT_EXPORT_SQL, f"{paths.root}/query-results/export")
+    stored = {
+        CURATED_TABLE: zones.scan_curated(spark, paths.curated),
+        REFINED_COMPANY_YEAR_TABLE: jobs.read_refined_company_year(spark, paths),
+        REFINED_YEAR_TABLE: jobs.read_refined_year(spark, paths),
+    }
+    views = {
+        table: stored[table].select(*columns)
+        for role, table, columns in governance.publishable(_matrix(spark, tables_dir))
+        if role == ANALYST and table in stored
+    }
+    return catalog.export_query(spark, DEFAULT_EXPORT_SQL, f"{paths.root}/query-results/export", views)
 
 
 # Governance.

@@ -125,8 +125,25 @@ def refresh_table(spark: SparkSession, name: str, path: str, fmt: str, options:
     return spark.createDataFrame(rows, "table_name string, change string, detail string")
 
 
-def export_query(spark: SparkSession, sql: str, path: str) -> DataFrame:
-    """Run SQL against the catalog, store the result as CSV with a header, return it read back."""
-    result = spark.sql(sql)
-    result.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
-    return spark.read.schema(result.schema).option("header", "true").option("escape", '"').csv(path)
+def export_query(
+    spark: SparkSession, sql: str, path: str, views: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run SQL, store the result as CSV with a header, and return it read back.
+
+    ``views`` (for example one role's column-restricted tables) are registered
+    as temporary views for this query only, shadowing catalog tables of the
+    same name, so the SQL sees exactly what the role may see; they are dropped
+    afterwards.
+    """
+    registered = []
+    try:
+        for name, df in (views or {}).items():
+            df.createOrReplaceTempView(name)
+            registered.append(name)
+        result = spark.sql(sql)
+        result.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+        schema = result.schema
+    finally:
+        for name in registered:
+            spark.catalog.dropTempView(name)
+    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
