@@ -76,17 +76,27 @@ FROM r GROUP BY ingest_year, ingest_month
 
 
 def duplicate_accessions(raw_with_meta: DataFrame) -> DataFrame:
-    """Accession numbers on two or more raw rows, with how many companies and files carry them."""
-    return (
-        raw_with_meta.where(F.col("accession_number").isNotNull())
-        .groupBy("accession_number")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("company").alias("companies"),
-            F.count_distinct(F.col("file_meta.file_path")).alias("files"),
-        )
+    """Accession numbers on two or more raw rows, with how many companies and files carry them.
+
+    Rows are first counted per accession number (combined on the map side) and
+    only numbers seen at least twice go on; the two distinct counts, which make
+    Spark expand every row it aggregates, then run over the rows of those
+    numbers alone, a small share of the zone.
+    """
+    rows = raw_with_meta.where(F.col("accession_number").isNotNull()).select(
+        "accession_number", "company", F.col("file_meta.file_path").alias("file_path")
+    )
+    repeated = (
+        rows.groupBy("accession_number")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .where(F.col("rows") >= 2)
     )
+    details = (
+        rows.join(repeated.select("accession_number"), "accession_number", "left_semi")
+        .groupBy("accession_number")
+        .agg(F.count_distinct("company").alias("companies"), F.count_distinct("file_path").alias("files"))
+    )
+    return repeated.join(details, "accession_number").select("accession_number", "rows", "companies", "files")
 
 
 DUPLICATE_ACCESSIONS_SQL = """
