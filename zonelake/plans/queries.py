@@ -42,83 +42,103 @@ def curated_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filings_by_company_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings per standardised company and filing year, with first and most recent dates."""
     return reports.filings_by_company_year(curated_rows(spark, tables_dir))
 
 
 def filings_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings and distinct standardised filers per filing year."""
     return reports.filings_by_year(curated_rows(spark, tables_dir))
 
 
 def filing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: filings, companies, earliest and latest dates."""
     return reports.filing_summary(curated_rows(spark, tables_dir))
 
 
 def company_form_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings and distinct forms per company and calendar year, newest first."""
     return reports.company_form_counts(curated_rows(spark, tables_dir))
 
 
 def curated_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per year and month partition."""
     return reports.curated_partition_counts(curated_rows(spark, tables_dir))
 
 
 def approx_unique_filers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact filings and a sketch estimate of distinct filers per year."""
     return reports.approx_unique_filers_by_year(curated_rows(spark, tables_dir))
 
 
 def approx_company_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of filings per company per year."""
     company_year = reports.filings_by_company_year(curated_rows(spark, tables_dir))
     return reports.approx_company_volume_quantiles(company_year)
 
 
 def top_filers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest companies of each calendar year."""
     return reports.top_filers_by_year(curated_rows(spark, tables_dir))
 
 
 def amendments_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual reports against their amendments per company."""
     return reports.amendments_per_company(curated_rows(spark, tables_dir))
 
 
 def new_filers_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies active and filing for the first time, per year."""
     return reports.new_filers_by_year(curated_rows(spark, tables_dir))
 
 
 def company_filing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One company's filings, newest first."""
     return reports.company_filing_history(curated_rows(spark, tables_dir), DEFAULT_HISTORY_COMPANY)
 
 
 def latest_annual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's latest annual report."""
     return reports.latest_annual_report(curated_rows(spark, tables_dir))
 
 
 def form_mix_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings per year and form with each form's share."""
     return reports.form_mix_by_year(curated_rows(spark, tables_dir))
 
 
 def monthly_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings and annual reports per month of the year."""
     return reports.monthly_seasonality(curated_rows(spark, tables_dir))
 
 
 def annual_report_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years without an annual report between a company's first and last."""
     return reports.annual_report_gaps(curated_rows(spark, tables_dir))
 
 
 def unmapped_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company names no ticker mapping covers, with volume."""
     return reports.unmapped_companies(curated_rows(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"))
 
 
 def filing_year_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings whose carried year disagrees with the date's year."""
     return reports.filing_year_mismatch(curated_rows(spark, tables_dir))
 
 
 def identifier_leak_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings whose accession number reveals the masked identifier."""
     return reports.identifier_leak_check(curated_rows(spark, tables_dir))
 
 
 def reidentify_masked_ciks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests that hashing the registry's identifiers reverses."""
     return reports.reidentify_masked_ciks(curated_rows(spark, tables_dir), read_table(spark, tables_dir, "registry"))
 
 
 def mask_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registry identifiers replaced by their digests."""
     return cur.mask_registry(read_table(spark, tables_dir, "registry"))
 
 
@@ -131,28 +151,34 @@ def curated_rejects_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and landed files per raw partition."""
     return quality.partition_counts(read_raw_filings(spark, tables_dir))
 
 
 def reconcile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw against curated rows per month, with a match flag."""
     raw = read_table(spark, tables_dir, "raw_filings")
     curated_counts = reports.curated_partition_counts(curated_rows(spark, tables_dir))
     return quality.reconcile_zones(raw, curated_counts)
 
 
 def late_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that landed long after their filing date, per partition."""
     return quality.late_landings(read_raw_filings(spark, tables_dir))
 
 
 def duplicate_accessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accession numbers on several rows, with companies and files."""
     return quality.duplicate_accessions(read_raw_filings(spark, tables_dir))
 
 
 def company_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name keys with several exact spellings."""
     return quality.company_name_variants(read_table(spark, tables_dir, "raw_filings"))
 
 
 def filer_agent_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings submitted by a filer other than the company."""
     return quality.filer_agent_share(read_table(spark, tables_dir, "raw_filings"))
 
 
@@ -173,15 +199,18 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unnest_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per filing entry of registered companies, with its page and position."""
     return ingest.unnest_entries(*_documents(spark, tables_dir)).select(*ingest.ENTRY_COLUMNS)
 
 
 def cap_per_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each company's first ten annual reports in source order, before validation."""
     capped = ingest.cap_per_company(ingest.unnest_entries(*_documents(spark, tables_dir)))
     return capped.select("company_rank", "page_no", "pos", "rank", "filing_date", "accession_number", "primary_document")
 
 
 def validate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation outcome of each capped report: valid or the first rule broken."""
     capped = ingest.cap_per_company(ingest.unnest_entries(*_documents(spark, tables_dir)))
     return ingest.validate_filings(capped).select(
         "company_rank", "page_no", "pos", "filing_date", "accession_number", "reason"
@@ -189,10 +218,12 @@ def validate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid reports dropped because an earlier holder claimed the accession number."""
     return ingest.dedupe_losers(_classified(spark, tables_dir))
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per company: reports fetched, rejected, dropped as duplicates and saved."""
     return ingest.ingest_summary(read_table(spark, tables_dir, "registry"), _classified(spark, tables_dir))
 
 
@@ -202,18 +233,22 @@ def ingest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identity of each usable submission document and the sizes of its recent block and page list."""
     return ingest.read_submissions(read_table(spark, tables_dir, "submissions"))
 
 
 def split_corrupt_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected roots and listed pages that are missing, empty or unreadable."""
     return ingest.split_corrupt_documents(*_documents(spark, tables_dir))
 
 
 def resolve_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every listed history page (found, missing, malformed, unnamed) and of stored pages nobody lists."""
     return ingest.resolve_pages(*_documents(spark, tables_dir))
 
 
 def registry_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered company: document status, listed and found pages, entries and annual reports."""
     return ingest.registry_coverage(*_documents(spark, tables_dir))
 
 
@@ -250,11 +285,13 @@ def _curate_stored(spark: SparkSession, tables_dir: str, name: str) -> tuple[job
 
 
 def curate_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated zone, written partitioned and registered."""
     paths, _ = _curate_stored(spark, tables_dir, "curate_filings")
     return zones.scan_curated(spark, paths.curated)
 
 
 def curated_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows curation drops, with the reason and landed file."""
     paths = _paths(spark, "curated_rejects")
     target = f"{paths.quarantine}/curate_rejects"
     jobs.write_rejects(read_raw_filings(spark, tables_dir), target)
@@ -262,24 +299,28 @@ def curated_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_month_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One year and month of the curated zone, read through partition pruning."""
     paths, _ = _curate_stored(spark, tables_dir, "curated_month_slice")
     curated = zones.scan_curated(spark, paths.curated)
     return curated.where((F.col("year") == DEFAULT_SLICE_YEAR) & (F.col("month") == DEFAULT_SLICE_MONTH))
 
 
 def refine_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The company-year rollup, written sorted beside the yearly rollup."""
     paths = _paths(spark, "refine_filings")
     jobs.refine_job(spark, curated_rows(spark, tables_dir), paths)
     return jobs.read_refined_company_year(spark, paths)
 
 
 def refined_year_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored yearly rollup, in filing-year order."""
     paths = _paths(spark, "refined_year_report")
     jobs.refine_job(spark, curated_rows(spark, tables_dir), paths)
     return jobs.read_refined_year(spark, paths).orderBy(F.col("filing_year").asc_nulls_first())
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read and written by the curate and refine stages."""
     paths, curate_count = _curate_stored(spark, tables_dir, "stage_counts")
     counts = [curate_count] + jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
     return spark.createDataFrame(
@@ -288,12 +329,14 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved reports, landed in the raw zone by filing month."""
     paths = _paths(spark, "ingest_submissions")
     jobs.ingest_job(spark, *_documents(spark, tables_dir), paths)
     return zones.scan_raw(spark, paths.raw)
 
 
 def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw zone after landing an ingest batch, replacing only its months."""
     paths = _paths(spark, "land_raw_batch")
     jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
     jobs.land_batch(spark, ingest_rows(spark, tables_dir), paths)
@@ -301,6 +344,7 @@ def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest, land, curate and refine in order; the stored yearly rollup."""
     paths = _paths(spark, "refresh_all_zones")
     jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
     jobs.refresh_all(spark, *_documents(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths)
@@ -318,6 +362,7 @@ def _build_zones(spark: SparkSession, tables_dir: str, name: str) -> jobs.ZonePa
 
 
 def discover_zone_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns, types and partition keys of the registered zone tables."""
     paths = _build_zones(spark, tables_dir, "discover_zone_tables")
     names = []
     for prefix, folder, path, fmt, options in [
@@ -358,24 +403,29 @@ def _matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def role_access_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per role and table: whether it may read, and which columns."""
     return _matrix(spark, tables_dir)
 
 
 def role_view_analyst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated zone through the analyst's view; identifier columns do not exist in it."""
     return governance.role_view(spark, curated_rows(spark, tables_dir), _matrix(spark, tables_dir), ANALYST, CURATED_TABLE)
 
 
 def role_view_director(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated zone through the director's view, with every column."""
     return governance.role_view(
         spark, curated_rows(spark, tables_dir), _matrix(spark, tables_dir), DIRECTOR, CURATED_TABLE
     )
 
 
 def preview_role_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten rows of the analyst's view."""
     return role_view_analyst(spark, tables_dir).limit(10)
 
 
 def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of each per-role copy written."""
     paths, _ = _curate_stored(spark, tables_dir, "publish_role_tables")
     jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
     tables = {
@@ -391,6 +441,7 @@ def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_raw_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One identifier finding per landed raw file with hits."""
     return scanning.scan_sensitive(spread(read_raw_filings(spark, tables_dir)))
 
 
@@ -411,6 +462,7 @@ def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suppress_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every finding with its archived flag."""
     marked = scanning.suppress_findings(
         read_table(spark, tables_dir, "findings"), read_table(spark, tables_dir, "suppression_rules")
     )
@@ -418,6 +470,7 @@ def suppress_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def findings_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active findings per zone and type."""
     marked = scanning.suppress_findings(
         read_table(spark, tables_dir, "findings"), read_table(spark, tables_dir, "suppression_rules")
     )
@@ -425,6 +478,7 @@ def findings_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_company_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifiers linked into entities by shared names."""
     return entities.resolve_company_entities(read_table(spark, tables_dir, "raw_filings"))
 
 
@@ -438,6 +492,7 @@ def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated zone built by a resumable stream over landed rows."""
     paths = _paths(spark, "curate_stream")
     query = streaming_jobs.start_curate_stream(
         _raw_stream(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths.curated, f"{paths.root}/_checkpoint"
@@ -447,6 +502,7 @@ def curate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_filings_by_year_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly filings and filers kept current by a resumable stream."""
     paths = _paths(spark, "running_filings_by_year_stream")
     result = f"{paths.root}/filings_by_year"
     query = streaming_jobs.start_running_filings_by_year(
@@ -457,6 +513,7 @@ def running_filings_by_year_stream(spark: SparkSession, tables_dir: str) -> Data
 
 
 def scan_sensitive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same findings kept by a resumable stream."""
     paths = _paths(spark, "scan_sensitive_stream")
     result = f"{paths.root}/findings"
     query = streaming_jobs.start_scan_stream(_raw_stream(spark, tables_dir), result, f"{paths.root}/_checkpoint")
@@ -465,6 +522,7 @@ def scan_sensitive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same ingest run as a stream of arriving files, resumable."""
     paths = _paths(spark, "ingest_submissions_stream")
     schema = "file_name string, text string"
     query = streaming_jobs.start_ingest_stream(
