@@ -298,3 +298,10 @@ def test_suppression_is_exact_and_keeps_rows(spark):
     )
     out = {r.finding_id: r.archived for r in scanning.suppress_findings(findings, rules).collect()}
     assert out == {"f1": True, "f2": False, "f3": False}
+
+
+def test_identifier_padding_keeps_long_identifiers_whole(spark):
+    from zonelake.functions.identifiers import pad_cik
+
+    df = spark.createDataFrame([("42",), ("0000000042",), ("12345678901",), ("12a",)], "cik string")
+    assert [r[0] for r in df.select(pad_cik("cik")).collect()] == ["0000000042", "0000000042", "12345678901", None]

@@ -30,6 +30,9 @@ def accession_filer(c) -> Column:
 
 
 def pad_cik(c) -> Column:
-    """A digits-only identifier left-padded with zeros to ten characters."""
+    """A digits-only identifier left-padded with zeros to ten characters.
+
+    Longer identifiers are kept whole (``lpad`` alone would cut them).
+    """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.lpad(c, 10, "0"))
+    return F.when(c.rlike(r"^[0-9]+$"), F.when(F.length(c) >= 10, c).otherwise(F.lpad(c, 10, "0")))

@@ -71,7 +71,8 @@ def resolve_company_entities(raw: DataFrame) -> DataFrame:
 
 RESOLVE_COMPANY_ENTITIES_SQL = """
 WITH RECURSIVE pairs AS (
-  SELECT DISTINCT lpad(cik, 10, '0') AS cik, lower(trim(nfc_normalize(company))) AS name_key
+  SELECT DISTINCT CASE WHEN length(cik) >= 10 THEN cik ELSE lpad(cik, 10, '0') END AS cik,
+         lower(trim(nfc_normalize(company))) AS name_key
   FROM raw_filings WHERE company IS NOT NULL AND regexp_full_match(cik, '[0-9]+')
 ),
 reach(cik, other) AS (
