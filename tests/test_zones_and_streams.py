@@ -204,3 +204,14 @@ def test_export_runs_through_role_views_and_cleans_up(spark):
     with pytest.raises(AnalysisException):
         catalog.export_query(spark, "SELECT cik_masked FROM zl_export_probe", f"{root}/b", views)
     assert not any(t.name == "zl_export_probe" for t in spark.catalog.listTables())
+
+
+def test_jobs_log_their_stage_counts(spark, data_root):
+    tables_dir = f"{data_root}/sf0.001"
+    paths = jobs.ZonePaths(tempfile.mkdtemp(prefix="zl-logs-"))
+    raw = q.read_table(spark, tables_dir, "raw_filings")
+    curate_count = jobs.curate_job(spark, raw, q.read_table(spark, tables_dir, "ticker_map"), paths)
+    refine_counts = jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    logged = {r.stage: (r.rows_in, r.rows_out) for r in spark.read.parquet(f"{paths.logs}/stage_counts").collect()}
+    assert logged["curate"] == (raw.count(), q.curated_rows(spark, tables_dir).count())
+    assert logged == {c.stage: (c.rows_in, c.rows_out) for c in [curate_count] + refine_counts}

@@ -80,6 +80,14 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+def log_counts(spark: SparkSession, paths: ZonePaths, counts: list[StageCount]) -> None:
+    """Append stage counts, with the time they were taken, to ``logs/stage_counts``."""
+    rows = [(c.stage, c.rows_in, c.rows_out) for c in counts]
+    spark.createDataFrame(rows, "stage string, rows_in bigint, rows_out bigint").withColumn(
+        "logged_at", F.current_timestamp()
+    ).write.mode("append").parquet(f"{paths.logs}/stage_counts")
+
+
 def register_raw(spark: SparkSession, paths: ZonePaths) -> None:
     register_table(spark, RAW_TABLE, paths.raw, "csv", RAW_SCHEMA, RAW_PARTITION_KEYS, zones.CSV_OPTIONS)
 
@@ -114,7 +122,9 @@ def ingest_job(
     landed, obs = _observed(ingest.landing_rows(classified), "ingest_out")
     zones.land_raw(landed, paths.raw, replace_months_only=True, known_rows=fetched)
     register_raw(spark, paths)
-    return StageCount("ingest", fetched, _count(obs))
+    count = StageCount("ingest", fetched, _count(obs))
+    log_counts(spark, paths, [count])
+    return count
 
 
 def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths, known_rows: int | None = None) -> None:
@@ -132,7 +142,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, paths: ZonePaths) -> None:
 def curate_job(
     spark: SparkSession, raw: DataFrame, ticker_map: DataFrame, paths: ZonePaths, known_rows: int | None = None
 ) -> StageCount:
-    """Curate raw rows into the curated zone, replace it whole and register it.
+    """Curate raw rows into the curated zone, replace it whole, register it and log its counts.
 
     ``known_rows``, the raw row count when it is cheap to know (Parquet keeps
     it in file footers), bounds the curated rows and so the write's skew.
@@ -141,7 +151,9 @@ def curate_job(
     curated, obs_out = _observed(cur.curate_rows(observed_raw, ticker_map), "curate_out")
     zones.write_curated(curated, paths.curated, known_rows)
     register_table(spark, CURATED_TABLE, paths.curated, "parquet", CURATED_SCHEMA, CURATED_PARTITION_KEYS)
-    return StageCount("curate", _count(obs_in), _count(obs_out))
+    count = StageCount("curate", _count(obs_in), _count(obs_out))
+    log_counts(spark, paths, [count])
+    return count
 
 
 def write_rejects(raw_with_meta: DataFrame, path: str) -> None:
@@ -165,10 +177,12 @@ def refine_job(spark: SparkSession, curated: DataFrame, paths: ZonePaths) -> lis
     zones.write_table(by_year, paths.refined_year)
     register_table(spark, REFINED_COMPANY_YEAR_TABLE, paths.refined_company_year, "parquet", COMPANY_YEAR_SCHEMA)
     register_table(spark, REFINED_YEAR_TABLE, paths.refined_year, "parquet", YEAR_SCHEMA)
-    return [
+    counts = [
         StageCount("refine_company_year", rows_in, _count(obs_cy)),
         StageCount("refine_year", _count(obs_in2), _count(obs_y)),
     ]
+    log_counts(spark, paths, counts)
+    return counts
 
 
 def read_refined_year(spark: SparkSession, paths: ZonePaths) -> DataFrame:
