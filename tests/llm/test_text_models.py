@@ -44,7 +44,7 @@ def test_a_word_counts_all_its_segmentations(spark):
     model = learn_languages(spark.createDataFrame([("en", "banana bandana"), ("xx", "an ban")], "lang string, text string"), q.tokenizer_file("piece_bpe_32k.model"))
     from sentencepiece import SentencePieceProcessor
 
-    from zonelake.llm.language import _blocks, _forward, _pieces_of, _spans
+    from zonelake.llm.language import _blocks, _forward, _pieces_of
 
     pieces, vocabulary = _pieces_of(model.model_file), SentencePieceProcessor(model_file=model.model_file)
     known = {pieces._hash(vocabulary.id_to_piece(i)): vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())}
@@ -54,7 +54,7 @@ def test_a_word_counts_all_its_segmentations(spark):
         return np.ones(2) if not word else sum(chance[word[:i]] * total(word[i:]) for i in range(1, len(word) + 1) if word[:i] in chance)
 
     (chars, _), = _blocks(["banana"])
-    np.testing.assert_allclose(_forward(_spans(pieces, chars), 7, 1, model.table)[-1, 0], total("▁banana"))
+    np.testing.assert_allclose(_forward(list(pieces.in_words(chars)), 7, 1, model.table)[-1, 0], total("▁banana"))
 
 
 def test_quality_of_held_out_documents(spark, data_root):

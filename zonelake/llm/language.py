@@ -10,6 +10,7 @@ forward algorithm. Only letters and marks count, in lower case.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,18 @@ UNDETERMINED = "und"
 WORD_BLOCK = 32
 _LONGEST_PIECE = 12
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_WORDS_AT_ONCE = 16_384
+_WORDS_AT_ONCE = 8192
+#: Bytes of text whose distinct words are scored together.
+TEXT_AT_ONCE = 12 << 20
+
+
+class Span(NamedTuple):
+    """A span of characters, the words in which it counts, and its piece in each (an unknown character's is the last)."""
+
+    begin: int
+    end: int
+    words: np.ndarray
+    pieces: np.ndarray
 
 
 class Pieces:
@@ -38,8 +50,10 @@ class Pieces:
         texts = (model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
         texts = sorted({x for x in texts if len(x) <= _LONGEST_PIECE and x.replace("▁", "").isalpha() and x == x.lower()})
         hashes = np.array([self._hash(x) for x in texts], np.uint64)
-        order = np.argsort(hashes)
-        self.hashes, self.size = hashes[order], len(texts)
+        self.hashes, self.size = np.sort(hashes), len(texts)
+        # Most spans are no piece; a small table of the hashes' highest bits rules them out quickly.
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[self.hashes >> np.uint64(44)] = True
 
     @staticmethod
     def _hash(text: str) -> int:
@@ -48,8 +62,8 @@ class Pieces:
             total = (total * int(_BASE) + ord(c)) % (1 << 64)
         return total
 
-    def in_words(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For every span of the words' characters: its begin, its end and the piece in each word (or ``size``)."""
+    def in_words(self, chars: np.ndarray) -> Iterator[Span]:
+        """Every span of the words' characters that is a piece, and every single character."""
         prefix = np.zeros((chars.shape[1] + 1, len(chars)), np.uint64)
         for i in range(chars.shape[1]):
             prefix[i + 1] = prefix[i] * _BASE + chars[:, i]
@@ -57,8 +71,16 @@ class Pieces:
         for end in range(1, chars.shape[1] + 1):
             for begin in range(max(0, end - _LONGEST_PIECE), end):
                 wanted = prefix[end] - prefix[begin] * powers[end - begin]
-                at = np.minimum(np.searchsorted(self.hashes, wanted), self.size - 1)
-                yield begin, end, np.where(self.hashes[at] == wanted, at, self.size)
+                rows = np.flatnonzero(self.likely[wanted >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, wanted[rows]), self.size - 1)
+                found = self.hashes[at] == wanted[rows]
+                rows, at = rows[found], at[found]
+                if end - begin == 1:
+                    single = np.full(len(chars), self.size)
+                    single[rows] = at
+                    yield Span(begin, end, np.arange(len(chars)), single)
+                elif len(rows):
+                    yield Span(begin, end, rows, at)
 
 
 _pieces: dict[str, Pieces] = {}
@@ -70,31 +92,24 @@ def _pieces_of(model_file: str) -> Pieces:
     return _pieces[model_file]
 
 
-def _spans(pieces: Pieces, chars: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
-    """Spans that are a piece in some word, and every single character."""
-    return [x for x in pieces.in_words(chars) if x[1] - x[0] == 1 or (x[2] != pieces.size).any()]
-
-
-def _forward(spans: list, length: int, words: int, table: np.ndarray) -> np.ndarray:
+def _forward(spans: list[Span], length: int, words: int, table: np.ndarray) -> np.ndarray:
     """Probability of each word's first characters under each language, summed over segmentations."""
     alpha = np.zeros((length + 1, words, table.shape[1]))
     alpha[0] = 1
-    for begin, end, piece in spans:
-        alpha[end] += alpha[begin] * table[piece if end - begin > 1 else np.where(piece == len(table) - 2, piece + 1, piece)]
+    for begin, end, rows, pieces in spans:
+        alpha[end][rows] += alpha[begin][rows] * table[pieces]
     return alpha
 
 
-def _expected(spans: list, alpha: np.ndarray, table: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+def _expected(spans: list[Span], alpha: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in words that occur ``counts`` times, for one language."""
-    beta = np.zeros_like(alpha)
-    beta[-1] = (counts / alpha[-1, :, 0])[:, None]
-    total = np.zeros(size + 2)
-    for begin, end, piece in reversed(spans):
-        piece = piece if end - begin > 1 else np.where(piece == size, size + 1, piece)
-        flow = table[piece, 0] * beta[end, :, 0]
-        beta[begin, :, 0] += flow
-        total += np.bincount(piece, flow * alpha[begin, :, 0], size + 2)
-    return total[:size]
+    beta, total = np.zeros(alpha.shape[:2]), np.zeros(len(table))
+    beta[-1] = counts / alpha[-1, :, 0]
+    for begin, end, rows, pieces in reversed(spans):
+        flow = table[pieces, 0] * beta[end][rows]
+        beta[begin][rows] += flow
+        total += np.bincount(pieces, flow * alpha[begin][rows, 0], len(table))
+    return total[:-1]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -127,11 +142,11 @@ def _blocks(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _table(weights: np.ndarray) -> np.ndarray:
-    """Piece probabilities by language, then zeros for spans that are no piece and a floor for unknown characters."""
+    """Piece probabilities by language, and a floor for unknown characters."""
     shared = weights.sum(axis=1, keepdims=True) + 0.01
     smooth = weights + 0.5 * shared / shared.sum() * len(weights) ** 0.5
     smooth = smooth / smooth.sum(axis=0)
-    return np.vstack([smooth, np.zeros(weights.shape[1]), np.full(weights.shape[1], 1e-7)])
+    return np.vstack([smooth, np.full(weights.shape[1], 1e-7)])
 
 
 class LanguageModel:
@@ -146,7 +161,7 @@ class LanguageModel:
         rows, codes, words = _words(texts)
         logs = np.zeros((len(words), len(self.languages)))
         for chars, owner in _blocks(words):
-            alpha = _forward(_spans(pieces, chars), chars.shape[1], len(chars), self.table)
+            alpha = _forward(list(pieces.in_words(chars)), chars.shape[1], len(chars), self.table)
             np.add.at(logs, owner, np.log(alpha[-1]))
         total = np.stack([np.bincount(rows, x[codes], len(texts)) for x in logs.T], axis=1) + np.log(self.shares)
         total = np.exp(total - total.max(axis=1, keepdims=True))
@@ -174,15 +189,15 @@ def learn_languages(docs: DataFrame, model_file: str, label: str = "lang", text:
         def expect(batches: Iterator[pa.RecordBatch], table: np.ndarray = table) -> Iterator[pa.RecordBatch]:
             pieces, total = _pieces_of(model_file), np.zeros((size, len(languages)))
             for batch in batches:
-                for at, texts in text_slices(batch.column(1), 4 << 20):
+                for at, texts in text_slices(batch.column(1), TEXT_AT_ONCE):
                     own = pc.index_in(batch.column(0).slice(at, len(texts)), pa.array(languages)).to_numpy()
                     for k in np.unique(own):
                         _, codes, words = _words(texts.filter(pa.array(own == k)))
                         counts = np.bincount(codes, minlength=len(words)).astype(float)
                         for chars, owner in _blocks(words):
-                            spans, column = _spans(pieces, chars), table[:, [k]]
+                            spans, column = list(pieces.in_words(chars)), table[:, [k]]
                             alpha = _forward(spans, chars.shape[1], len(chars), column)
-                            total[:, k] += _expected(spans, alpha, column, counts[owner], size)
+                            total[:, k] += _expected(spans, alpha, column, counts[owner])
             piece, language = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(piece), pa.array(total[piece, language])], ["language", "piece", "uses"])
 
@@ -205,7 +220,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         labels, scores = [], []
-        for _, part in text_slices(pa.array(texts, pa.string()), 4 << 20):
+        for _, part in text_slices(pa.array(texts, pa.string()), TEXT_AT_ONCE):
             found, lettered = shared.value.posteriors(part)
             best = found.argmax(axis=1)
             labels += [languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
