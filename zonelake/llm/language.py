@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.llm.storage import bound_batches
 from zonelake.llm.text_arrays import text_slices
 
 UNDETERMINED = "und"
@@ -177,6 +178,7 @@ def learn_languages(docs: DataFrame, model_file: str, label: str = "lang", text:
     the driver depends only on the vocabulary and the languages. Rows without a
     label teach nothing. Raises ``ValueError`` if no row has a label.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
     seen = sorted((r["label"], r["count"]) for r in docs.groupBy("label").count().collect())
     if not seen:
@@ -215,6 +217,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     get equal results. Columns named ``lang_pred`` or ``score`` are replaced.
     """
     languages, spark = model.languages, docs.sparkSession
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # its size depends on the vocabulary and the languages only
 
     @F.pandas_udf("lang_pred string, score double")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.llm.license_texts import LICENSE_TEXTS
+from zonelake.llm.storage import text_rows
 from zonelake.llm.text_arrays import shingles, text_slices, words
 
 
@@ -119,5 +120,5 @@ def scan_licenses(docs: DataFrame, least: float = 0.8, templates: list[tuple[str
                 columns = [pa.array([x.get(n) for x in first], t) for n, t in (("license_id", pa.string()), ("score", pa.float64()))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), *columns, pa.array(found, pa.list_(match))], ["key", "license_id", "score", "matches"])
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    rows = text_rows(docs, key, text)
     return rows.mapInArrow(scan, "key long, license_id string, score double, matches array<struct<license_id: string, score: double, start: long, end: long>>")

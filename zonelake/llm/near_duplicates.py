@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import stored
+from zonelake.llm.storage import stored, text_rows
 from zonelake.llm.text_arrays import Words, distinct_sets, mix, shingles, text_slices, words
 from zonelake.operators.components import connected_components
 
@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 out.append(pa.RecordBatch.from_arrays(columns, ["key", "n_shingles", "set_a", "set_b", "bands"]))
             yield from out
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+    rows = text_rows(docs, key, text)
     sketched = stored(rows.mapInArrow(sketch, "key long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     named = sketched.where("n_shingles > 0 and key is not null")

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonelake.session import run_dir
 
+#: Texts that a Python worker receives at a time. Spark's default of 10,000 long texts takes too much memory.
+BATCH_TEXTS = 2000
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and return the table read back.
@@ -24,3 +29,15 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batch size to ``BATCH_TEXTS`` rows where it is larger."""
+    if not 0 < int(spark.conf.get(_BATCH_KEY)) <= BATCH_TEXTS:
+        spark.conf.set(_BATCH_KEY, BATCH_TEXTS)
+
+
+def text_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """The columns ``key`` and ``text`` under these names, as an integer and a string, for Python workers."""
+    bound_batches(docs.sparkSession)
+    return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))

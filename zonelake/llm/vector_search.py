@@ -104,7 +104,9 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
 
     asked = _blocks(clean(queries), QUERY_BLOCK).select(F.col("dims").alias("q_dims"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    meetings = _blocks(clean(rows), ROW_BLOCK).crossJoin(asked).where("dims = q_dims").drop("q_dims")
+    # Dealt out by content, so that blocks from a few large files keep all cores busy.
+    spread = _blocks(clean(rows), ROW_BLOCK).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ids")
+    meetings = spread.crossJoin(asked).where("dims = q_dims").drop("q_dims")
     found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
