@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly ten characters, yyyy-MM-dd.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Four-digit year, one- or two-digit month and day, nothing else.
-LOOSE_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+LOOSE_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def _col(c) -> Column:
@@ -40,7 +40,7 @@ def parse_loose_date(c) -> Column:
 def parse_plain_int(c) -> Column:
     """Integer of a plain decimal text (optional minus sign, digits only), else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("int"))
 
 
 def epoch_day(c) -> Column:

@@ -35,4 +35,4 @@ def pad_cik(c) -> Column:
     Longer identifiers are kept whole (``lpad`` alone would cut them).
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), F.when(F.length(c) >= 10, c).otherwise(F.lpad(c, 10, "0")))
+    return F.when(c.rlike(r"^[0-9]+\z"), F.when(F.length(c) >= 10, c).otherwise(F.lpad(c, 10, "0")))

@@ -2,12 +2,8 @@
 
 Two identifiers are linked when raw rows give them the same name key (NFC form,
 trimmed, lower-cased); entities are the connected components of that relation,
-chains included. Components are found by min-label propagation over the
-bipartite identifier-name graph: each round gives every name the smallest
-label of its identifiers and every identifier the smallest label of its names.
-Each round is two joins and two aggregations over the distinct edges (one per
-identifier-name pair, far fewer than filing rows), and its result is
-checkpointed so lineage stays short however many rounds a long chain needs.
+chains included. The graph has one edge for each distinct pair of an identifier
+and a name, far fewer than filing rows.
 """
 
 from __future__ import annotations
@@ -17,12 +13,13 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.identifiers import pad_cik
 from zonelake.functions.text import name_key_col
-from zonelake.session import ensure_checkpoint_dir
+from zonelake.operators.components import connected_components
+
 
 def identifier_name_edges(raw: DataFrame) -> DataFrame:
     """Distinct ``(cik, name_key)`` pairs; ciks are digits only, padded to ten."""
     pairs = (
-        raw.where(F.col("company").isNotNull() & F.col("cik").rlike(r"^[0-9]+$"))
+        raw.where(F.col("company").isNotNull() & F.col("cik").rlike(r"^[0-9]+\z"))
         .select("company", pad_cik("cik").alias("cik"))
         .distinct()
     )
@@ -30,41 +27,13 @@ def identifier_name_edges(raw: DataFrame) -> DataFrame:
     return pairs.join(keys, "company").select("cik", "name_key").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``cik, entity_id``: the smallest cik of each identifier's component.
-
-    Rounds continue until no label changes. Every round that changes anything
-    lowers at least one label, so the loop ends after at most as many rounds as
-    the longest chain is long.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select("cik").distinct().withColumn("label", F.col("cik")).checkpoint()
-    while True:
-        name_labels = edges.join(labels, "cik").groupBy("name_key").agg(F.min("label").alias("name_label"))
-        updated = (
-            edges.join(name_labels, "name_key")
-            .groupBy("cik")
-            .agg(F.min("name_label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "cik")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("cik", F.col("label").alias("entity_id"))
-
-
 def resolve_company_entities(raw: DataFrame) -> DataFrame:
     """One row per identifier: its entity (smallest member) and the entity's size."""
-    components = connected_components(identifier_name_edges(raw))
+    edges = identifier_name_edges(raw)
+    # A name ties its identifiers to the smallest of them: one link each, not one for each pair.
+    heads = edges.groupBy("name_key").agg(F.min("cik").alias("head"))
+    links = edges.join(heads, "name_key").select("cik", "head")
+    components = connected_components(links, "cik", "head").toDF("cik", "entity_id")
     sizes = components.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
     return components.join(sizes, "entity_id").select("cik", "entity_id", "entity_size")
 

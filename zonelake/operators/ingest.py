@@ -18,6 +18,7 @@ from zonelake.schemas import ANNUAL_REPORT_FORM, FILINGS_PER_COMPANY
 from zonelake.sources.documents import (
     PAGE,
     ROOT,
+    STATUS_MALFORMED,
     STATUS_MISSING,
     STATUS_OK,
     parse_documents,
@@ -89,7 +90,7 @@ def resolve_pages_parsed(registry: DataFrame, parsed: DataFrame) -> DataFrame:
         F.when(F.col("page_name").isNull(), F.lit(PAGE_UNNAMED))
         .when(F.col("_page_status").isNull(), F.lit(STATUS_MISSING))
         .when(F.col("_page_status") == STATUS_OK, F.lit(PAGE_FOUND))
-        .otherwise(F.col("_page_status"))
+        .otherwise(F.lit(STATUS_MALFORMED))  # an empty page is no JSON object either
         .alias("status"),
     )
     listed_names = listed.where(F.col("page_name").isNotNull()).select("page_name").distinct()
@@ -481,7 +482,7 @@ WHERE l.page_name IS NOT NULL AND (p.file_name IS NULL OR NOT p.usable)"""
 RESOLVE_PAGES_SQL = _with_entries(
     """SELECT l.company_rank, l.page_no, l.page_name,
        CASE WHEN l.page_name IS NULL THEN 'unnamed' WHEN p.file_name IS NULL THEN 'missing'
-            WHEN p.usable THEN 'found' WHEN length(p.text) = 0 THEN 'empty' ELSE 'malformed' END AS status
+            WHEN p.usable THEN 'found' ELSE 'malformed' END AS status
 FROM listed l LEFT JOIN page_docs p ON p.file_name = l.page_name
 UNION ALL
 SELECT CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), file_name, 'unlisted' FROM history_pages
@@ -530,13 +531,13 @@ REFRESH_ALL_ZONES_SQL = _refresh_all_sql()
 def quarantine_summary(documents: DataFrame, rejected_entries: DataFrame) -> DataFrame:
     """Counts of quarantined documents per kind and problem, and of rejected entries per rule.
 
-    A rejected entry's rule is its reason up to the colon, so the offending
-    values do not split the counts.
+    A rejected entry's rule is its reason up to the colon, so that offending
+    values do not split the counts; missing fields count by field.
     """
     docs = documents.groupBy(F.concat(F.lit("document:"), F.col("kind")).alias("source"), "problem").agg(
         F.count(F.lit(1)).alias("count")
     )
     entries = rejected_entries.groupBy(
-        F.lit("entry").alias("source"), F.substring_index("reason", ":", 1).alias("problem")
+        F.lit("entry").alias("source"), F.when(F.col("reason").startswith("Missing"), F.col("reason")).otherwise(F.substring_index("reason", ":", 1)).alias("problem")
     ).agg(F.count(F.lit(1)).alias("count"))
     return docs.unionByName(entries)

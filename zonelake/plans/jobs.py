@@ -30,7 +30,6 @@ from zonelake.session import ensure_checkpoint_dir
 from zonelake.sources import zones
 from zonelake.sources.catalog import register_table
 from zonelake.sources.documents import parse_documents
-from zonelake.sources.tables import spread
 
 
 @dataclass
@@ -108,7 +107,7 @@ def ingest_job(
     four outputs, are checkpointed too.
     """
     ensure_checkpoint_dir(spark)
-    parsed = spread(parse_documents(submissions, history_pages)).checkpoint()
+    parsed = parse_documents(submissions, history_pages).checkpoint()
     classified = ingest.classify_parsed(registry, parsed).checkpoint()
     zones.write_table(ingest.split_corrupt_parsed(registry, parsed), f"{paths.quarantine}/documents")
     zones.write_table(
@@ -120,16 +119,16 @@ def ingest_job(
     zones.write_table(ingest.ingest_summary(registry, classified), f"{paths.logs}/ingest_summary")
     fetched = classified.count()
     landed, obs = _observed(ingest.landing_rows(classified), "ingest_out")
-    zones.land_raw(landed, paths.raw, replace_months_only=True, known_rows=fetched)
+    zones.land_raw(landed, paths.raw, replace_months_only=True)
     register_raw(spark, paths)
     count = StageCount("ingest", fetched, _count(obs))
     log_counts(spark, paths, [count])
     return count
 
 
-def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths, known_rows: int | None = None) -> None:
+def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths) -> None:
     """Write existing raw rows as the raw zone, replacing it whole, and register it."""
-    zones.land_raw(raw, paths.raw, replace_months_only=False, known_rows=known_rows)
+    zones.land_raw(raw, paths.raw, replace_months_only=False)
     register_raw(spark, paths)
 
 
@@ -140,16 +139,12 @@ def land_batch(spark: SparkSession, batch: DataFrame, paths: ZonePaths) -> None:
 
 
 def curate_job(
-    spark: SparkSession, raw: DataFrame, ticker_map: DataFrame, paths: ZonePaths, known_rows: int | None = None
+    spark: SparkSession, raw: DataFrame, ticker_map: DataFrame, paths: ZonePaths
 ) -> StageCount:
-    """Curate raw rows into the curated zone, replace it whole, register it and log its counts.
-
-    ``known_rows``, the raw row count when it is cheap to know (Parquet keeps
-    it in file footers), bounds the curated rows and so the write's skew.
-    """
+    """Curate raw rows into the curated zone, replace it whole, register it and log its counts."""
     observed_raw, obs_in = _observed(raw, "curate_in")
     curated, obs_out = _observed(cur.curate_rows(observed_raw, ticker_map), "curate_out")
-    zones.write_curated(curated, paths.curated, known_rows)
+    zones.write_curated(curated, paths.curated)
     register_table(spark, CURATED_TABLE, paths.curated, "parquet", CURATED_SCHEMA, CURATED_PARTITION_KEYS)
     count = StageCount("curate", _count(obs_in), _count(obs_out))
     log_counts(spark, paths, [count])

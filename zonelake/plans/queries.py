@@ -25,7 +25,7 @@ from zonelake.schemas import (
 from zonelake.session import run_dir
 from zonelake.sources import catalog, zones
 from zonelake.sources.documents import parse_documents
-from zonelake.sources.tables import read_raw_filings, read_table, spread, stream_table
+from zonelake.sources.tables import read_raw_filings, read_table, stream_table
 from zonelake.streaming import jobs as streaming_jobs
 
 # The company whose history the history report shows by default: the largest filer.
@@ -270,16 +270,11 @@ def _paths(spark: SparkSession, name: str) -> jobs.ZonePaths:
     return jobs.ZonePaths(run_dir(spark, name))
 
 
-def _raw_count(spark: SparkSession, tables_dir: str) -> int:
-    """Rows of the stored raw table; Parquet answers from file footers."""
-    return read_table(spark, tables_dir, "raw_filings").count()
-
-
 def _curate_stored(spark: SparkSession, tables_dir: str, name: str) -> tuple[jobs.ZonePaths, jobs.StageCount]:
     paths = _paths(spark, name)
     raw = read_table(spark, tables_dir, "raw_filings")
     count = jobs.curate_job(
-        spark, raw, read_table(spark, tables_dir, "ticker_map"), paths, known_rows=_raw_count(spark, tables_dir)
+        spark, raw, read_table(spark, tables_dir, "ticker_map"), paths
     )
     return paths, count
 
@@ -338,7 +333,7 @@ def ingest_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw zone after landing an ingest batch, replacing only its months."""
     paths = _paths(spark, "land_raw_batch")
-    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
     jobs.land_batch(spark, ingest_rows(spark, tables_dir), paths)
     return zones.scan_raw(spark, paths.raw)
 
@@ -346,7 +341,7 @@ def land_raw_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest, land, curate and refine in order; the stored yearly rollup."""
     paths = _paths(spark, "refresh_all_zones")
-    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths, _raw_count(spark, tables_dir))
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
     jobs.refresh_all(spark, *_documents(spark, tables_dir), read_table(spark, tables_dir, "ticker_map"), paths)
     return jobs.read_refined_year(spark, paths)
 
@@ -355,7 +350,6 @@ def _build_zones(spark: SparkSession, tables_dir: str, name: str) -> jobs.ZonePa
     paths, _ = _curate_stored(spark, tables_dir, name)
     zones.land_raw(
         read_table(spark, tables_dir, "raw_filings"), paths.raw, replace_months_only=False,
-        known_rows=_raw_count(spark, tables_dir),
     )
     jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
     return paths
@@ -442,7 +436,7 @@ def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_raw_sensitive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One identifier finding per landed raw file with hits."""
-    return scanning.scan_sensitive(spread(read_raw_filings(spark, tables_dir)))
+    return scanning.scan_sensitive(read_raw_filings(spark, tables_dir))
 
 
 def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -455,7 +449,7 @@ def scan_new_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger_path = f"{paths.root}/scan_ledger"
     findings_path = f"{paths.root}/findings"
     zones.write_table(read_table(spark, tables_dir, "scan_ledger"), ledger_path)
-    new_rows = scanning.unseen_rows(spread(read_raw_filings(spark, tables_dir)), spark.read.parquet(ledger_path))
+    new_rows = scanning.unseen_rows(read_raw_filings(spark, tables_dir), spark.read.parquet(ledger_path))
     zones.write_table(scanning.scan_sensitive(new_rows), findings_path)
     scanning.ledger_entries(new_rows, F.current_timestamp()).write.mode("append").parquet(ledger_path)
     return spark.read.parquet(findings_path)
@@ -488,7 +482,7 @@ def resolve_company_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = read_table(spark, tables_dir, "raw_filings").schema
-    return stream_table(spark, tables_dir, "raw_filings", schema, max_files_per_trigger=1)
+    return stream_table(spark, tables_dir, "raw_filings", schema)
 
 
 def curate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,8 +521,8 @@ def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = "file_name string, text string"
     query = streaming_jobs.start_ingest_stream(
         spark,
-        stream_table(spark, tables_dir, "submissions", schema, max_files_per_trigger=1),
-        stream_table(spark, tables_dir, "history_pages", schema, max_files_per_trigger=1),
+        stream_table(spark, tables_dir, "submissions", schema),
+        stream_table(spark, tables_dir, "history_pages", schema),
         read_table(spark, tables_dir, "registry"),
         paths.root,
         f"{paths.root}/_checkpoint",

@@ -111,7 +111,7 @@ SUBMISSION_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("recent", BLOCK_TYPE, True),
-                    T.StructField("files", T.ArrayType(T.StructType([T.StructField("name", T.StringType(), True)])), True),
+                    T.StructField("files", T.ArrayType(T.StringType()), True),  # each element's JSON text
                 ]
             ),
             True,

@@ -7,9 +7,13 @@ raw ``filings`` folder and the curated ``filings`` folder do not clash.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from zonelake.sources.zones import CSV_OPTIONS
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -48,7 +52,8 @@ def discover_schema(spark: SparkSession, path: str, fmt: str, options: dict[str,
     if fmt == "csv":
         found = reader.option("inferSchema", "false").csv(path).schema
         return T.StructType([T.StructField(f.name, T.StringType(), True) for f in found.fields])
-    return reader.format(fmt).load(path).schema
+    # Files written later may have more columns than the first.
+    return reader.option("mergeSchema", "true").format(fmt).load(path).schema
 
 
 def partition_keys_of(spark: SparkSession, path: str, fmt: str, options: dict[str, str] | None = None) -> list[str]:
@@ -110,6 +115,7 @@ def refresh_table(spark: SparkSession, name: str, path: str, fmt: str, options:
         spark.sql(f"ALTER TABLE {_quote(name)} ADD COLUMNS ({cols})")
     if keys:
         spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
     after_parts = set(partitions_of(spark, name)) if keys else set()
     stored = set()
     if keys:
@@ -125,25 +131,37 @@ def refresh_table(spark: SparkSession, name: str, path: str, fmt: str, options:
     return spark.createDataFrame(rows, "table_name string, change string, detail string")
 
 
+# Outer spaces, line breaks and quotes survive, and empty text stays apart from NULL.
+EXPORT_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
+
+
+def named_tables(spark: SparkSession, sql: str) -> set[str]:
+    """Tables that a statement reads, as written, without the names it defines itself."""
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    own = {name.strip() for found in re.findall(r"CTE \[([^\]]*)\]", plan) for name in found.split(",")}
+    return {found.replace(", ", ".") for found in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)} - own
+
+
 def export_query(
     spark: SparkSession, sql: str, path: str, views: dict[str, DataFrame] | None = None
 ) -> DataFrame:
     """Run SQL, store the result as CSV with a header, and return it read back.
 
-    ``views`` (for example one role's column-restricted tables) are registered
-    as temporary views for this query only, shadowing catalog tables of the
-    same name, so the SQL sees exactly what the role may see; they are dropped
-    afterwards.
+    With ``views`` (one role's column-restricted tables) the statement may read
+    these and nothing else: another table, a qualified name or a file raises
+    ``PermissionError`` before anything runs. The views exist for this statement only.
     """
+    if views is not None and (denied := named_tables(spark, sql) - set(views)):
+        raise PermissionError(f"not granted: {', '.join(sorted(denied))}")
     registered = []
     try:
         for name, df in (views or {}).items():
             df.createOrReplaceTempView(name)
             registered.append(name)
         result = spark.sql(sql)
-        result.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+        result.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
         schema = result.schema
     finally:
         for name in registered:
             spark.catalog.dropTempView(name)
-    return spark.read.schema(schema).option("header", "true").option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(**EXPORT_OPTIONS).csv(path)

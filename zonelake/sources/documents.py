@@ -18,7 +18,7 @@ STATUS_EMPTY = "empty"
 STATUS_MALFORMED = "malformed"
 STATUS_MISSING = "missing"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
 
 
 def _once(parsed: Column) -> Column:
@@ -31,7 +31,18 @@ def _once(parsed: Column) -> Column:
 
 
 def _is_json_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
+    # Spark's JSON functions also take single quotes, which JSON doesn't have.
+    return F.json_object_keys(text).isNotNull() & text.rlike(r'^\s*\{\s*["}]')
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether the text holds a single JSON value and nothing after it, which parsers of a first value overlook."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def _page_name(element: Column) -> Column:
+    """The name in one element of the page list; an element that is no object has none."""
+    return F.when(element.startswith("{"), F.get_json_object(element, "$.name"))
 
 
 def root_file_name(cik: Column) -> Column:
@@ -53,8 +64,7 @@ def parse_roots(submissions: DataFrame) -> DataFrame:
     shape_ok = _is_json_object(text) & (filings_json.isNull() | filings_json.startswith("{"))
     status = (
         F.when(F.length(text) == 0, F.lit(STATUS_EMPTY))
-        .when(clean, F.lit(STATUS_OK))
-        .when(shape_ok, F.lit(STATUS_OK))
+        .when((clean | shape_ok) & _is_one_value(text), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
     return parsed.select("file_name", status.alias("status"), "doc")
@@ -68,7 +78,7 @@ def parse_pages(history_pages: DataFrame) -> DataFrame:
     clean = block.isNotNull() & block["_corrupt_record"].isNull()
     status = (
         F.when(F.length(text) == 0, F.lit(STATUS_EMPTY))
-        .when(clean | _is_json_object(text), F.lit(STATUS_OK))
+        .when((clean | _is_json_object(text)) & _is_one_value(text), F.lit(STATUS_OK))
         .otherwise(F.lit(STATUS_MALFORMED))
     )
     return parsed.select("file_name", status.alias("status"), "block")
@@ -118,7 +128,7 @@ def parse_documents(submissions: DataFrame, history_pages: DataFrame) -> DataFra
         "file_name",
         "status",
         F.col("doc.name").alias("name"),
-        F.when(ok, F.transform(F.col("doc.filings.files"), lambda f: f["name"])).alias("listed"),
+        F.when(ok, F.transform(F.col("doc.filings.files"), _page_name)).alias("listed"),
         F.when(ok, block_entries(F.col("doc.filings.recent")).cast(ENTRY_TYPE)).alias("entries"),
     )
     pages = parse_pages(history_pages).select(

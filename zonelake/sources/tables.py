@@ -23,20 +23,6 @@ def read_raw_filings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_filings").select(*RAW_COLUMNS, "file_meta")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when they sit in fewer partitions.
-
-    A table stored as a few small files is read by a few tasks; CPU-heavy work
-    that follows (JSON parsing results, regular-expression scans) runs faster
-    once the rows are spread out. Input that already has at least one
-    partition per core is left as it is, so large tables are never reshuffled.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def stream_table(spark: SparkSession, root: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored Parquet table as a file stream.
 
