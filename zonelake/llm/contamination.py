@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import stored, text_rows
+from zonelake.llm.storage import returning_memory, stored, text_rows
 from zonelake.llm.text_arrays import shingles, text_slices, words
 
 SEED_WORDS = 4
@@ -117,7 +117,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, least: float = 0.5,
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out, kinds, strict=True)], ["key", "begin", "passage", "seeds"])
 
     rows = text_rows(docs, key, text).where("key is not null and text is not null")
-    passages = stored(rows.mapInArrow(scan, "key long, begin long, passage binary, seeds array<long>"), "passages")
+    passages = stored(rows.mapInArrow(returning_memory(scan), "key long, begin long, passage binary, seeds array<long>"), "passages")
     met = passages.select("key", "begin", F.explode("seeds").alias("seed")).join(seeds, "seed").select("key", "begin", "item").distinct()
     pairs = met.join(passages.drop("seeds").distinct(), ["key", "begin"]).join(tests.select("item", "item_words").distinct(), "item")
 

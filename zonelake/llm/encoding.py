@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts in each of the two generations that a Python worker remembers; about 200 bytes each.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 250_000
 _SPACE = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _BLOCK = 64
 _encoders: dict[str, "TextEncoder"] = {}

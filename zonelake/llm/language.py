@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import bound_batches
+from zonelake.llm.storage import bound_batches, returning_memory
 from zonelake.llm.text_arrays import text_slices
 
 UNDETERMINED = "und"
@@ -203,7 +203,7 @@ def learn_languages(docs: DataFrame, model_file: str, label: str = "lang", text:
             piece, language = np.nonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(piece), pa.array(total[piece, language])], ["language", "piece", "uses"])
 
-        found = docs.mapInArrow(expect, "language long, piece long, uses double").groupBy("language", "piece").agg(F.sum("uses").alias("uses"))
+        found = docs.mapInArrow(returning_memory(expect), "language long, piece long, uses double").groupBy("language", "piece").agg(F.sum("uses").alias("uses"))
         weights, got = np.zeros((size, len(languages))), found.toPandas()
         weights[got["piece"], got["language"]] = got["uses"]
         table = _table(weights)

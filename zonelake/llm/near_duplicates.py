@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import stored, text_rows
+from zonelake.llm.storage import returning_memory, stored, text_rows
 from zonelake.llm.text_arrays import Words, distinct_sets, mix, shingles, text_slices, words
 from zonelake.operators.components import connected_components
 
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             yield from out
 
     rows = text_rows(docs, key, text)
-    sketched = stored(rows.mapInArrow(sketch, "key long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+    sketched = stored(rows.mapInArrow(returning_memory(sketch), "key long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     named = sketched.where("n_shingles > 0 and key is not null")
     classes = named.groupBy(*same_set).agg(F.min(F.struct("key", "bands")).alias("first"), F.count("*").alias("copies"))
@@ -165,7 +165,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                 yield pa.RecordBatch.from_arrays([*own.columns[:4], data.cast(pa.binary()), sketches], ["key", "component", "last", "block", "shingles", "registers"])
 
     texts = blocks.join(rows, "key").select("key", "component", "last", "block", "text")
-    sets = texts.mapInArrow(full_sets, "key long, component long, last int, block int, shingles binary, registers binary")
+    sets = texts.mapInArrow(returning_memory(full_sets), "key long, component long, last int, block int, shingles binary, registers binary")
     other = F.explode(F.sequence(F.lit(0), "last")).alias("other")
     meetings = sets.select("key", "component", "block", "shingles", "registers", other)
     meetings = meetings.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         if held:
             yield links()
 
-    links = meetings.repartition(*together).sortWithinPartitions(*together).mapInArrow(verify, "l long, r long")
+    links = meetings.repartition(*together).sortWithinPartitions(*together).mapInArrow(returning_memory(verify), "l long, r long")
     components = connected_components(links, "l", "r").withColumnRenamed("node", "key")
 
     # Only sets with copies or links need another component than their own key.

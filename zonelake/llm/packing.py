@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.encoding import encoder
-from zonelake.llm.storage import stored, text_rows
+from zonelake.llm.storage import returning_memory, stored, text_rows
 from zonelake.llm.text_arrays import text_slices
 
 #: Classes of lengths in a sequence; a piece takes the room of its class's longest length.
@@ -109,7 +109,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, room: in
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(out, kinds, strict=True)], names)
 
     rows = text_rows(docs, key, text)
-    return stored(rows.mapInArrow(encode, "key long, start long, length long, doc_tokens long, ids binary"), "pieces")
+    return stored(rows.mapInArrow(returning_memory(encode), "key long, start long, length long, doc_tokens long, ids binary"), "pieces")
 
 
 def pack_pieces(pieces: DataFrame, room: int) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.session import run_dir
 
 #: Texts that a Python worker receives at a time. Spark's default of 10,000 long texts takes too much memory.
-BATCH_TEXTS = 2000
+BATCH_TEXTS = 1000
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -41,3 +45,20 @@ def text_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The columns ``key`` and ``text`` under these names, as an integer and a string, for Python workers."""
     bound_batches(docs.sparkSession)
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
+
+
+def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``work`` for ``mapInArrow``, after which the Python worker gives freed memory back to its machine.
+
+    Spark keeps workers for later tasks, where what earlier ones freed would
+    otherwise still count against the executor.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.encoding import encoder
-from zonelake.llm.storage import text_rows
+from zonelake.llm.storage import returning_memory, text_rows
 from zonelake.llm.text_arrays import text_slices
 
 BLOCK_IDS = 1 << 16
@@ -87,7 +87,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     rows = text_rows(docs, key, text)
     rows = rows.repartitionByRange("key").sortWithinPartitions("key")
-    rows.mapInArrow(encode, _FILES).write.option("compression", "none").parquet(path)
+    rows.mapInArrow(returning_memory(encode), _FILES).write.option("compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
