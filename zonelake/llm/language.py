@@ -220,15 +220,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # its size depends on the vocabulary and the languages only
 
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            labels, scores = [], []
+            for _, part in text_slices(pa.array(batch, pa.string()), TEXT_AT_ONCE):
+                found, lettered = shared.value.posteriors(part)
+                best = found.argmax(axis=1)
+                labels += [languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
+                scores += np.where(lettered, found.max(axis=1), 0.0).tolist()
+            yield pd.DataFrame({"lang_pred": labels, "score": scores})
+
     @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        labels, scores = [], []
-        for _, part in text_slices(pa.array(texts, pa.string()), TEXT_AT_ONCE):
-            found, lettered = shared.value.posteriors(part)
-            best = found.argmax(axis=1)
-            labels += [languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
-            scores += np.where(lettered, found.max(axis=1), 0.0).tolist()
-        return pd.DataFrame({"lang_pred": labels, "score": scores})
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from returning_memory(label)(batches)
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     return docs.select(*(F.col(f"`{c}`") for c in kept), predict(F.col(text)).alias("found")).select(*(F.col(f"`{c}`") for c in kept), "found.lang_pred", "found.score")

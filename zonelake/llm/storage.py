@@ -47,14 +47,14 @@ def text_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
 
 
-def returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
-    """``work`` for ``mapInArrow``, after which the Python worker gives freed memory back to its machine.
+def returning_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, after which the Python worker gives freed memory back to its machine.
 
     Spark keeps workers for later tasks, where what earlier ones freed would
     otherwise still count against the executor.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator) -> Iterator:
         yield from work(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
