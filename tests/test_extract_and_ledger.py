@@ -62,10 +62,12 @@ def test_added_audits_agree_with_their_parts(spark, data_root):
     summary = {(r.source, r.problem): r["count"] for r in q.quarantine_summary(spark, tables_dir).collect()}
     bad = Counter((f"document:{r.kind}", r.problem) for r in q.split_corrupt_documents(spark, tables_dir).collect())
     reasons = Counter(
-        ("entry", r.reason.split(":")[0]) for r in q.validate_filings(spark, tables_dir).collect() if r.reason != "valid"
+        ("entry", r.reason if r.reason.startswith("Missing") else r.reason.split(":")[0]) for r in q.validate_filings(spark, tables_dir).collect() if r.reason != "valid"
     )
     assert summary == {**bad, **reasons}
     findings = q.curated_identifier_scan(spark, tables_dir).collect()
+    leaking = sum(r.leaking for r in q.identifier_leak_check(spark, tables_dir).collect())
+    assert sum(r.hits for r in findings) >= leaking > 0
     assert all(r.location == "curated" and r.hits > 0 and "/" in r.file_path for r in findings)
     assert all(r.file_path.startswith("year=") for r in findings)
 
@@ -83,6 +85,18 @@ def test_stored_file_scan_catches_a_planted_identifier(spark):
     assert rows[0].file_path.startswith("year=2024/month=2/")
 
 
+def test_stored_file_scan_counts_identifiers_in_accession_numbers(spark):
+    from zonelake.functions.identifiers import mask_digest
+
+    root = tempfile.mkdtemp(prefix="zl-curated-") + "/filings"
+    # Made-up rows: the first accession number starts with the masked identifier, the others do not.
+    rows = [("0000000042-24-000001", "42"), ("0000000007-24-000001", "42"), ("42", "42"), (None, "42"), ("0000000042-24-000002", None)]
+    rows = spark.createDataFrame(rows, "accession_number string, cik string")
+    rows.select("accession_number", mask_digest("cik").alias("cik_masked")).coalesce(1).write.parquet(root)
+    found = scanning.scan_stored_files(spark.read.parquet(root), ["accession_number", "cik_masked"], "curated", root)
+    assert [r.hits for r in found.collect()] == [1]
+
+
 def test_document_files_read_whole_and_parse(spark):
     import json
     import os

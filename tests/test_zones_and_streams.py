@@ -135,7 +135,7 @@ def test_scan_and_totals_streams_survive_restart(spark, data_root):
         streaming.start_running_filings_by_year(
             stream.parquet(landing), tickers, f"{out}/totals", f"{out}/ckpt_totals"
         ).awaitTermination()
-    assert as_multiset(spark.read.parquet(f"{out}/findings").collect()) == as_multiset(
+    assert as_multiset(streaming.read_scan_findings(spark, f"{out}/findings").collect()) == as_multiset(
         q.scan_raw_sensitive(spark, tables_dir).collect()
     )
     assert as_multiset(spark.read.parquet(f"{out}/totals").collect()) == as_multiset(
@@ -206,6 +206,38 @@ def test_export_runs_through_role_views_and_cleans_up(spark):
     assert not any(t.name == "zl_export_probe" for t in spark.catalog.listTables())
 
 
+def test_role_copies_keep_the_months_of_their_table(spark):
+    from zonelake.operators import governance
+
+    root = tempfile.mkdtemp(prefix="zl-roles-")
+    # Made-up rows and grants: one role may read a name, another only the partition keys.
+    rows = spark.createDataFrame([("Example Bank", 2024, 2), ("Other Bank", 2024, 3)], "company string, year int, month int")
+    matrix = spark.createDataFrame(
+        [("reader", "curated_filings", True, ["company", "year", "month"]), ("counter", "curated_filings", True, ["year", "month"])],
+        "role string, table_name string, can_select boolean, visible_columns array<string>",
+    )
+    out = governance.publish_role_tables(spark, {"curated_filings": rows}, matrix, root)
+    assert as_multiset(out.collect()) == as_multiset([("reader", "curated_filings", 2, 3), ("counter", "curated_filings", 2, 2)])
+    copy = spark.read.parquet(f"{root}/reader/curated_filings").where("month = 2")
+    assert len(copy.select("_metadata.file_path").distinct().collect()) == 1
+    assert "/year=2024/month=2/" in copy.select("_metadata.file_path").first()[0]
+    assert as_multiset(spark.read.parquet(f"{root}/counter/curated_filings").collect()) == [(2024, 2), (2024, 3)]
+
+
+def test_year_totals_equal_a_count_over_all_rows(spark):
+    from zonelake.operators import reports
+
+    # Made-up rows, with a missing year and a missing company.
+    rows = spark.createDataFrame(
+        [("A", 2023, None), ("A", 2023, None), ("B", 2023, None), (None, 2023, None), ("B", None, None)],
+        "company_standardised string, filing_year int, filing_date date",
+    )
+    expected = reports.filings_by_year(rows)
+    found = reports.year_totals(reports.filings_by_company_year(rows))
+    assert found.dtypes == expected.dtypes
+    assert as_multiset(found.collect()) == as_multiset(expected.collect()) == as_multiset([(2023, 4, 2), (None, 1, 1)])
+
+
 def test_jobs_log_their_stage_counts(spark, data_root):
     tables_dir = f"{data_root}/sf0.001"
     paths = jobs.ZonePaths(tempfile.mkdtemp(prefix="zl-logs-"))

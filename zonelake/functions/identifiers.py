@@ -29,6 +29,12 @@ def accession_filer(c) -> Column:
     return F.substring_index(_col(c), "-", 1)
 
 
+def reveals_identifier(accession, masked) -> Column:
+    """Whether an accession number starts with the identifier that ``masked`` is the digest of."""
+    found = _col(accession).contains("-") & (mask_digest(accession_filer(accession)) == _col(masked))
+    return F.coalesce(found, F.lit(False))
+
+
 def pad_cik(c) -> Column:
     """A digits-only identifier left-padded with zeros to ten characters.
 

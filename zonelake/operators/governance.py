@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.schemas import ZONE_TABLES
+from zonelake.sources.zones import write_table
 
 SELECT = "SELECT"
 
@@ -108,7 +109,8 @@ def publish_role_tables(
 ) -> DataFrame:
     """Write each granted table, projected to the role's columns, under ``root/<role>/<table>``.
 
-    Roles without SELECT get nothing. Returns one row per published copy with
+    Roles without SELECT get nothing. Copies keep the partitions of their table,
+    so that a role's query for one month reads only that month. Returns one row per published copy with
     its row and column counts; rows are counted while the copy is written.
     """
     published = []
@@ -117,9 +119,10 @@ def publish_role_tables(
             continue
         target = f"{root}/{role}/{table}"
         counter = Observation(f"publish_{role}_{table}")
-        tables[table].select(*columns).observe(counter, F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite"
-        ).parquet(target)
+        keys = [name for name, is_partition in ZONE_TABLES.get(table, []) if is_partition and name in columns]
+        rows = tables[table].select(*columns).observe(counter, F.count(F.lit(1)).alias("rows"))
+        # A table needs a column besides its partition keys.
+        write_table(rows, target, keys if len(keys) < len(columns) else None)
         published.append((role, table, int(counter.get["rows"]), len(columns)))
     return spark.createDataFrame(published, "role string, table_name string, rows bigint, columns int")
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelake.functions.identifiers import accession_filer, mask_digest
+from zonelake.functions.identifiers import mask_digest, reveals_identifier
 from zonelake.operators.curate import with_curated
 from zonelake.schemas import AMENDMENT_FORM, ANNUAL_REPORT_FORM
 
@@ -43,6 +43,14 @@ def filings_by_year(curated: DataFrame) -> DataFrame:
     )
 
 
+def year_totals(company_year: DataFrame) -> DataFrame:
+    """The result of ``filings_by_year``, from the far smaller rows of ``filings_by_company_year``."""
+    return company_year.groupBy("filing_year").agg(
+        F.sum("total_filings").alias("total_filings"),
+        F.count("company_standardised").alias("unique_filers"),
+    )
+
+
 FILINGS_BY_YEAR_SQL = with_curated(
     """SELECT filing_year, count(*) AS total_filings, count(DISTINCT company_standardised) AS unique_filers
 FROM curated GROUP BY filing_year"""
@@ -350,11 +358,9 @@ WHERE filing_year IS NULL OR filing_year <> year GROUP BY year, filing_year"""
 
 def identifier_leak_check(curated: DataFrame) -> DataFrame:
     """Per company: curated rows, and rows whose accession number reveals the masked identifier."""
-    acc = F.col("accession_number")
-    leaks = acc.contains("-") & (mask_digest(accession_filer(acc)) == F.col("cik_masked"))
     return curated.groupBy("company_standardised").agg(
         F.count(F.lit(1)).alias("filings"),
-        F.count_if(F.coalesce(leaks, F.lit(False))).alias("leaking"),
+        F.count_if(reveals_identifier("accession_number", "cik_masked")).alias("leaking"),
     )
 
 

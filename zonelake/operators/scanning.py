@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelake.functions.detector import FINDING_TYPE, row_hits
+from zonelake.functions.identifiers import reveals_identifier
 from zonelake.schemas import RAW_COLUMNS
 
 RAW_LOCATION = "raw"
@@ -120,12 +121,17 @@ def scan_stored_files(stored: DataFrame, columns: list[str], location: str, zone
     """Findings per stored file of a zone, the file named relative to the zone's folder.
 
     ``stored`` must come straight from a file scan, so that ``_metadata`` is
-    reachable; only the named text columns are read.
+    reachable; only the named text columns are read. Where these hold both an
+    accession number and a masked identifier, an accession number that starts
+    with the identifier counts as a hit too.
     """
     root = zone_root.rstrip("/").split("://")[-1]
     path = F.col("_metadata.file_path")
     relative = F.regexp_replace(path, r"^.*?" + _literal_regex(root) + "/", "")
-    rows = stored.select(relative.alias("file_path"), row_hits(columns).alias("hits"))
+    hits = row_hits(columns)
+    if {"accession_number", "cik_masked"} <= set(columns):
+        hits = hits + reveals_identifier("accession_number", "cik_masked").cast("long")
+    rows = stored.select(relative.alias("file_path"), hits.alias("hits"))
     return findings_per_file(rows, location)
 
 

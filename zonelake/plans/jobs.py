@@ -157,7 +157,10 @@ def write_rejects(raw_with_meta: DataFrame, path: str) -> None:
 
 
 def refine_job(spark: SparkSession, curated: DataFrame, paths: ZonePaths) -> list[StageCount]:
-    """Build both rollups from curated rows, write each sorted, replace and register both."""
+    """Build both rollups, write each sorted, replace and register both.
+
+    Curated rows are read once: the yearly rollup sums the stored company-year rollup.
+    """
     # Observations sit after the sort: the sort's sampling pass re-reads the
     # rollup, and a metric below it would count those rows twice.
     observed, obs_in = _observed(curated, "refine_in")
@@ -167,14 +170,14 @@ def refine_job(spark: SparkSession, curated: DataFrame, paths: ZonePaths) -> lis
     )
     zones.write_table(by_company_year, paths.refined_company_year)
     rows_in = _count(obs_in)
-    observed2, obs_in2 = _observed(curated, "refine_in_year")
-    by_year, obs_y = _observed(reports.filings_by_year(observed2).orderBy("filing_year"), "refine_year_out")
+    totals = reports.year_totals(read_refined_company_year(spark, paths))
+    by_year, obs_y = _observed(totals.orderBy("filing_year"), "refine_year_out")
     zones.write_table(by_year, paths.refined_year)
     register_table(spark, REFINED_COMPANY_YEAR_TABLE, paths.refined_company_year, "parquet", COMPANY_YEAR_SCHEMA)
     register_table(spark, REFINED_YEAR_TABLE, paths.refined_year, "parquet", YEAR_SCHEMA)
     counts = [
         StageCount("refine_company_year", rows_in, _count(obs_cy)),
-        StageCount("refine_year", _count(obs_in2), _count(obs_y)),
+        StageCount("refine_year", rows_in, _count(obs_y)),
     ]
     log_counts(spark, paths, counts)
     return counts

@@ -512,7 +512,7 @@ def scan_sensitive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = f"{paths.root}/findings"
     query = streaming_jobs.start_scan_stream(_raw_stream(spark, tables_dir), result, f"{paths.root}/_checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(result)
+    return streaming_jobs.read_scan_findings(spark, result)
 
 
 def ingest_submissions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,10 +10,7 @@
 Before a partitioned write, rows are rebalanced by their partition keys: with
 adaptive execution Spark packs small months into one task and splits a busy
 month over several, so one hot month is not written by a single task and quiet
-months do not produce many tiny files. When the caller knows the row count and
-it is small enough for any single month to be written by one task, rows are
-instead hash-partitioned by the keys over the cluster's cores, which avoids the
-packing step on small loads.
+months do not produce many tiny files.
 """
 
 from __future__ import annotations
@@ -114,21 +111,15 @@ def write_curated(df: DataFrame, path: str) -> None:
     )
 
 
-def append_curated(df: DataFrame, path: str) -> None:
-    """Append curated rows to the partitioned curated zone."""
-    df.select(*CURATED_COLUMNS).write.mode("append").partitionBy(*CURATED_PARTITION_KEYS).parquet(path)
-
-
 def scan_curated(spark: SparkSession, path: str) -> DataFrame:
     """Scan the curated zone; a filter on ``year`` or ``month`` skips whole partitions."""
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
-def write_refined(df: DataFrame, path: str, sort_keys: list[str]) -> None:
-    """Replace a refined table with its rows sorted ascending by ``sort_keys``."""
-    df.orderBy(*sort_keys).write.mode("overwrite").parquet(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace an unpartitioned Parquet table (quarantine, rejects, findings)."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, partition_keys: list[str] | None = None) -> None:
+    """Replace a Parquet table, partitioned if keys are given."""
+    if partition_keys:
+        writer = _rebalanced(df, partition_keys).write.partitionBy(*partition_keys)
+    else:
+        writer = df.write
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)

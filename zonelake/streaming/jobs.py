@@ -80,21 +80,26 @@ def start_scan_stream(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Scan raw rows for identifiers as files land, keeping one finding per file.
+    """Scan raw rows for identifiers as files land; ``read_scan_findings`` returns one finding per file.
 
-    Hits are summed per file in the state store, so a file whose rows arrive
-    over several batches still yields a single finding; after each batch the
-    findings table is replaced from that state.
+    Each batch stores the findings of its own rows in a folder of its own, which
+    a replayed batch replaces. No state is kept, so a batch costs what arrived
+    with it, however many files came before.
     """
-    per_file = scanning.row_findings(raw_stream).groupBy("file_path").agg(F.sum("hits").cast("long").alias("hits"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        scanning.findings_per_file(batch).write.mode("overwrite").parquet(findings_path)
+        scanning.findings_per_file(batch).write.mode("overwrite").parquet(f"{findings_path}/batch_id={batch_id}")
 
-    writer = per_file.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    hits = scanning.row_findings(raw_stream)
+    writer = hits.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_scan_findings(spark: SparkSession, findings_path: str) -> DataFrame:
+    """One finding per file, also where a file's rows arrived over several batches."""
+    return scanning.findings_per_file(spark.read.parquet(findings_path).select("file_path", "hits"))
+
+
 # Buckets of the stored parsed files, by the identifier in the file name.
 PARSED_BUCKETS = 64
 
