@@ -40,6 +40,13 @@ def test_languages_of_odd_texts(spark):
         learn_languages(spark.createDataFrame([(None, "a")], "lang string, text string"), vocabulary)
 
 
+def test_a_filter_on_the_language_labels_each_text_once(spark, capsys):
+    model = learn_languages(spark.createDataFrame([("en", "the tree")], "lang string, text string"), q.tokenizer_file("piece_bpe_32k.model"))
+    found = identify_languages(spark.createDataFrame([("the tree",)], "text string"), model)
+    found.where("lang_pred <> 'und' and score > 0.5").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_a_word_counts_all_its_segmentations(spark):
     model = learn_languages(spark.createDataFrame([("en", "banana bandana"), ("xx", "an ban")], "lang string, text string"), q.tokenizer_file("piece_bpe_32k.model"))
     from sentencepiece import SentencePieceProcessor

@@ -235,4 +235,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         yield from returning_memory(label)(batches)
 
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    return docs.select(*(F.col(f"`{c}`") for c in kept), predict(F.col(text)).alias("found")).select(*(F.col(f"`{c}`") for c in kept), "found.lang_pred", "found.score")
+    # Results don't vary, but Spark would label every text again for a filter on the label.
+    once = predict.asNondeterministic()
+    return docs.select(*(F.col(f"`{c}`") for c in kept), once(F.col(text)).alias("found")).select(*(F.col(f"`{c}`") for c in kept), "found.lang_pred", "found.score")
