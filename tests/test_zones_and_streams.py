@@ -119,6 +119,19 @@ def test_curate_stream_survives_restart(spark, data_root):
     assert got == as_multiset(q.curated_rows(spark, tables_dir).collect())
 
 
+def test_curate_stream_shares_out_a_busy_month(spark, data_root):
+    tables_dir, out = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="zl-out-")
+    # Every row is moved to one day, so that a single month holds the whole batch.
+    raw = q.read_table(spark, tables_dir, "raw_filings").withColumn("filing_date", F.lit("2024-03-05"))
+    raw.write.parquet(f"{out}/landing")
+    stream = spark.readStream.schema(raw.schema).parquet(f"{out}/landing")
+    tickers = q.read_table(spark, tables_dir, "ticker_map")
+    streaming.start_curate_stream(stream, tickers, f"{out}/curated", f"{out}/ckpt").awaitTermination()
+    written = zones.scan_curated(spark, f"{out}/curated")
+    assert written.select("year", "month").distinct().count() == 1
+    assert written.select(F.input_file_name()).distinct().count() > 2
+
+
 def test_scan_and_totals_streams_survive_restart(spark, data_root):
     import shutil
 

@@ -13,6 +13,10 @@ from zonelake.sources import zones
 from zonelake.sources.documents import ENTRY_TYPE, parse_documents, root_file_name
 
 
+#: Tasks that write one month's rows of a batch.
+WRITERS_PER_MONTH = 8
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -32,9 +36,10 @@ def start_curate_stream(
     never writes a batch twice.
     """
     parallelism = raw_stream.sparkSession.sparkContext.defaultParallelism
-    # Each micro-batch is bounded by the source's files per trigger, so hashing
-    # it by month over the cluster's cores keeps every writer task small.
-    curated = cur.curate_rows(raw_stream, ticker_map).repartition(parallelism, *CURATED_PARTITION_KEYS)
+    # A month's rows go to a few tasks by accession number, so that a busy month is shared out
+    # and a quiet one still gives few files.
+    share = F.pmod(F.xxhash64("accession_number"), F.lit(WRITERS_PER_MONTH))
+    curated = cur.curate_rows(raw_stream, ticker_map).repartition(parallelism, *CURATED_PARTITION_KEYS, share)
     writer = (
         curated.writeStream.format("parquet")
         .option("path", curated_path)
