@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from zonelake.llm.contamination import contaminated_passages
 from zonelake.llm.language import UNDETERMINED, identify_languages, learn_languages
+from zonelake.llm.line_runs import LineRuns, drop_common_lines, row_mark
 from zonelake.llm.near_duplicates import near_duplicates
-from zonelake.llm.queries import packed_documents, tokenizer_file, without_common_lines
+from zonelake.llm.queries import COMMON_LINE_DOCS, packed_documents, tokenizer_file
 from zonelake.llm.storage import stored
 from zonelake.sources.tables import read_table
 
@@ -29,8 +30,16 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that many documents share; a document that loses all its text goes."""
-    found = without_common_lines(docs).where("n_dropped = 0 or text <> ''")
+    """Remove lines that many different documents share; a document that loses all its text goes.
+
+    Exact and near copies of a document count as one here. Otherwise a text with
+    many copies would lose all its lines in each of them, and no copy would be left.
+    """
+    copies = near_duplicates(docs.select(row_mark(docs).alias("row"), "text"), key="row").where("key <> component_id")
+    groups = stored(copies.select(F.col("key").alias("row"), F.col("component_id").alias("group")).distinct(), "copies")
+    runs = LineRuns(spark)
+    runs.add(docs, groups=groups)
+    found = drop_common_lines(docs, runs, COMMON_LINE_DOCS).where("n_dropped = 0 or text <> ''")
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, drop_shared_lines, keep_one_of_each_group
 from zonelake.llm.storage import stored
 
 
@@ -29,3 +29,19 @@ def test_stages_remove_planted_documents_and_pack_the_rest(spark, data_root):
     pieces = STAGES[-1][1](spark, found, tables)
     totals = pieces.groupBy("doc_id").agg(F.sum("length").alias("packed"), F.max("doc_tokens").alias("tokens")).collect()
     assert {r["doc_id"] for r in totals} == kept and all(r["packed"] == r["tokens"] for r in totals)
+
+
+def test_one_whole_copy_of_a_repeated_document_stays(spark):
+    # Made up for the test: a text with 30 exact copies, one with 30 near copies, and 12 different texts; all share a footer.
+    footer = "All rights reserved by the town library"
+
+    def text(name, lines=12):
+        return "\n".join([*(" ".join(f"{name}{i}x{j}" for j in range(9)) for i in range(lines)), footer])
+
+    rows = [(i, text("same")) for i in range(30)]
+    rows += [(100 + i, text("near") + f"\nedited {i}") for i in range(30)]
+    rows += [(200 + i, text(f"other{i}n")) for i in range(12)]
+    docs = stored(spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long"), "copied")
+    found = stored(drop_shared_lines(spark, docs, ""), "lines")
+    kept = {r["doc_id"]: r["text"] for r in keep_one_of_each_group(spark, found, "").collect()}
+    assert kept == {k: t.replace(f"\n{footer}", "") for k, t in rows if k in (0, 100) or k >= 200}

@@ -33,6 +33,11 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), _UPPER, _LOWER)
 
 
+def row_mark(docs: DataFrame, seed: int = 0) -> Column:
+    """A hash of a row's whole numbers and strings, which names the row without relying on its id."""
+    return F.xxhash64(F.lit(seed), *(F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string")))
+
+
 def _hashes(line: Column) -> list[Column]:
     key = line_key(line)
     return [F.xxhash64(F.lit(i), key).alias(name) for i, name in enumerate(_KEY)]
@@ -56,10 +61,18 @@ class LineRuns:
         run.write.bucketBy(self.buckets, "key_a").sortBy(*_KEY).option("path", place).saveAsTable(table)
         return self.spark.table(table)
 
-    def add(self, docs: DataFrame, text: str = "text") -> None:
-        """Add a batch's run: its line keys and the number of its documents that hold each."""
+    def add(self, docs: DataFrame, text: str = "text", groups: DataFrame | None = None) -> None:
+        """Add a batch's run: its line keys and the number of its documents that hold each.
+
+        ``groups`` has the columns ``row``, a ``row_mark``, and ``group``. All
+        documents of a group count as one, so they have to come in one batch;
+        a document without a group counts by itself.
+        """
         keys = F.explode(F.array_distinct(F.transform(text_lines(text), line_key))).alias("line")
-        lines = docs.select(keys).where("line <> ''").select(*_hashes(F.col("line")))
+        own = [] if groups is None else [row_mark(docs).alias("row")]
+        lines = docs.select(*own, keys).where("line <> ''").select(*(["row"] if own else []), *_hashes(F.col("line")))
+        if groups is not None:
+            lines = lines.join(groups, "row", "left").select(*_KEY, F.coalesce("group", "row").alias("group")).distinct()
         self._place(lines.groupBy(*_KEY).agg(F.count("*").alias("docs")), 0)
 
     def _place(self, run: DataFrame, level: int) -> None:
@@ -94,8 +107,7 @@ def drop_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int, text: str
     docs = docs.drop("n_lines", "n_dropped")
     row_a, row_b, drops = (free_name(docs, x) for x in ("row_a", "row_b", "drops"))
     # The pair names a text; the other columns spread copies of one text over the tasks.
-    spread = [F.col(f"`{c}`") for c, kind in docs.dtypes if kind in ("bigint", "int", "string")]
-    docs = docs.withColumns({row_a: F.xxhash64(F.lit(0), *spread), row_b: F.xxhash64(F.lit(1), *spread)})
+    docs = docs.withColumns({row_a: row_mark(docs), row_b: row_mark(docs, 1)})
     lines = docs.select(row_a, row_b, F.posexplode(text_lines(text)).alias("at", "line"))
     lines = lines.select(row_a, row_b, "at", *_hashes(F.col("line")))
     found = lines.join(runs.common(min_docs), _KEY, "left_semi")
