@@ -145,3 +145,23 @@ def test_registers_agree_as_often_as_sets_are_similar():
     found = registers(Words(np.concatenate(sets), np.cumsum([0, *map(len, sets)])), 1200)
     assert abs((found[0] == found[1]).mean() - 0.85) < 0.04 and (found[0] == found[2]).mean() < 0.06
     assert ruled_out(found[0], 925, found[1:], np.array([925, 900]), 0.85).tolist() == [False, True]
+
+
+def test_contamination_by_unspaced_and_short_items(spark):
+    # Made-up benchmark items and documents.
+    items = [(1, "水的沸点在海平面上是多少摄氏度？"), (2, "日本で一番高い山は何ですか"), (3, "เมืองหลวงของประเทศไทยคืออะไร"), (4, "Name seven rivers!"), (5, "最高峰"), (6, "...")]
+    docs = [
+        (1, "昨天老师问：水的沸点在海平面上是多少摄氏度？没有人回答。"),
+        (2, "昨天老师问，水的沸点在平原上是多少摄氏度。"),
+        (3, "質問です。日本で一番高い山は、何ですか。"),
+        (4, "ครูถามว่าเมืองหลวงของประเทศไทยคืออะไรเมื่อวานนี้"),
+        (5, "First, name seven\nrivers. Again: name seven rivers, please."),
+        (6, "Name seven long rivers; rivers seven name."),
+        (7, "世界最高峰在哪里"),
+        (8, "今天天气很好，我们去公园散步。..."),
+        (None, "name seven rivers"),
+    ]
+    found = contaminated_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["key"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (3, 2), (4, 3), (5, 4), (7, 5)} and len(found) == 6
+    best = {r["key"]: (r["score"], r["end_word"]) for r in found}
+    assert best[1] == (1, 20) and best[5] == (1, 8) and best[7] == (1, 5) and 0.5 < best[2][0] < 1

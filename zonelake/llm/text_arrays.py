@@ -62,10 +62,31 @@ _ANY = _byte_table(None)
 _ALPHANUMERIC = _byte_table(bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256)))
 
 
-def words(texts: pa.Array, alphanumeric: bool = False) -> Words:
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of scripts written without spaces, by the lead bytes of UTF-8.
+
+    Returns where each begins, where it ends, and the first bytes of these
+    scripts' punctuation, which takes three bytes each.
+    """
+    at = np.flatnonzero(data >= 0xE0)
+    padded = np.concatenate([data, np.zeros(2, np.uint8)])
+    a, b, c = data[at], padded[at + 1], padded[at + 2]
+    marks = (a == 0xE3) & (b == 0x80) & ((c < 0x85) | (c > 0x87)) & (c < 0xA1) | (a == 0xE3) & (b == 0x83) & (c == 0xBB)
+    marks |= (a == 0xEF) & (b == 0xBC) & ((c < 0x90) | (c > 0x99) & (c < 0xA1) | (c > 0xBA)) | (a == 0xEF) & (b == 0xBD) & ((c == 0x80) | (c > 0x9A) & (c < 0xA6))
+    # Thai, Lao and Tibetan; Burmese and Khmer; Chinese, Japanese and Yi; compatibility forms and narrow kana; rare Chinese characters.
+    alone = (a == 0xE0) & (b >= 0xB8) | (a == 0xE1) & ((b <= 0x82) | (b == 0x9E) | (b == 0x9F)) | (a == 0xE2) & (b >= 0xBA)
+    alone |= (a >= 0xE3) & (a <= 0xE9) | (a == 0xEA) & (b <= 0x93) | (a == 0xEF) & ((b >= 0xA4) & (b <= 0xAB) | (b == 0xBD) & (c >= 0xA6) | (b == 0xBE) & (c <= 0x9F))
+    alone |= (a == 0xF0) & (b >= 0xA0) & (b <= 0xBF)
+    alone &= ~marks
+    return at[alone], at[alone] + np.where(a[alone] == 0xF0, 4, 3), at[marks]
+
+
+def words(texts: pa.Array, alphanumeric: bool = False, characters: bool = False) -> Words:
     """Hash the words of each text; null texts have none.
 
     With ``alphanumeric``, ASCII punctuation separates words as white space does.
+    With ``characters``, each character of a script written without spaces, such
+    as Chinese, Japanese or Thai, is a word, and their punctuation separates words.
     """
     kind = np.int32 if pa.types.is_string(texts.type) else np.int64
     offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
@@ -74,12 +95,17 @@ def words(texts: pa.Array, alphanumeric: bool = False) -> Words:
     data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1] - offsets[0], offsets[0])
     offsets = offsets - offsets[0]
     folded = (_ALPHANUMERIC if alphanumeric else _ANY)[data]
+    begins, ends, marks = _unspaced(data) if characters else (np.zeros(0, np.int64),) * 3
+    for step in range(3 if len(marks) else 0):
+        folded[marks + step] = 0
     inside = folded != 0
     first = np.empty(len(data), bool)
     first[0] = True
     np.logical_not(inside[:-1], out=first[1:])
     borders = offsets[:-1][offsets[:-1] < len(data)]
     first[borders] = True
+    first[begins] = True
+    first[ends[ends < len(data)]] = True
     starts = np.flatnonzero(first & inside)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
