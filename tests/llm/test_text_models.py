@@ -11,7 +11,7 @@ import pytest
 from zonelake.llm import queries as q
 from zonelake.llm.contamination import align, contaminated_passages
 from zonelake.llm.language import identify_languages, learn_languages
-from zonelake.llm.license_texts import LICENSE_TEXTS
+from zonelake.llm.license_texts import LICENSE_TEXTS, full_license_texts
 from zonelake.llm.licenses import find_licenses, scan_licenses, template_bigrams
 from zonelake.llm.near_duplicates import registers, ruled_out
 from zonelake.llm.quality import fit_discriminant, quality_score
@@ -90,6 +90,23 @@ def test_every_license_text_is_found_inside_other_text():
     assert all(x[0].score > 0.99 for x in found) and all(len(x) == 1 for x in found)
 
 
+def test_related_licenses_get_their_own_names():
+    known = template_bigrams(LICENSE_TEXTS + full_license_texts())
+    notice = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [
+        ("AGPL-3.0-or-later", "This program " + notice.format("Affero General", "3")),
+        ("LGPL-2.1-or-later", "This library " + notice.format("Lesser General", "2.1")),
+        ("GPL-3.0-or-later", "This file " + notice.format("General", "3")),
+        ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+        *LICENSE_TEXTS,
+        *full_license_texts(),
+    ]
+    found = find_licenses(pa.array([f"Some words before. {text} Some words after." for _, text in texts]), known, 0.8)
+    assert [x[0].license_id if x else None for x in found] == [name for name, _ in texts]
+
+
 def test_license_scores_match_brute_force():
     words = "released under the mit license now under the old license released by the mit".split()
     draw, known = np.random.default_rng(2), template_bigrams([("MIT", "Released under the MIT License.")])

@@ -1,9 +1,14 @@
 """Public licence texts and notices that the licence scan compares documents with.
 
 Names follow the SPDX list; a name can have several templates. Copyright lines
-are left out, as they differ between works.
+are left out, as they differ between works. Long texts lie in the folder
+``full_licenses``, each in a file with its name.
 """
 
+from __future__ import annotations
+
+from importlib.resources import files
+
 _PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -14,6 +19,20 @@ that the following conditions are met: 1. Redistributions of source code must re
 list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
 notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution."""
+_AS_IS = """ THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE
+ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_NO_ENDORSEMENT = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission."""
+_ISC_AS_IS = """ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
+IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
+OF THIS SOFTWARE."""
 
 LICENSE_TEXTS: list[tuple[str, str]] = [
     ("MIT", _PERMISSION),
@@ -71,3 +90,95 @@ commercial or non-commercial, and by any means.""",
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+LICENSE_TEXTS += [
+    (
+        "MIT",
+        _PERMISSION
+        + """ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ),
+    ("BSD-2-Clause", _REDISTRIBUTION + _AS_IS),
+    ("BSD-3-Clause", _REDISTRIBUTION + _NO_ENDORSEMENT + _AS_IS),
+    (
+        "ISC",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted, provided that the above copyright notice and this permission notice appear in all copies."""
+        + _ISC_AS_IS,
+    ),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted." + _ISC_AS_IS),
+    (
+        "BSL-1.0",
+        """Boost Software License - Version 1.0 - August 17th, 2003 Permission is hereby granted, free of charge, to any
+person or organization obtaining a copy of the software and accompanying documentation covered by this license (the
+"Software") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative works of
+the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the following: The
+copyright notices in the Software and this entire statement, including the above license grant, this restriction and the
+following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative works of the
+Software, unless such copies or derivative works are solely in the form of machine-executable object code generated by a
+source language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO
+EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY,
+WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER
+DEALINGS IN THE SOFTWARE.""",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "BSL-1.0",
+        """Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)""",
+    ),
+    (
+        "Zlib",
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software. Permission is granted to anyone to use this software for any
+purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is
+not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution.""",
+    ),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to
+this software to the public domain worldwide. This software is distributed without any warranty. You should have received a
+copy of the CC0 Public Domain Dedication along with this software. If not, see
+http://creativecommons.org/publicdomain/zero/1.0/.""",
+    ),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("CC0-1.0", "This work is licensed under a Creative Commons CC0 1.0 Universal License."),
+]
+
+#: Name, version and SPDX name of the GNU licences that have the same notices.
+_GNU = [
+    ("General", "1", "GPL-1.0"), ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Library General", "2", "LGPL-2.0"),
+    ("Lesser General", "2.1", "LGPL-2.1"), ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"),
+]
+for _name, _version, _id in _GNU:
+    _terms = f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License"
+    LICENSE_TEXTS += [
+        (f"{_id}-or-later", f"{_terms} as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version."),
+        (f"{_id}-only", f"{_terms} as published by the Free Software Foundation, version {_version} of the License."),
+        (f"{_id}-only", f"{_terms} version {_version} as published by the Free Software Foundation."),
+        (f"{_id}-or-later", f"This work is licensed under the GNU {_name} Public License, version {_version} or later."),
+        (f"{_id}-only", f"This work is licensed under the GNU {_name} Public License, version {_version}."),
+    ]
+for _name, _id in [("", ""), ("-ShareAlike", "-SA"), ("-NonCommercial", "-NC"), ("-NoDerivatives", "-ND"), ("-NonCommercial-ShareAlike", "-NC-SA"), ("-NonCommercial-NoDerivatives", "-NC-ND")]:
+    for _version, _reach in (("4.0", "International"), ("3.0", "Unported")):
+        LICENSE_TEXTS += [
+            (f"CC-BY{_id}-{_version}", f"This work is licensed under a Creative Commons Attribution{_name} {_version} {_reach} License."),
+            (f"CC-BY{_id}-{_version}", f"Licensed under CC BY{_id} {_version}."),
+        ]
+LICENSE_TEXTS = list(dict.fromkeys(LICENSE_TEXTS))
+
+
+def full_license_texts() -> list[tuple[str, str]]:
+    """Long licence texts, and the same without the advice on applying them that follows some."""
+    found = []
+    for file in sorted(files("zonelake.llm").joinpath("full_licenses").iterdir(), key=lambda x: x.name):
+        text = file.read_text(encoding="utf-8")
+        terms = text.partition("END OF TERMS AND CONDITIONS")[0]
+        found += [(file.name.removesuffix(".txt"), x) for x in dict.fromkeys((text, terms))]
+    return found

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.llm.license_texts import LICENSE_TEXTS
+from zonelake.llm.license_texts import LICENSE_TEXTS, full_license_texts
 from zonelake.llm.storage import text_rows
 from zonelake.llm.text_arrays import shingles, text_slices, words
 
@@ -44,22 +44,29 @@ def size_bounds(size: int, least: float) -> tuple[int, int]:
     return max(math.ceil(least * size / (2 - least) - 1e-9), 1), math.floor((2 - least) / least * size + 1e-9)
 
 
-def _best_passage(at: np.ndarray, bigrams: np.ndarray, size: int, longest: int) -> tuple[float, int, int]:
-    """The best score of a passage that begins and ends with a shared bigram, and its first and last bigram."""
-    best = (0.0, 0, 0)
-    for i in range(len(at)):
-        seen: set[int] = set()
-        for j in range(i, len(at)):
-            if at[j] - at[i] >= longest:
-                break
-            seen.add(int(bigrams[j]))
-            others = int(at[j] - at[i]) - (j - i)
-            best = max(best, (2 * len(seen) / (size + len(seen) + others), -int(at[i]), int(at[j])))
-    return best[0], -best[1], best[2]
+def _best_passage(at: np.ndarray, bigrams: np.ndarray, size: int, longest: int) -> tuple[float, int, int, int]:
+    """The best score of a passage that begins and ends with a shared bigram, its first and last bigram and how many it shares."""
+    order = np.argsort(bigrams, kind="stable")
+    same = bigrams[order[1:]] == bigrams[order[:-1]]
+    previous, final = np.full(len(at), -1), np.ones(len(at), bool)
+    previous[order[1:][same]], final[order[:-1][same]] = order[:-1][same], False
+    left = np.cumsum(final[::-1])[::-1]
+    ends, steps = np.searchsorted(at, at + longest), np.arange(len(at))
+    best = (0.0, 0, 0, 0)
+    for i, end in enumerate(ends):
+        # Later passages share no more bigrams than are left, so none of them can be better.
+        if 2 * left[i] / (size + left[i]) <= best[0]:
+            break
+        seen = np.cumsum(previous[i:end] < i)
+        scores = 2 * seen / (size + seen + at[i:end] - at[i] - steps[: end - i])
+        j = len(scores) - 1 - int(np.argmax(scores[::-1]))
+        if scores[j] > best[0]:
+            best = (float(scores[j]), int(at[i]), int(at[i + j]), int(seen[j]))
+    return best
 
 
 def find_licenses(texts: pa.Array, templates: list[tuple[str, np.ndarray, int]], least: float) -> list[list[Match]]:
-    """Matches in each text that don't overlap, those that cover more shared words first."""
+    """Matches in each text that don't overlap, those that share more words and fit their template better first."""
     found = shingles(words(texts, alphanumeric=True), 2)
     every = np.unique(np.concatenate([x for _, x, _ in templates]))
     place = np.minimum(np.searchsorted(every, found.hashes), len(every) - 1)
@@ -85,11 +92,11 @@ def find_licenses(texts: pa.Array, templates: list[tuple[str, np.ndarray, int]],
                 limit -= 1
             while limit - begin >= fewest:
                 span = slice(begin, limit)
-                score, first, last = _best_passage(at[span], codes[own][span], len(bigrams), longest)
+                score, first, last, shared = _best_passage(at[span], codes[own][span], len(bigrams), longest)
                 if score < least - 1e-12:
                     break
                 base = int(found.offsets[row[begin]])
-                out[row[begin]].append((score * len(bigrams), Match(name, score, first - base, last - base + 2)))
+                out[row[begin]].append((score * shared, Match(name, score, first - base, last - base + 2)))
                 begin = int(np.searchsorted(at, last, "right"))
     kept: list[list[Match]] = []
     for matches in out:
@@ -109,7 +116,7 @@ def scan_licenses(docs: DataFrame, least: float = 0.8, templates: list[tuple[str
     first, the largest match, and null where there is none, as for null and
     empty texts. Ties go to the earlier passage, then the smaller name.
     """
-    known = template_bigrams(templates or LICENSE_TEXTS)
+    known = template_bigrams(templates or LICENSE_TEXTS + full_license_texts())
     match = pa.struct([("license_id", pa.string()), ("score", pa.float64()), ("start", pa.int64()), ("end", pa.int64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
