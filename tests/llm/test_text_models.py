@@ -107,6 +107,14 @@ def test_related_licenses_get_their_own_names():
     assert [x[0].license_id if x else None for x in found] == [name for name, _ in texts]
 
 
+def test_a_passage_before_a_better_one_is_found():
+    text = "This work is licensed under a Creative Commons Attribution 4.0 International License."
+    edited = text.replace("work", "book")
+    for texts in ([edited, text], [text, edited], [edited, text, edited]):
+        found = find_licenses(pa.array([" ".join(texts)]), template_bigrams([("CC-BY-4.0", text)]), 0.8)[0]
+        assert len(found) == len(texts) and found[0].score == 1
+
+
 def test_license_scores_match_brute_force():
     words = "released under the mit license now under the old license released by the mit".split()
     draw, known = np.random.default_rng(2), template_bigrams([("MIT", "Released under the MIT License.")])

@@ -90,14 +90,17 @@ def find_licenses(texts: pa.Array, templates: list[tuple[str, np.ndarray, int]],
             limit = np.searchsorted(at, at[group[-1]] + longest)
             while limit > begin and row[limit - 1] != row[begin]:
                 limit -= 1
-            while limit - begin >= fewest:
-                span = slice(begin, limit)
-                score, first, last, shared = _best_passage(at[span], codes[own][span], len(bigrams), longest)
+            base, parts = int(found.offsets[row[begin]]), [(begin, limit)]
+            while parts:
+                low, high = parts.pop()
+                if high - low < fewest:
+                    continue
+                score, first, last, shared = _best_passage(at[low:high], codes[own][low:high], len(bigrams), longest)
                 if score < least - 1e-12:
-                    break
-                base = int(found.offsets[row[begin]])
+                    continue
                 out[row[begin]].append((score * shared, Match(name, score, first - base, last - base + 2)))
-                begin = int(np.searchsorted(at, last, "right"))
+                # Passages on both sides may follow directly, but share no word with this one.
+                parts += [(low, int(np.searchsorted(at, first - 1))), (int(np.searchsorted(at, last + 2)), high)]
     kept: list[list[Match]] = []
     for matches in out:
         free: list[Match] = []
