@@ -44,15 +44,23 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    kept = near_duplicates(docs).where("key = component_id").select(F.col("key").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates, once.
+
+    Rows are told apart by their whole content: different texts that share an id
+    both stay, and a document without an id stays unless it repeats another.
+    """
+    rows = docs.withColumn("row", row_mark(docs))
+    groups = near_duplicates(rows, key="row").select(F.col("key").alias("row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item or an edited copy of one."""
-    found = contaminated_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select(F.col("key").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item or an edited copy of one, with or without an id of their own."""
+    rows = docs.withColumn("row", row_mark(docs))
+    found = contaminated_passages(rows, read_table(spark, tables_dir, "benchmark"), key="row")
+    return rows.join(found.select(F.col("key").alias("row")).distinct(), "row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -45,3 +45,12 @@ def test_one_whole_copy_of_a_repeated_document_stays(spark):
     found = stored(drop_shared_lines(spark, docs, ""), "lines")
     kept = {r["doc_id"]: r["text"] for r in keep_one_of_each_group(spark, found, "").collect()}
     assert kept == {k: t.replace(f"\n{footer}", "") for k, t in rows if k in (0, 100) or k >= 200}
+
+
+def test_missing_and_shared_ids_lose_no_text(spark):
+    # Made up for the test: documents without an id, and different texts under one id.
+    texts = {name: " ".join(f"{name}{i}" for i in range(40)) for name in "abcde"}
+    rows = [(None, "a"), (None, "a"), (None, "b"), (7, "c"), (7, "d"), (7, "d"), (3, "c"), (None, "e"), (9, "e")]
+    docs = spark.createDataFrame([(k, texts[t], "en", "web", 1) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = keep_one_of_each_group(spark, stored(docs, "ids"), "").collect()
+    assert {(r["doc_id"], r["text"][0]) for r in found} == {(None, "a"), (None, "b"), (3, "c"), (7, "d"), (9, "e")} and len(found) == 5
