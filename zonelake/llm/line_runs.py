@@ -3,8 +3,8 @@
 Each batch of documents adds one run: a table of line keys, bucketed and sorted
 by key, with the number of the batch's documents that hold each. When a level
 has ``fanout`` runs they are merged into one run of the next level, so that a
-corpus of any age has few runs, and a new batch is compared with them by merge
-joins that read the runs in place.
+corpus of any age has few runs. Counts of known lines keep growing with new
+batches, so the runs are summed when common lines are asked for.
 """
 
 from __future__ import annotations
