@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.llm.contamination import contaminated_passages
+from zonelake.llm.jaccard_join import jaccard_components
 from zonelake.llm.language import identify_languages, learn_languages
 from zonelake.llm.licenses import scan_licenses
 from zonelake.llm.line_runs import LineRuns, arrival_batches, drop_common_lines
@@ -123,3 +124,8 @@ def packed_documents(docs: DataFrame) -> DataFrame:
 def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The packed pieces of all documents."""
     return packed_documents(read_table(spark, tables_dir, "documents"))
+
+
+def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 80 hundredths of their five-word shingles."""
+    return jaccard_components(read_table(spark, tables_dir, "documents"), shingle_words=5, percent=80).withColumnRenamed("key", "doc_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ from zonelake.session import run_dir
 #: Texts that a Python worker receives at a time. Spark's default of 10,000 long texts takes too much memory.
 BATCH_TEXTS = 1000
 _BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Bytes of a batch, whatever its number of rows.
+BATCH_BYTES = 8 << 20
+_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,6 +45,17 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_KEY, BATCH_TEXTS)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Bound the bytes of each batch that Python workers receive from jobs run inside the ``with`` block."""
+    before = spark.conf.get(_BYTES_KEY, None)
+    spark.conf.set(_BYTES_KEY, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BYTES_KEY) if before is None else spark.conf.set(_BYTES_KEY, before)
+
+
 def text_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
     """The columns ``key`` and ``text`` under these names, as an integer and a string, for Python workers."""
     bound_batches(docs.sparkSession)
