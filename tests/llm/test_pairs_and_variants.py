@@ -10,7 +10,7 @@ import pytest
 from tests.llm.test_corpus_operators import ODD_TEXTS, brute_components, no_documents, odd_documents, tables, texts
 from zonelake.llm import queries as q
 from zonelake.llm.hard_negatives import BoxTree, hard_negatives, packing_order
-from zonelake.llm.jaccard_join import COUNTERS, jaccard_components, signatures
+from zonelake.llm.jaccard_join import BAND_BITS, COUNTERS, jaccard_components, largest_difference, signatures, size_bands, spare_segments
 from zonelake.llm.links import linked_components
 from zonelake.llm.spelling import long_words, spelling_variants
 from zonelake.llm.text_arrays import Words
@@ -78,7 +78,11 @@ def test_similar_sets_share_a_signature(percent):
             shared = len(np.intersect1d(whole, other))
             if 100 * shared >= percent * (len(whole) + len(other) - shared) and (len(whole) != len(other) or shared < len(whole)):
                 at, found = signatures(Words(np.concatenate([whole, other]), np.array([0, len(whole), len(whole) + len(other)])), rarity, percent)
-                assert set(found[at == 0]) & set(found[at == 1])
+                both = set(found[at == 0].tolist()) & set(found[at == 1].tolist())
+                bands, smaller = list(size_bands(size, percent)), min(len(whole), len(other))
+                band = next(i for i, (low, high) in enumerate(bands) if low <= smaller <= high)
+                most = largest_difference(bands[band][1], bands[band][1] * 100 // percent, percent)
+                assert sum(x % (1 << BAND_BITS) == band for x in both) > spare_segments(most)
 
 
 def brute_variants(words, least, repeats, ratio):

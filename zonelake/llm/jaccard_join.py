@@ -13,10 +13,11 @@ with one n-gram left out are cheaper. Sets that meet are compared in full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.links import linked_components
@@ -27,6 +28,12 @@ from zonelake.llm.text_arrays import Words, distinct_sets, mix, shingles, text_s
 COUNTERS = 1 << 16
 #: Texts compared with one other text in a task; a text that meets more is sent to several tasks.
 TEXTS_PER_TASK = 500
+#: Sets with one signature whose pairs are listed one by one; larger groups are compared inside tasks, block by block.
+PAIRED_SETS = 30
+#: N-grams of the sets in a block.
+BLOCK_SHINGLES = 1 << 19
+#: Low bits of a signature that hold its band.
+BAND_BITS = 7
 _SLICE = 1 << 20
 
 
@@ -44,11 +51,16 @@ def size_bands(largest: int, percent: int) -> Iterator[tuple[int, int]]:
         low = high + 1
 
 
+def spare_segments(most: int) -> int:
+    """Segments that a set indexes beyond the fewest needed, in a band that allows up to ``most`` differences."""
+    return (most + 1) // 4 if most > 1 else 0
+
+
 def signatures(sets: Words, rarity: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of each set, as set numbers and 64-bit signatures.
 
-    Two different sets with a similarity of ``percent`` or more share a signature
-    at least. ``rarity`` has a level for each counter of n-grams, from 0 to 255.
+    Two different sets with a similarity of ``percent`` or more share more
+    signatures of one band than that band has spare segments. ``rarity`` has a level for each counter of n-grams, from 0 to 255.
     """
     sizes, rows, found = np.diff(sets.offsets), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     content = mix(sets.hashes + np.uint64(1))
@@ -61,11 +73,12 @@ def signatures(sets: Words, rarity: np.ndarray, percent: int) -> tuple[np.ndarra
         if not len(at) or not most:
             continue
         own, mark = sizes[at], np.uint64(band << 32)
+        band_of = lambda x: (x & ~np.uint64((1 << BAND_BITS) - 1)) | np.uint64(band % (1 << BAND_BITS))
         tokens = np.arange(own.sum()) + np.repeat(sets.offsets[at] - np.cumsum(own) + own, own)
         if most == 1:
             whole = np.add.reduceat(content[tokens], np.cumsum(own) - own)
             rows += [at, np.repeat(at, own)]
-            found += [mix(whole + mark), mix(np.repeat(whole, own) - content[tokens] + mark)]
+            found += [band_of(mix(whole + mark)), band_of(mix(np.repeat(whole, own) - content[tokens] + mark))]
             continue
         differences = largest_difference(own, np.where(own <= high, own * 100 // percent, high), percent)
         segments = 2 * (most + 1) + 4
@@ -74,13 +87,15 @@ def signatures(sets: Words, rarity: np.ndarray, percent: int) -> tuple[np.ndarra
         held, sums, rarest = np.bincount(place, minlength=len(at) * segments), *(np.zeros(len(at) * segments, t) for t in (np.uint64, np.int64))
         np.add.at(sums, place, content[tokens])
         np.maximum.at(rarest, place, levels[tokens])
-        # The rank leads the signature, so sorting puts the cheapest segments last; empty ones come first.
+        # Sorting puts the cheapest segments last; empty ones come first.
         rank = np.where(held > 0, 1 + rarest * 16 + np.minimum(held, 15), 0).astype(np.uint64)
         marks = mix(np.arange(segments, dtype=np.uint64) + mark)
-        keys = (rank << np.uint64(48)) | (mix(sums + np.tile(marks, len(at))) >> np.uint64(16))
-        keys = np.sort(keys.reshape(len(at), segments), axis=1)
-        found.append(keys[np.arange(segments) >= segments - 1 - differences[:, None]])
-        rows.append(np.repeat(at, differences + 1))
+        sums = mix(sums + np.tile(marks, len(at))).reshape(len(at), segments)
+        order = np.argsort((rank.reshape(sums.shape) << np.uint64(48)) | (sums >> np.uint64(16)), axis=1)
+        kept = differences + 1 + spare_segments(most)
+        chosen = np.arange(segments) >= segments - kept[:, None]
+        found.append(band_of(np.take_along_axis(sums, order, axis=1)[chosen]))
+        rows.append(np.repeat(at, kept))
     return np.concatenate(rows), np.concatenate(found)
 
 
@@ -89,19 +104,16 @@ def _rarity(counts: np.ndarray) -> np.ndarray:
     return np.clip(128 - np.floor(4 * np.log2(share)), 0, 255).astype(np.uint8)
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From entries sorted by signature, each one after its signature's first, with the first one's key."""
-    last, head = None, None
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From entries sorted by signature, those whose signature occurs more than once."""
+    last = np.zeros((2, 0), np.int64)
     for batch in batches:
-        found, keys = (batch.column(i).to_numpy() for i in (0, 1))
-        if not len(found):
-            continue
-        new = np.append(found[0] != last, found[1:] != found[:-1])
-        first = np.maximum.accumulate(np.where(new, np.arange(len(found)), -1))
-        heads = np.where(first >= 0, keys[np.maximum(first, 0)], head if head is not None else 0)
-        last, head = found[-1], heads[-1]
-        met = heads != keys
-        yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in (found, keys, heads)], ["signature", "key", "head"])
+        found = np.concatenate([last, np.stack([batch.column(i).to_numpy() for i in (0, 1)])], axis=1)
+        again = np.append(False, found[0, 1:] == found[0, :-1])
+        met = again | np.append(again[1:], False)
+        # The last entry waits for the next batch; it is kept twice at most, when both its neighbours are equal.
+        last = found[:, -1:]
+        yield pa.RecordBatch.from_arrays([pa.array(x[met]) for x in found], ["signature", "key"])
 
 
 def _similar(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
@@ -145,6 +157,71 @@ def confirmed_links(pairs: DataFrame, rows: DataFrame, size: int, percent: int)
         return stored(together.mapInArrow(returning_memory(compare), "l long, r long"), "confirmed")
 
 
+def links_in_block(keys: np.ndarray, parts: np.ndarray, sides: np.ndarray, sets: Words, percent: int) -> list[tuple[int, int]]:
+    """Links that join the sets of a block as all their links would; sets of one part are joined already.
+
+    Where both ``sides`` occur, only sets of different sides are compared.
+    """
+    sizes, links = np.diff(sets.offsets), []
+    codes, parts = np.unique(sets.hashes, return_inverse=True)[1], np.unique(parts, return_inverse=True)[1]
+    marked, two_sided = np.zeros(len(sets.hashes) + 1, bool), len(np.unique(sides)) > 1
+    for i in range(len(keys) - 1):
+        wanted = parts != parts[i]
+        wanted[: i + 1] = False
+        wanted &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
+        if two_sided:
+            wanted &= sides != sides[i]
+        if not wanted.any():
+            continue
+        own = codes[sets.offsets[i] : sets.offsets[i + 1]]
+        marked[own] = True
+        shared = np.add.reduceat(marked[codes], sets.offsets[:-1], dtype=np.int64)
+        marked[own] = False
+        for j in np.flatnonzero(wanted & (100 * shared >= percent * (sizes + sizes[i] - shared))):
+            if parts[j] != parts[i]:
+                links.append((int(keys[i]), int(keys[j])))
+                parts[parts == parts[j]] = parts[i]
+    return links
+
+
+def links_in_crowds(members: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between the members (``signature, key, part, n_shingles``) of each signature, without a row for each pair.
+
+    Every pair of blocks of a signature's members is compared in one task.
+    """
+    weights = members.groupBy("signature").agg(F.floor(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("last"))
+    blocks = members.join(weights, "signature").withColumn("block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    sent = blocks.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "part", "block")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+
+        def links() -> pa.RecordBatch:
+            keys, parts, sides, sets = zip(*held, strict=True)
+            found = Words(np.concatenate(sets), np.append(0, np.cumsum([len(x) for x in sets])))
+            pairs = links_in_block(*(np.array(x) for x in (keys, parts, sides)), found, percent)
+            return pa.RecordBatch.from_arrays([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["l", "r"])
+
+        for batch in batches:
+            for at, texts in text_slices(batch.column(6), _SLICE):
+                sets = distinct_sets(shingles(words(texts), size))
+                for i, (*name, key, part, side) in enumerate(zip(*(batch.column(i).slice(at, len(texts)).to_pylist() for i in range(6)), strict=True)):
+                    if name != group and held:
+                        yield links()
+                        held = []
+                    group, own = name, sets.hashes[sets.offsets[i] : sets.offsets[i + 1]]
+                    if len(own):
+                        held.append((key, part, side, own.copy()))
+        if held:
+            yield links()
+
+    together = sent.join(rows, "key").select("signature", "low", "high", "key", "part", "block", "text")
+    together = together.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+    with small_batches(rows.sparkSession):
+        return stored(together.mapInArrow(returning_memory(compare), "l long, r long"), "crowds")
+
+
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Join documents whose sets of word n-grams have a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -199,17 +276,30 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     once = rows.where("key is not null").join(copies.join(single, "key", "left_semi").select("key"), "key", "left_anti")
     with small_batches(spark):
         entries = once.mapInArrow(returning_memory(index), "signature long, key long").repartition("signature").sortWithinPartitions("signature", "key")
-        met = stored(entries.mapInArrow(_meetings, "signature long, key long, head long"), "meetings")
-    links = confirmed_links(met.select("head", "key").distinct(), rows, shingle_words, percent)
-    links = links.unionByName(copies.toDF("l", "r"))
+        shared = stored(entries.mapInArrow(_shared, "signature long, key long").distinct(), "shared")
+    crowd = shared.groupBy("signature").agg(F.count("*").alias("sets"))
+    band = F.col("signature").bitwiseAND((1 << BAND_BITS) - 1)
+    spare = [spare_segments(largest_difference(high, high * 100 // percent, percent)) for _, high in islice(size_bands(1 << 62, percent), 1 << BAND_BITS)]
+    crowded_first = Window.partitionBy("key", band).orderBy(F.desc("sets"), "signature")
+    ranked = shared.join(crowd, "signature").withColumn("rank", F.row_number().over(crowded_first))
+    left = stored(ranked.where(F.col("rank") > F.get(F.lit(spare), band.cast("int"))).select("signature", "key"), "left")
+
+    # First each set is compared with one other: the one that comes first in most of its signatures.
+    heads = left.groupBy("signature").agg(F.min("key").alias("head"))
+    pairs = left.join(heads, "signature").where("key <> head").groupBy("key", "head").agg(F.count("*").alias("n"))
+    pairs = pairs.groupBy("key").agg(F.max(F.struct("n", "head"))["head"].alias("head"))
+    links = confirmed_links(stored(pairs, "pairs"), rows, shingle_words, percent).unionByName(copies.toDF("l", "r"))
     parts = stored(linked_components(links, "l", "r"), "parts")
 
-    # Others that share a signature need a comparison only where links with its first set have not joined them yet.
-    open_ = met.join(parts.withColumnRenamed("node", "key"), "key", "left").select("signature", "key", F.coalesce("component", "key").alias("part"))
-    apart = open_.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high").select("signature")
-    open_ = stored(open_.join(apart, "signature"), "apart")
-    others = open_.select("signature", F.col("key").alias("head"), F.col("part").alias("other"))
-    pairs = open_.join(others, "signature").where("head < key and part <> other").select("head", "key").distinct()
+    # Others that share a signature need a comparison only where these links have not joined them yet.
+    left = left.join(parts.withColumnRenamed("node", "key"), "key", "left").select("signature", "key", F.coalesce("component", "key").alias("part"))
+    apart = left.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("sets")).where("low <> high")
+    left = stored(left.join(apart.select("signature", "sets"), "signature"), "apart")
+    few = left.where(F.col("sets") <= PAIRED_SETS)
+    others = few.select("signature", F.col("key").alias("head"), F.col("part").alias("other"))
+    pairs = few.join(others, "signature").where("head < key and part <> other").select("head", "key").distinct()
     more = confirmed_links(stored(pairs, "pairs"), rows, shingle_words, percent)
+    crowds = left.where(F.col("sets") > PAIRED_SETS).drop("sets").join(sizes.groupBy("key").agg(F.max("n_shingles").alias("n_shingles")), "key")
+    more = more.unionByName(links_in_crowds(crowds, rows, shingle_words, percent))
     found = linked_components(parts.toDF("l", "r").unionByName(more), "l", "r").withColumnRenamed("node", "key")
     return sizes.join(found, "key", "left").select("key", "n_shingles", F.coalesce("component", "key").alias("component_id"))
