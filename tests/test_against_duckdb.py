@@ -9,8 +9,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import as_multiset, duck_for
-from zonelake.operators import curate, entities, governance, ingest, quality, reports, scanning
+from zonelake.operators import curate, entities, governance, ingest, quality, repairs, reports, scanning
 from zonelake.plans import queries as q
+from zonelake.plans import recurring
 
 CASES = [
     (q.filings_by_company_year, reports.FILINGS_BY_COMPANY_YEAR_SQL),
@@ -65,6 +66,14 @@ CASES = [
     (q.curate_stream, curate.CURATED_FILINGS_SQL),
     (q.running_filings_by_year_stream, reports.FILINGS_BY_YEAR_SQL),
     (q.ingest_submissions_stream, ingest.INGEST_SUBMISSIONS_SQL),
+    (q.update_lake, ingest.UPDATE_LAKE_SQL),
+    (q.saved_queries_by_role, recurring.SAVED_QUERIES_BY_ROLE_SQL),
+    (q.backfill_filings, ingest.BACKFILL_FILINGS_SQL),
+    (q.landing_losses, repairs.LANDING_LOSSES_SQL),
+    (q.consolidate_raw_zone, repairs.CONSOLIDATE_RAW_SQL),
+    (q.repair_rejects, repairs.REPAIR_REJECTS_SQL),
+    (q.company_name_history, entities.COMPANY_NAME_HISTORY_SQL),
+    (q.filings_by_filer_agent_month, quality.FILINGS_BY_FILER_AGENT_MONTH_SQL),
 ]
 
 

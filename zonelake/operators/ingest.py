@@ -516,6 +516,11 @@ SELECT company, cik, form_type, filing_date, accession_number, primary_document,
 FROM batch"""
 
 
+#: The same statement without the limits of the annual-report ingest: every form, and every entry of a company.
+BACKFILL_FILINGS_SQL = f"""SELECT * FROM ({INGEST_SUBMISSIONS_SQL.replace("WHERE form = '10-K'", "").replace("WHERE rank <= 10", "")})
+WHERE accession_number NOT IN (SELECT accession_number FROM raw_filings WHERE accession_number IS NOT NULL)"""
+
+
 def _refresh_all_sql() -> str:
     from zonelake.operators.curate import curated_rows_sql
 
@@ -528,6 +533,15 @@ FROM curated GROUP BY filing_year"""
 REFRESH_ALL_ZONES_SQL = _refresh_all_sql()
 
 
+def _update_lake_sql() -> str:
+    from zonelake.operators.curate import curated_rows_sql
+
+    return f"WITH landed AS ({LAND_RAW_BATCH_SQL})\n{curated_rows_sql('landed')}"
+
+
+UPDATE_LAKE_SQL = _update_lake_sql()
+
+
 def quarantine_summary(documents: DataFrame, rejected_entries: DataFrame) -> DataFrame:
     """Counts of quarantined documents per kind and problem, and of rejected entries per rule.
 

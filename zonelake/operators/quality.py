@@ -166,3 +166,26 @@ SELECT name_key, count(DISTINCT company) AS spellings, count(*) AS rows FROM (
   SELECT company, lower(trim(nfc_normalize(company))) AS name_key FROM raw_filings WHERE company IS NOT NULL
 ) GROUP BY name_key HAVING count(DISTINCT company) >= 2
 """
+
+
+def filings_by_filer_agent_month(raw: DataFrame) -> DataFrame:
+    """Per calendar month of the filing date: filings, and how many an agent submitted for the company."""
+    by_agent = strip_leading_zeros(accession_filer("accession_number")) != strip_leading_zeros("cik")
+    rows = raw.where(F.col("accession_number").contains("-") & F.col("cik").isNotNull())
+    rows = rows.select(parse_iso_date("filing_date").alias("date"), by_agent.alias("by_agent")).where("date is not null")
+    counts = rows.groupBy(F.year("date").alias("year"), F.month("date").alias("month")).agg(
+        F.count("*").alias("filings"), F.count_if("by_agent").alias("agent_filed")
+    )
+    return counts.withColumn("agent_share", F.col("agent_filed") / F.col("filings"))
+
+
+FILINGS_BY_FILER_AGENT_MONTH_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS filings,
+       count(*) FILTER (WHERE {_strip_sql('filer')} <> {_strip_sql('cik')}) AS agent_filed, agent_filed / count(*) AS agent_share
+FROM (
+  SELECT split_part(accession_number, '-', 1) AS filer, cik, CAST(try_strptime(filing_date, '%Y-%m-%d') AS DATE) AS d
+  FROM raw_filings
+  WHERE contains(accession_number, '-') AND cik IS NOT NULL
+    AND regexp_full_match(filing_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND substr(filing_date, 1, 4) <> '0000'
+) WHERE d IS NOT NULL GROUP BY ALL
+"""

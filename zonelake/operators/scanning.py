@@ -63,6 +63,19 @@ def ledger_entries(rows: DataFrame, scanned_at) -> DataFrame:
     return file_versions(rows).withColumn("scanned_at", scanned_at)
 
 
+def scan_unseen_versions(raw_with_meta: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Scan the files with a version that ``ledger`` lacks: ``file_path, hits`` and the ``versions`` scanned.
+
+    New versions are found from the files' metadata first; the detector then
+    reads the rows of these alone. A file without hits has a row too.
+    """
+    new = file_versions(raw_with_meta).join(ledger, FILE_VERSION, "left_anti")
+    rows = raw_with_meta.select(*RAW_COLUMNS, *[F.col(f"file_meta.{c}").alias(c) for c in FILE_VERSION]).join(new, FILE_VERSION, "left_semi")
+    return rows.groupBy("file_path").agg(
+        F.sum(row_hits(RAW_COLUMNS)).cast("long").alias("hits"), F.collect_set(F.struct(*FILE_VERSION[1:])).alias("versions")
+    )
+
+
 def suppress_findings(findings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every finding, all its columns kept, with ``archived``: true when a rule matches its location and type exactly.
 

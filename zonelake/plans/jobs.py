@@ -126,6 +126,31 @@ def ingest_job(
     return count
 
 
+def backfill_job(
+    spark: SparkSession, registry: DataFrame, submissions: DataFrame, history_pages: DataFrame, paths: ZonePaths
+) -> DataFrame:
+    """Append to the raw zone every valid filing of the documents that it lacks, of any form, and return the added rows.
+
+    Existing files stay as they are. The rows are stored before they are
+    appended; a filing that an earlier run added, even one that failed half-way,
+    is in the raw zone and not added again. Bad documents go to
+    ``quarantine/documents`` and invalid entries to ``quarantine/rejected_entries``.
+    """
+    ensure_checkpoint_dir(spark)
+    parsed = parse_documents(submissions, history_pages).checkpoint()
+    entries = ingest.classify_entries(ingest.validate_filings(ingest.unnest_parsed(registry, parsed))).checkpoint()
+    zones.write_table(ingest.split_corrupt_parsed(registry, parsed), f"{paths.quarantine}/documents")
+    rejected = entries.where(F.col("outcome") == "rejected")
+    zones.write_table(rejected.select(*ingest.ENTRY_COLUMNS, "reason"), f"{paths.quarantine}/rejected_entries")
+    landed = zones.scan_raw(spark, paths.raw).select("accession_number")
+    missing = ingest.landing_rows(entries).join(landed, "accession_number", "left_anti").select(*RAW_SCHEMA.names)
+    zones.write_table(missing, f"{paths.root}/backfill")
+    added = spark.read.schema(RAW_SCHEMA).parquet(f"{paths.root}/backfill")
+    zones.append_raw(added, paths.raw)
+    register_raw(spark, paths)
+    return added
+
+
 def stage_raw_zone(spark: SparkSession, raw: DataFrame, paths: ZonePaths) -> None:
     """Write existing raw rows as the raw zone, replacing it whole, and register it."""
     zones.land_raw(raw, paths.raw, replace_months_only=False)

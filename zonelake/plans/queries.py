@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.operators import curate as cur
-from zonelake.operators import entities, governance, ingest, quality, reports, scanning
-from zonelake.plans import jobs
+from zonelake.operators import entities, governance, ingest, quality, repairs, reports, scanning
+from zonelake.plans import jobs, recurring
+from zonelake.plans.lake import Lake
 from zonelake.schemas import (
     CURATED_TABLE,
     RAW_COLUMNS,
@@ -22,7 +23,7 @@ from zonelake.schemas import (
     REFINED_COMPANY_YEAR_TABLE,
     REFINED_YEAR_TABLE,
 )
-from zonelake.session import run_dir
+from zonelake.session import lasting_dir, run_dir
 from zonelake.sources import catalog, zones
 from zonelake.sources.documents import parse_documents
 from zonelake.sources.tables import read_raw_filings, read_table, stream_table
@@ -550,3 +551,81 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.quarantine_summary(
         spark.read.parquet(f"{paths.quarantine}/documents"), spark.read.parquet(f"{paths.quarantine}/rejected_entries")
     )
+
+
+# Jobs whose results last: later runs over the same tables go on from what earlier ones stored.
+
+
+def update_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated table of the lasting lake, after the ingest batch has landed in it."""
+    raw, ticker_map = (read_table(spark, tables_dir, name) for name in ("raw_filings", "ticker_map"))
+    lake = Lake(spark, lasting_dir(spark, "lake", raw))
+    lake.start(raw, ticker_map)
+    lake.update(*_documents(spark, tables_dir), ticker_map)
+    lake.register()
+    return spark.table(CURATED_TABLE)
+
+
+def run_sensitive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole findings log, with archived flags, after a scan of the raw files not seen before."""
+    log = recurring.ScanLog(spark, lasting_dir(spark, "scans", read_table(spark, tables_dir, "findings")))
+    log.start(read_table(spark, tables_dir, "findings"), read_table(spark, tables_dir, "scan_ledger"))
+    log.scan(read_raw_filings(spark, tables_dir))
+    marked = scanning.suppress_findings(log.findings(), read_table(spark, tables_dir, "suppression_rules"))
+    return marked.select("location", "file_path", "finding_type", "hits", "archived")
+
+
+def saved_queries_by_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each role gets from each saved report: its permitted result, stored, or a denial."""
+    paths, _ = _curate_stored(spark, tables_dir, "saved_queries_by_role")
+    jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    tables = {
+        RAW_TABLE: read_table(spark, tables_dir, "raw_filings").select(*RAW_COLUMNS),
+        CURATED_TABLE: zones.scan_curated(spark, paths.curated),
+        REFINED_COMPANY_YEAR_TABLE: jobs.read_refined_company_year(spark, paths),
+        REFINED_YEAR_TABLE: jobs.read_refined_year(spark, paths),
+    }
+    return recurring.run_saved_queries(spark, tables, _matrix(spark, tables_dir), f"{paths.root}/query-results")
+
+
+# Putting the raw zone in order.
+
+
+def backfill_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid filings of any form that the documents list and the raw zone lacked, now appended to it."""
+    paths = _paths(spark, "backfill_filings")
+    jobs.stage_raw_zone(spark, read_table(spark, tables_dir, "raw_filings"), paths)
+    return jobs.backfill_job(spark, *_documents(spark, tables_dir), paths)
+
+
+def landing_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month that the ingest batch would replace, the filings and companies that would disappear."""
+    # The batch is read several times; its documents are parsed once.
+    path = f"{_paths(spark, 'landing_losses').root}/batch"
+    zones.write_table(ingest_rows(spark, tables_dir), path)
+    return repairs.landing_losses(read_table(spark, tables_dir, "raw_filings"), spark.read.parquet(path))
+
+
+def consolidate_raw_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct raw record, stored apart from the raw zone."""
+    path = f"{_paths(spark, 'consolidate_raw_zone').root}/consolidated/filings"
+    zones.write_table(repairs.consolidate_raw(read_raw_filings(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def repair_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated rows recovered from those that curation drops; the others stay in quarantine with their reason."""
+    raw, registry, ticker_map = (read_table(spark, tables_dir, name) for name in ("raw_filings", "registry", "ticker_map"))
+    target = f"{_paths(spark, 'repair_rejects').quarantine}/repaired"
+    zones.write_table(repairs.repair_rejects(raw.select(*RAW_COLUMNS), registry), target)
+    return cur.curate_rows(spark.read.parquet(target).where("reason is null"), ticker_map)
+
+
+def company_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names each company filed under, with the dates each was valid."""
+    return entities.company_name_history(read_table(spark, tables_dir, "raw_filings"))
+
+
+def filings_by_filer_agent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filings per calendar month and the share that agents submitted."""
+    return quality.filings_by_filer_agent_month(read_table(spark, tables_dir, "raw_filings"))

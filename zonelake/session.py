@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -66,3 +67,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """Return a new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/zonelake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, source: DataFrame) -> str:
+    """Return the folder in the shared folder that runs of a job over one stored table have in common.
+
+    ``source`` is read from files; another table, or new files in its place, has another folder.
+    """
+    file = F.struct(*(f"_metadata.{c}" for c in ("file_path", "file_size", "file_modification_time")))
+    mark = source.select(F.xxhash64(file).alias("mark")).distinct().agg(F.sum(F.col("mark").cast("decimal(38,0)"))).first()[0]
+    return f"{shared_dir(spark)}/zonelake/{name}-{int(mark or 0) % 2**64:016x}"
+
+
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended, as Spark's own marker tells."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(marker)

@@ -7,11 +7,11 @@ raw ``filings`` folder and the curated ``filings`` folder do not clash.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonelake.sources.access import permitted_query
 from zonelake.sources.zones import CSV_OPTIONS
 
 
@@ -27,8 +27,9 @@ def register_table(
     schema: T.StructType,
     partition_keys: list[str] | None = None,
     options: dict[str, str] | None = None,
+    recover: bool = True,
 ) -> str:
-    """(Re)register an external table over ``path`` and load all stored partitions."""
+    """(Re)register an external table over ``path`` and, with ``recover``, load all stored partitions."""
     partition_keys = partition_keys or []
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     opts = dict(options or {})
@@ -37,11 +38,36 @@ def register_table(
     partition_sql = f" PARTITIONED BY ({', '.join(_quote(k) for k in partition_keys)})" if partition_keys else ""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.sql(f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} OPTIONS ({option_sql}){partition_sql}")
-    if partition_keys:
+    if partition_keys and recover:
         spark.catalog.recoverPartitions(name)
     return name
 
 
+def register_partitions(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    fmt: str,
+    schema: T.StructType,
+    partition_keys: list[str],
+    folders: dict[tuple, str],
+    options: dict[str, str] | None = None,
+) -> str:
+    """(Re)register an external table whose partitions lie in several folders.
+
+    ``folders`` gives, for each partition's key values, the folder that holds it under its ``key=value`` names.
+    """
+    register_table(spark, name, path, fmt, schema, partition_keys, options, recover=False)
+    added = []
+    for values, folder in sorted(folders.items()):
+        spec = ", ".join(f"{_quote(k)} = '{v}'" for k, v in zip(partition_keys, values, strict=True))
+        where = "/".join(f"{k}={v}" for k, v in zip(partition_keys, values, strict=True))
+        added.append(f"PARTITION ({spec}) LOCATION '{folder}/{where}'")
+    if added:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD {' '.join(added)}")
+    return name
+
+
 def discover_schema(spark: SparkSession, path: str, fmt: str, options: dict[str, str] | None = None) -> T.StructType:
     """Columns and partition keys found from stored files (partition keys last).
 
@@ -135,33 +161,22 @@ def refresh_table(spark: SparkSession, name: str, path: str, fmt: str, options:
 EXPORT_OPTIONS = {**CSV_OPTIONS, "nullValue": "\\N"}
 
 
-def named_tables(spark: SparkSession, sql: str) -> set[str]:
-    """Tables that a statement reads, as written, without the names it defines itself."""
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
-    own = {name.strip() for found in re.findall(r"CTE \[([^\]]*)\]", plan) for name in found.split(",")}
-    return {found.replace(", ", ".") for found in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)} - own
+def _texts(df: DataFrame, change) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns, found by position because names may repeat."""
+    names = [f"c{i}" for i in range(len(df.columns))]
+    changed = [change(F.col(n)) if isinstance(f.dataType, T.StringType) else F.col(n) for n, f in zip(names, df.schema.fields, strict=True)]
+    return df.toDF(*names).select(*changed).toDF(*df.columns)
 
 
-def export_query(
-    spark: SparkSession, sql: str, path: str, views: dict[str, DataFrame] | None = None
-) -> DataFrame:
+def export_query(spark: SparkSession, sql: str, path: str, views: dict[str, DataFrame] | None = None) -> DataFrame:
     """Run SQL, store the result as CSV with a header, and return it read back.
 
-    With ``views`` (one role's column-restricted tables) the statement may read
-    these and nothing else: another table, a qualified name or a file raises
-    ``PermissionError`` before anything runs. The views exist for this statement only.
+    NULL is stored as ``\\N``; a text that begins with a backslash gets another
+    one, so that the text ``\\N`` stays apart. With ``views`` (one role's
+    column-restricted tables) the statement must be a query that reads these and
+    nothing else; otherwise ``PermissionError`` is raised before anything runs.
     """
-    if views is not None and (denied := named_tables(spark, sql) - set(views)):
-        raise PermissionError(f"not granted: {', '.join(sorted(denied))}")
-    registered = []
-    try:
-        for name, df in (views or {}).items():
-            df.createOrReplaceTempView(name)
-            registered.append(name)
-        result = spark.sql(sql)
-        result.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
-        schema = result.schema
-    finally:
-        for name in registered:
-            spark.catalog.dropTempView(name)
-    return spark.read.schema(schema).options(**EXPORT_OPTIONS).csv(path)
+    result = spark.sql(sql) if views is None else permitted_query(spark, sql, views)
+    _texts(result, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)).write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+    stored = spark.read.schema(result.schema).options(**EXPORT_OPTIONS).csv(path)
+    return _texts(stored, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))

@@ -36,8 +36,13 @@ def _is_json_object(text: Column) -> Column:
 
 
 def _is_one_value(text: Column) -> Column:
-    """Whether the text holds a single JSON value and nothing after it, which parsers of a first value overlook."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    """Whether the text holds a single JSON value and nothing after it, which parsers of a first value overlook.
+
+    A stray closing bracket would end an array around the text early, and a stray
+    brace an object, but no text does both.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(in_array, F.lit(False)) & F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
 
 
 def _page_name(element: Column) -> Column:

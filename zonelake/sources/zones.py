@@ -72,16 +72,20 @@ def land_raw(df: DataFrame, path: str, replace_months_only: bool = True) -> None
     every other month stays as it is; otherwise the whole zone is replaced.
     Empty texts are written as empty fields, which read back as NULL.
     """
+    _write_raw(df, path, "overwrite", "dynamic" if replace_months_only else "static")
+
+
+def append_raw(df: DataFrame, path: str) -> None:
+    """Add rows to the months of the raw zone in files of their own; nothing is replaced."""
+    _write_raw(df, path, "append", "dynamic")
+
+
+def _write_raw(df: DataFrame, path: str, mode: str, overwrite: str) -> None:
     rows = df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
-    (
-        _rebalanced(rows, RAW_PARTITION_KEYS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if replace_months_only else "static")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .options(**CSV_OPTIONS)
-        .partitionBy(*RAW_PARTITION_KEYS)
-        .csv(path)
-    )
+    writer = _rebalanced(rows, RAW_PARTITION_KEYS).write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", overwrite)
+    writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).options(**CSV_OPTIONS).partitionBy(*RAW_PARTITION_KEYS).csv(path)
 
 
 def scan_raw(spark: SparkSession, path: str, with_meta: bool = False) -> DataFrame:
