@@ -166,15 +166,17 @@ def start_ingest_stream(
             batch.where(F.col("kind") == "root").select("file_name", "text"),
             batch.where(F.col("kind") == "page").select("file_name", "text"),
         ).withColumn("bucket", _owner_bucket(F.col("file_name")))
+        arrived = arrived.withColumn("batch_id", F.lit(batch_id))
+        # A first batch of empty files stores nothing that a schema could be read from.
+        parsed_schema = arrived.schema
         (
-            arrived.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
+            arrived.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "batch_id")
             .parquet(parsed_root)
         )
-        arrived = spark.read.parquet(f"{parsed_root}").where(F.col("batch_id") == batch_id)
-        stored = spark.read.parquet(parsed_root)
+        stored = spark.read.schema(parsed_schema).parquet(parsed_root)
+        arrived = stored.where(F.col("batch_id") == batch_id)
         listings = _latest(stored.where(F.col("kind") == "root"), ["status", "listed"])
 
         arrived_names = arrived.select("kind", "file_name")
