@@ -50,6 +50,10 @@ def permitted_query(spark: SparkSession, sql: str, views: dict[str, DataFrame])
     caller's own views and tables stay as they are.
     """
     own = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            own.conf.set(setting, value)
+    own.conf.set("spark.sql.runSQLOnFiles", "false")
     jvm, session = spark._jvm, own._jsparkSession
     for name in _REFLECTION:
         session.sessionState().functionRegistry().dropFunction(jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
