@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, drop_shared_lines, keep_one_of_each_group
 from zonelake.llm.storage import stored
+from zonelake.llm.text_groups import similar_texts
 
 
 def test_stages_remove_planted_documents_and_pack_the_rest(spark, data_root):
@@ -54,3 +55,24 @@ def test_missing_and_shared_ids_lose_no_text(spark):
     docs = spark.createDataFrame([(k, texts[t], "en", "web", 1) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
     found = keep_one_of_each_group(spark, stored(docs, "ids"), "").collect()
     assert {(r["doc_id"], r["text"][0]) for r in found} == {(None, "a"), (None, "b"), (3, "c"), (7, "d"), (9, "e")} and len(found) == 5
+
+
+def test_stages_take_empty_tables_and_clashing_columns(spark, data_root):
+    # Made up for the test: columns with the names that the stages add for themselves.
+    tables = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 60")
+    names = ["row", "lang_pred", "score", "n_lines", "n_dropped", "document", "component_id"]
+    docs = stored(docs.select("*", *(F.concat(F.lit(f"{x} "), "doc_id").alias(x) for x in names)), "clashing")
+    for _, stage in STAGES[:-1]:
+        found = stage(spark, docs, tables)
+        assert found.columns == docs.columns and stage(spark, docs.limit(0), tables).count() == 0
+        rows = found.collect()
+        assert rows and all(r[x] == f"{x} {r['doc_id']}" for r in rows for x in names)
+
+
+def test_the_line_stage_runs_without_python(spark, data_root, capsys):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))
+    drop_shared_lines(spark, docs, "").explain()
+    similar_texts(docs, "doc_id").explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and not any(x in plan for x in ("InArrow", "EvalPython", "InPandas"))

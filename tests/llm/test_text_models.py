@@ -10,7 +10,7 @@ import pytest
 
 from zonelake.llm import queries as q
 from zonelake.llm.contamination import align, contaminated_passages
-from zonelake.llm.language import identify_languages, learn_languages
+from zonelake.llm.language import _forward, _long_word_chance, _pieces_of, identify_languages, learn_languages
 from zonelake.llm.license_texts import LICENSE_TEXTS, full_license_texts
 from zonelake.llm.licenses import find_licenses, scan_licenses, template_bigrams
 from zonelake.llm.near_duplicates import registers, ruled_out
@@ -36,8 +36,31 @@ def test_languages_of_odd_texts(spark):
     assert [r["lang_pred"] for r in found[:6]] == ["und", "und", "und", "en", "de", "en"]
     assert found[6]["lang_pred"] in ("en", "de") and [r["score"] for r in found[:3]] == [0, 0, 0]
     assert identify_languages(spark.createDataFrame([], "text string"), model).count() == 0
-    with pytest.raises(ValueError, match="no labelled"):
-        learn_languages(spark.createDataFrame([(None, "a")], "lang string, text string"), vocabulary)
+    for rows in ([], [(None, "a")]):
+        docs = spark.createDataFrame(rows, "lang string, text string")
+        found = identify_languages(docs, learn_languages(docs, vocabulary)).collect()
+        assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0)] * len(rows)
+
+
+def test_long_words_sum_all_segmentations_and_never_vanish(spark):
+    vocabulary = q.tokenizer_file("piece_bpe_32k.model")
+    docs = spark.createDataFrame([("en", "banana bandana and the"), ("de", "das band und an der")], "lang string, text string")
+    model = learn_languages(docs, vocabulary)
+    pieces = _pieces_of(vocabulary)
+    for word in ("a", "▁bandana", "▁" + "bananadas" * 3):
+        chars = np.array([word], f"U{len(word)}").view(np.uint32).reshape(1, -1)
+        whole = np.log(_forward(list(pieces.in_words(chars)), len(word), 1, model.table)[-1, 0])
+        np.testing.assert_allclose(_long_word_chance(pieces, word, model.table), whole)
+    # A word longer than what is looked up at a time: its probability follows from the plain recurrence with exact logarithms.
+    word = "▁" + "bandanaxщ水" * 500
+    chances, known = np.vstack([model.table, np.zeros(2)]), pieces.before(np.array([word], f"U{len(word)}").view(np.uint32).astype(np.uint64))
+    logs = [np.zeros(2)]
+    for end in range(1, len(word) + 1):
+        with np.errstate(divide="ignore"):
+            logs.append(np.logaddexp.reduce([logs[end - n] + np.log(chances[known[end - 1, n - 1]]) for n in range(1, min(12, end) + 1)]))
+    np.testing.assert_allclose(_long_word_chance(pieces, word, model.table), logs[-1])
+    asked = spark.createDataFrame([("水的沸点在海平面上是多少摄氏度" * 40,), ("щ" * 40,)], "text string")
+    assert all(r["lang_pred"] in ("en", "de") and 0 < r["score"] <= 1 for r in identify_languages(asked, model).collect())
 
 
 def test_a_filter_on_the_language_labels_each_text_once(spark, capsys):
@@ -51,7 +74,7 @@ def test_a_word_counts_all_its_segmentations(spark):
     model = learn_languages(spark.createDataFrame([("en", "banana bandana"), ("xx", "an ban")], "lang string, text string"), q.tokenizer_file("piece_bpe_32k.model"))
     from sentencepiece import SentencePieceProcessor
 
-    from zonelake.llm.language import _blocks, _forward, _pieces_of
+    from zonelake.llm.language import _blocks
 
     pieces, vocabulary = _pieces_of(model.model_file), SentencePieceProcessor(model_file=model.model_file)
     known = {pieces._hash(vocabulary.id_to_piece(i)): vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())}

@@ -3,8 +3,8 @@
 Each language has a probability for every piece of a fixed public vocabulary.
 A word's probability is the sum over all ways to cut it into pieces, which a
 forward algorithm computes, so no single segmentation is chosen. Probabilities
-are learnt from labelled documents by expectation maximisation with the same
-forward algorithm. Only letters and marks count, in lower case.
+are learnt from a sample of the labelled documents by expectation maximisation
+with the same forward algorithm. Only letters and marks count, in lower case.
 """
 
 from __future__ import annotations
@@ -19,14 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import bound_batches, returning_memory
+from zonelake.llm.storage import bound_batches, returning_memory, stored
 from zonelake.llm.text_arrays import text_slices
 
 UNDETERMINED = "und"
-#: A longer word is read as consecutive blocks of this many characters.
+#: Words of up to this many characters are scored together. A longer word carries its
+#: forward values on when it is scored; when languages are learnt it counts as several words.
 WORD_BLOCK = 32
+#: Labelled documents of each language that are learnt from, on average, whatever the size of the corpus.
+LEARNT_DOCS = 3000
 _LONGEST_PIECE = 12
+#: No character is less likely than this, so a product over ``WORD_BLOCK`` characters stays above zero.
+_LEAST_CHANCE, _UNKNOWN_CHANCE = 1e-9, 1e-7
+#: Characters after which a long word's forward values are scaled, and those looked up at a time.
+_SCALED_AFTER, _LOOKED_UP = 16, 4096
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.cumprod(np.concatenate([[np.uint64(1)], np.full(_LONGEST_PIECE, _BASE)]), dtype=np.uint64)
 _WORDS_AT_ONCE = 8192
 #: Bytes of text whose distinct words are scored together.
 TEXT_AT_ONCE = 12 << 20
@@ -68,14 +76,9 @@ class Pieces:
         prefix = np.zeros((chars.shape[1] + 1, len(chars)), np.uint64)
         for i in range(chars.shape[1]):
             prefix[i + 1] = prefix[i] * _BASE + chars[:, i]
-        powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(_LONGEST_PIECE, _BASE)]), dtype=np.uint64)
         for end in range(1, chars.shape[1] + 1):
             for begin in range(max(0, end - _LONGEST_PIECE), end):
-                wanted = prefix[end] - prefix[begin] * powers[end - begin]
-                rows = np.flatnonzero(self.likely[wanted >> np.uint64(44)])
-                at = np.minimum(np.searchsorted(self.hashes, wanted[rows]), self.size - 1)
-                found = self.hashes[at] == wanted[rows]
-                rows, at = rows[found], at[found]
+                rows, at = self._found(prefix[end] - prefix[begin] * _POWERS[end - begin])
                 if end - begin == 1:
                     single = np.full(len(chars), self.size)
                     single[rows] = at
@@ -84,6 +87,29 @@ class Pieces:
                     yield Span(begin, end, rows, at)
 
 
+    def _found(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes are pieces, and which pieces these are."""
+        rows = np.flatnonzero(self.likely[wanted >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.hashes, wanted[rows]), self.size - 1)
+        found = self.hashes[at] == wanted[rows]
+        return rows[found], at[found]
+
+    def before(self, chars: np.ndarray) -> np.ndarray:
+        """For each character of one word and each length, the piece of that length that ends there, or -1.
+
+        A character that is no piece has the number of the unknown one.
+        """
+        out = np.full((len(chars), _LONGEST_PIECE), -1)
+        out[:, 0] = self.size
+        spans = np.zeros(len(chars), np.uint64)
+        for length in range(1, min(_LONGEST_PIECE, len(chars)) + 1):
+            # The hash of the span that is one longer begins with the character before it.
+            spans = chars[: len(chars) - length + 1] * _POWERS[length - 1] + (spans[1:] if length > 1 else spans)
+            rows, at = self._found(spans)
+            out[rows + length - 1, length - 1] = at
+        return out
+
+
 _pieces: dict[str, Pieces] = {}
 
 
@@ -102,6 +128,29 @@ def _forward(spans: list[Span], length: int, words: int, table: np.ndarray) -> n
     return alpha
 
 
+def _long_word_chance(pieces: Pieces, word: str, table: np.ndarray) -> np.ndarray:
+    """Log probability of a word of any length under each language, summed over all segmentations.
+
+    Only the forward values within reach of the next piece are kept, and they are scaled as they shrink.
+    """
+    chars = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    chances = np.vstack([table, np.zeros(table.shape[1])])  # the last row is for -1, no piece
+    alpha, logs = np.zeros((_LONGEST_PIECE, table.shape[1])), np.zeros(table.shape[1])
+    alpha[0] = 1  # the latest value comes first
+    for start in range(0, len(chars), _LOOKED_UP):
+        back = min(start, _LONGEST_PIECE - 1)
+        steps = chances[pieces.before(chars[start - back : start + _LOOKED_UP])[back:]]
+        for i, step in enumerate(steps):
+            latest = (alpha * step).sum(axis=0)
+            alpha[1:] = alpha[:-1].copy()
+            alpha[0] = latest
+            if i % _SCALED_AFTER == 0:
+                peak = alpha.max(axis=0)
+                alpha /= peak
+                logs += np.log(peak)
+    return logs + np.log(alpha[0])
+
+
 def _expected(spans: list[Span], alpha: np.ndarray, table: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Expected uses of each piece in words that occur ``counts`` times, for one language."""
     beta, total = np.zeros(alpha.shape[:2]), np.zeros(len(table))
@@ -146,8 +195,8 @@ def _table(weights: np.ndarray) -> np.ndarray:
     """Piece probabilities by language, and a floor for unknown characters."""
     shared = weights.sum(axis=1, keepdims=True) + 0.01
     smooth = weights + 0.5 * shared / shared.sum() * len(weights) ** 0.5
-    smooth = smooth / smooth.sum(axis=0)
-    return np.vstack([smooth, np.full(weights.shape[1], 1e-7)])
+    smooth = np.maximum(smooth / smooth.sum(axis=0), _LEAST_CHANCE)
+    return np.vstack([smooth, np.full(weights.shape[1], _UNKNOWN_CHANCE)])
 
 
 class LanguageModel:
@@ -161,28 +210,38 @@ class LanguageModel:
         pieces = _pieces_of(self.model_file)
         rows, codes, words = _words(texts)
         logs = np.zeros((len(words), len(self.languages)))
+        long = [i for i, x in enumerate(words) if len(x) >= WORD_BLOCK]
+        for i in long:
+            logs[i] = _long_word_chance(pieces, f"▁{words[i]}", self.table)
+            words[i] = ""
         for chars, owner in _blocks(words):
             alpha = _forward(list(pieces.in_words(chars)), chars.shape[1], len(chars), self.table)
-            np.add.at(logs, owner, np.log(alpha[-1]))
+            logs[owner] = np.log(alpha[-1])
         total = np.stack([np.bincount(rows, x[codes], len(texts)) for x in logs.T], axis=1) + np.log(self.shares)
         total = np.exp(total - total.max(axis=1, keepdims=True))
         lettered = pc.match_substring_regex(pc.fill_null(texts, ""), r"\p{L}").to_numpy(zero_copy_only=False)
         return total / total.sum(axis=1, keepdims=True), lettered
 
 
-def learn_languages(docs: DataFrame, model_file: str, label: str = "lang", text: str = "text", rounds: int = 2) -> LanguageModel:
-    """Learn a piece model for each label from all given documents.
+def learn_languages(
+    docs: DataFrame, model_file: str, label: str = "lang", text: str = "text", rounds: int = 2, docs_per_language: int = LEARNT_DOCS
+) -> LanguageModel:
+    """Learn a piece model for each label.
 
-    Every round is one pass over the texts: tasks send expected piece counts,
-    which are summed to one number for each piece and language, so what reaches
-    the driver depends only on the vocabulary and the languages. Rows without a
-    label teach nothing. Raises ``ValueError`` if no row has a label.
+    Languages and their shares come from all rows. Piece probabilities come from
+    a random sample with about ``docs_per_language`` whole texts of each label,
+    or all of them where there are fewer, so that learning costs the same for a
+    corpus of any size. Every round is one pass over the sample: tasks send
+    expected piece counts, which are summed to one number for each piece and
+    language. Rows without a label teach nothing; without any labelled row the
+    model knows no language and calls every text undetermined.
     """
     bound_batches(docs.sparkSession)
     docs = docs.where(F.col(label).isNotNull()).select(F.col(label).alias("label"), F.col(text).alias("text"))
     seen = sorted((r["label"], r["count"]) for r in docs.groupBy("label").count().collect())
     if not seen:
-        raise ValueError("no labelled documents to learn languages from")
+        return LanguageModel([], np.zeros(0), np.zeros((0, 0)), model_file)
+    docs = stored(docs.sampleBy("label", {x: min(1.0, docs_per_language / n) for x, n in seen}, seed=7), "labelled")
     languages, shares = [x for x, _ in seen], np.array([n for _, n in seen], float)
     size = _pieces_of(model_file).size
     table = _table(np.ones((size, len(languages))))
@@ -213,10 +272,13 @@ def learn_languages(docs: DataFrame, model_file: str, label: str = "lang", text:
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the likeliest language of each whole text and its probability.
 
-    A null text and one without a letter get ``und`` and score 0. Repeated rows
-    get equal results. Columns named ``lang_pred`` or ``score`` are replaced.
+    A null text and one without a letter get ``und`` and score 0, and so does
+    every text if the model knows no language. Repeated rows get equal results. Columns named ``lang_pred`` or ``score`` are replaced.
     """
     languages, spark = model.languages, docs.sparkSession
+    if not languages:
+        kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     bound_batches(spark)
     shared = spark.sparkContext.broadcast(model)  # its size depends on the vocabulary and the languages only
 

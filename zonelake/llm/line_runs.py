@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import free_name
+from zonelake.llm.storage import free_name, stored
+from zonelake.llm.text_groups import similar_texts
 from zonelake.session import shared_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -61,20 +62,16 @@ class LineRuns:
         run.write.bucketBy(self.buckets, "key_a").sortBy(*_KEY).option("path", place).saveAsTable(table)
         return self.spark.table(table)
 
-    def add(self, docs: DataFrame, text: str = "text", groups: DataFrame | None = None) -> None:
-        """Add a batch's run: its line keys and the number of its documents that hold each.
-
-        ``groups`` has the columns ``row``, a ``row_mark``, and ``group``. All
-        documents of a group count as one, so they have to come in one batch;
-        a document without a group counts by itself.
-        """
+    def add(self, docs: DataFrame, text: str = "text") -> None:
+        """Add a batch's run: its line keys and the number of its documents that hold each."""
         keys = F.explode(F.array_distinct(F.transform(text_lines(text), line_key))).alias("line")
-        own = [] if groups is None else [row_mark(docs).alias("row")]
-        lines = docs.select(*own, keys).where("line <> ''").select(*(["row"] if own else []), *_hashes(F.col("line")))
-        if groups is not None:
-            lines = lines.join(groups, "row", "left").select(*_KEY, F.coalesce("group", "row").alias("group")).distinct()
+        lines = docs.select(keys).where("line <> ''").select(*_hashes(F.col("line")))
         self._place(lines.groupBy(*_KEY).agg(F.count("*").alias("docs")), 0)
 
+    def add_held(self, lines: DataFrame) -> None:
+        """Add a batch given as ``held_lines``: each key counts once for every different holder."""
+        self._place(lines.select(*_KEY, "holder").distinct().groupBy(*_KEY).agg(F.count("*").alias("docs")), 0)
+
     def _place(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
@@ -95,6 +92,31 @@ def _merged(runs: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, runs).groupBy(*_KEY).agg(F.sum("docs").alias("docs"))
 
 
+def held_lines(docs: DataFrame, holder: Column, text: str = "text") -> DataFrame:
+    """The keys of the lines with visible characters of each document, beside its ``holder``."""
+    keys = F.explode(F.array_distinct(F.transform(text_lines(text), line_key))).alias("line")
+    return docs.select(holder.alias("holder"), keys).where("line <> ''").select("holder", *_hashes(F.col("line")))
+
+
+def common_among_texts(docs: DataFrame, min_texts: int, text: str = "text") -> LineRuns:
+    """Runs in which a line counts once for each group of equal or mostly equal texts.
+
+    Otherwise a text with many copies would lose all its lines in each of them.
+    Lines are counted by different texts first; only the texts that hold a line
+    of ``min_texts`` of them are then grouped, and only such lines counted again.
+    """
+    mark = F.xxhash64(text)
+    lines = stored(held_lines(docs, mark, text), "held_lines")
+    first = LineRuns(docs.sparkSession)
+    first.add_held(lines)
+    shared = stored(lines.join(first.common(min_texts), _KEY, "left_semi"), "shared_lines")
+    holders = docs.select(mark.alias("holder"), text).join(shared.select("holder").distinct(), "holder", "left_semi")
+    groups = similar_texts(holders, "holder", text)
+    runs = LineRuns(docs.sparkSession)
+    runs.add_held(shared.join(groups, "holder", "left").select(*_KEY, F.coalesce("group", "holder").alias("holder")))
+    return runs
+
+
 def drop_common_lines(docs: DataFrame, runs: LineRuns, min_docs: int, text: str = "text") -> DataFrame:
     """Remove every line whose key at least ``min_docs`` documents hold; the other lines stay as they are.
 

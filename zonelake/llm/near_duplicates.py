@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelake.llm.links import linked_components
 from zonelake.llm.storage import returning_memory, stored, text_rows
 from zonelake.llm.text_arrays import Words, distinct_sets, mix, shingles, text_slices, words
-from zonelake.operators.components import connected_components
 
 #: Spacing of the registers' values, rate of the exponential hash values and largest register.
 BASE, RATE, TOP = 1.09, 20.0, 255
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     buckets = classes.select(F.explode("bands").alias("band"), "key")
     heads = buckets.groupBy("band").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1")
     ties = buckets.join(heads, "band").where("key <> head").select("key", "head")
-    clusters = connected_components(ties, "key", "head")
+    clusters = linked_components(ties, "key", "head")
 
     # Large clusters are cut into blocks, and each pair of blocks is compared by itself.
     members = clusters.withColumnRenamed("node", "key").join(classes.select("key", "n_shingles"), "key")
@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
             yield links()
 
     links = meetings.repartition(*together).sortWithinPartitions(*together).mapInArrow(returning_memory(verify), "l long, r long")
-    components = connected_components(links, "l", "r").withColumnRenamed("node", "key")
+    components = linked_components(links, "l", "r").withColumnRenamed("node", "key")
 
     # Only sets with copies or links need another component than their own key.
     found = classes.join(components, "key", "left").where("copies > 1 or component is not null")
