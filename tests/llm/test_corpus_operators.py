@@ -24,7 +24,7 @@ from zonelake.llm.vector_search import top_products
 ODD_TEXTS = [
     None, "", " ", "\n", "a", "a  b", "a   b c", " a\n \n b ", "Same text here\nSame text here", "Same text here\nSame text here",
     "x" * 5000, "ÀÉ ß  　z", "tab\t\tthen  \r\n", "end  ", "it's we'll <|endoftext|> 123 $$$!!!", "\0 nul \0", "日本語のテキスト です", "🙂 🙂🙂",
-]
+]
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])

@@ -139,7 +139,7 @@ def _search(trees: DataFrame, asked: DataFrame, k: int, same: bool) -> DataFrame
 def hard_negatives(
     anchors: DataFrame, rows: DataFrame, positives: int = 5, negatives: int = 3, least: int = 50, most: int = 95,
     key: str = "vec_id", vector: str = "embedding", label: str = "label", scale: int = 256,
-) -> DataFrame:
+) -> DataFrame:
     """For each anchor and each of its best rows of the same label, the best rows of other labels that score a little less.
 
     A component x counts as floor(``scale`` * x), and a row's score is its inner

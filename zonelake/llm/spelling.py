@@ -105,7 +105,7 @@ def _halves(words: DataFrame, least: int) -> DataFrame:
     rows = rows.withColumns({"first": F.substring("word", F.lit(1), cut), "second": F.substring("word", cut + 1, F.length("word"))})
     first = F.col("side") == 0
     return rows.select("length", "side", F.when(first, F.col("first")).otherwise(F.col("second")).alias("half"),
-                       F.when(first, F.col("second")).otherwise(F.col("first")).alias("rest"), "right", "n")
+                       F.when(first, F.col("second")).otherwise(F.col("first")).alias("rest"), "right", "n")
 
 
 def near_words(words: DataFrame, least: int) -> DataFrame:
@@ -165,7 +165,7 @@ def spelling_variants(occurrences: DataFrame, least: int = 7, repeats: int = 2,
     forms = words.join(found, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, -F.col("best.order")).alias("form_n"),
-    )
+    )
     forms = stored(forms, "forms")
     # Each step doubles the forms followed. Counts grow with every form, so few steps reach the last.
     roots = stored(forms.where("form is not null").select("word", F.col("form").alias("root")), "roots")
