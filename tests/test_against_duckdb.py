@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import as_multiset, duck_for
-from zonelake.operators import curate, entities, governance, ingest, quality, repairs, reports, scanning
+from zonelake.operators import curate, entities, governance, ingest, master, profiles, quality, repairs, reports, scanning
 from zonelake.plans import queries as q
 from zonelake.plans import recurring
 
@@ -74,6 +74,12 @@ CASES = [
     (q.repair_rejects, repairs.REPAIR_REJECTS_SQL),
     (q.company_name_history, entities.COMPANY_NAME_HISTORY_SQL),
     (q.filings_by_filer_agent_month, quality.FILINGS_BY_FILER_AGENT_MONTH_SQL),
+    (q.write_filing_extract, ingest.FILING_EXTRACT_SQL),
+    (q.build_filing_master, master.FILING_MASTER_SQL),
+    (q.extend_registry, master.EXTENDED_REGISTRY_SQL),
+    (q.curated_change_feed, ingest.CURATED_CHANGES_SQL),
+    (q.profile_zones, profiles.PROFILE_ZONES_SQL),
+    (q.triage_findings, scanning.TRIAGE_FINDINGS_SQL),
 ]
 
 

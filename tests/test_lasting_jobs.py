@@ -43,7 +43,7 @@ def inputs(spark):
     return {
         "registry": registry, "submissions": spark.createDataFrame(documents, PAGES), "history_pages": spark.createDataFrame([], PAGES),
         "raw": spark.createDataFrame(raw, RAW_SCHEMA), "ticker_map": spark.createDataFrame([("One", "ONE")], "company string, ticker string"),
-    }
+    }
 
 
 def test_the_lake_equals_a_rebuild_and_survives_a_failure(spark, inputs, tmp_path, monkeypatch):
@@ -123,7 +123,7 @@ def test_statements_reach_only_granted_views(spark, tmp_path):
         "WITH zl_hidden AS (SELECT * FROM zl_hidden) SELECT * FROM zl_hidden", "SELECT * FROM IDENTIFIER('zl_hidden')", "DESCRIBE TABLE zl_hidden",
         "DROP TABLE zl_hidden", "SELECT * FROM spark_catalog.default.zl_hidden", "SELECT a FROM shown WHERE a IN (SELECT secret FROM zl_hidden)",
         "SELECT (SELECT max(secret) FROM zl_hidden) FROM shown", "INSERT INTO zl_hidden SELECT 1, 2", f"SELECT * FROM parquet.`{tmp_path}/hidden`",
-    ]
+    ]
     for sql in denied:
         with pytest.raises(PermissionError) as refusal:
             permitted_query(spark, sql, views)

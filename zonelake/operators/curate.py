@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zonelake.functions.dates import parse_iso_date, parse_plain_int
 from zonelake.functions.identifiers import mask_digest
-from zonelake.schemas import CURATED_COLUMNS
+from zonelake.schemas import CURATED_COLUMNS, RAW_COLUMNS, RAW_PARTITION_KEYS
 
 REASON_MISSING_COMPANY = "missing company"
 REASON_BAD_DATE = "unparseable date"
@@ -27,8 +27,8 @@ def standardise_company(df: DataFrame, ticker_map: DataFrame, source: str = "com
     return joined.withColumn("company_standardised", F.coalesce("_ticker", source)).drop("_map_company", "_ticker")
 
 
-def curate_rows(raw: DataFrame, ticker_map: DataFrame) -> DataFrame:
-    """The curated rows of raw text rows, one per kept row, repeats included."""
+def standardised_rows(raw: DataFrame, ticker_map: DataFrame) -> DataFrame:
+    """The rows that curation keeps, typed and standardised, with the identifier still in clear."""
     parsed = raw.select(
         "company",
         "cik",
@@ -47,10 +47,31 @@ def curate_rows(raw: DataFrame, ticker_map: DataFrame) -> DataFrame:
         parse_plain_int("filing_year").alias("filing_year"),
         "primary_document",
         "accession_number",
-        mask_digest("cik").alias("cik_masked"),
+        "cik",
         F.year("_date").alias("year"),
         F.month("_date").alias("month"),
-    ).select(*CURATED_COLUMNS)
+    )
+
+
+def curate_rows(raw: DataFrame, ticker_map: DataFrame) -> DataFrame:
+    """The curated rows of raw text rows, one per kept row, repeats included."""
+    return standardised_rows(raw, ticker_map).withColumn("cik_masked", mask_digest("cik")).select(*CURATED_COLUMNS)
+
+
+def curated_changes(raw: DataFrame, batch: DataFrame, ticker_map: DataFrame) -> DataFrame:
+    """The curated rows that landing ``batch`` in the raw zone adds and removes, with ``change`` and ``copies``.
+
+    Landing replaces the months of the batch, so only these are curated: rows
+    count up for the batch and down for what it replaces, and what remains is
+    the difference. Rows that come back unchanged cancel out.
+    """
+    texts = [F.nullif(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS]
+    batch = batch.select(*texts)
+    replaced = raw.select(*texts).join(batch.select(*RAW_PARTITION_KEYS).distinct(), RAW_PARTITION_KEYS, "left_semi")
+    both = curate_rows(batch, ticker_map).withColumn("n", F.lit(1)).unionByName(curate_rows(replaced, ticker_map).withColumn("n", F.lit(-1)))
+    counted = both.groupBy(*CURATED_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+    change = F.when(F.col("n") > 0, "insert").otherwise("delete")
+    return counted.select(*CURATED_COLUMNS, change.alias("change"), F.abs("n").alias("copies"))
 
 
 def curated_rejects(raw_with_meta: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def company_name_history(raw: DataFrame) -> DataFrame:
     return changes.select(
         "cik", F.row_number().over(in_order).alias("version"), "name_key", F.col("date").alias("valid_from"),
         F.date_sub(F.lead("date").over(in_order), 1).alias("valid_to"),
-    )
+    )
 
 
 COMPANY_NAME_HISTORY_SQL = """

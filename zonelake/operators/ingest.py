@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.functions.dates import parse_loose_date
-from zonelake.schemas import ANNUAL_REPORT_FORM, FILINGS_PER_COMPANY
+from zonelake.schemas import ANNUAL_REPORT_FORM, FILINGS_PER_COMPANY, RAW_COLUMNS
 from zonelake.sources.documents import (
     PAGE,
     ROOT,
@@ -250,6 +250,13 @@ def landing_rows(classified: DataFrame) -> DataFrame:
     )
 
 
+def extract_rows(classified: DataFrame) -> DataFrame:
+    """Saved entries with the documents' own values, for the extract; an empty text is null."""
+    columns = {"company": "company", "cik": "cik", "form_type": "form", "filing_date": "filing_date", "accession_number": "accession_number", "primary_document": "primary_document"}
+    texts = [F.nullif(F.col(source), F.lit("")).alias(name) for name, source in columns.items()]
+    return classified.where(F.col("outcome") == "saved").select(*texts, F.substring("filing_date", 1, 4).alias("filing_year"))
+
+
 def ingest_summary(registry: DataFrame, classified: DataFrame) -> DataFrame:
     """Per registry row: annual reports fetched, rejected, dropped as duplicates and saved."""
     counts = classified.groupBy("company_rank").agg(
@@ -446,6 +453,11 @@ INGEST_SUBMISSIONS_SQL = _with_entries(
        split_part(filing_date, '-', 1) AS ingest_year, lpad(split_part(filing_date, '-', 2), 2, '0') AS ingest_month
 FROM ranked WHERE claim = 1"""
 )
+FILING_EXTRACT_SQL = _with_entries(
+    """SELECT nullif(company, '') AS company, cik, form AS form_type, filing_date, accession_number,
+       nullif(primary_document, '') AS primary_document, substr(filing_date, 1, 4) AS filing_year
+FROM ranked WHERE claim = 1"""
+)
 INGEST_SUMMARY_SQL = _with_entries(
     """SELECT g.company_rank, g.company,
        CAST(count(v.company_rank) AS BIGINT) AS fetched,
@@ -542,6 +554,20 @@ def _update_lake_sql() -> str:
 UPDATE_LAKE_SQL = _update_lake_sql()
 
 
+def _curated_changes_sql() -> str:
+    from zonelake.operators.curate import curated_rows_sql
+
+    texts = ", ".join(f"nullif({c}, '') AS {c}" for c in RAW_COLUMNS)
+    return f"""WITH landed AS ({LAND_RAW_BATCH_SQL}), clean AS (SELECT {texts} FROM raw_filings),
+counted AS (SELECT * EXCLUDE (n), sum(n) AS n
+            FROM (SELECT *, 1 AS n FROM ({curated_rows_sql("landed")}) UNION ALL SELECT *, -1 FROM ({curated_rows_sql("clean")})) GROUP BY ALL)
+SELECT * EXCLUDE (n), CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS change, CAST(abs(n) AS BIGINT) AS copies
+FROM counted WHERE n <> 0"""
+
+
+CURATED_CHANGES_SQL = _curated_changes_sql()
+
+
 def quarantine_summary(documents: DataFrame, rejected_entries: DataFrame) -> DataFrame:
     """Counts of quarantined documents per kind and problem, and of rejected entries per rule.
 

@@ -110,6 +110,42 @@ def findings_by_type(suppressed: DataFrame) -> DataFrame:
     )
 
 
+def triage_findings(findings: DataFrame, rules: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One incident for all findings of a type in a file, with its latest severity and its status.
+
+    An incident is ``archived`` if a suppression rule matches it. It is
+    ``resolved`` if it reports identifiers in the raw zone and the file was
+    scanned again later, because that scan would have reported them again.
+    Any other is ``open``.
+    """
+    latest = F.max(F.struct("found_at", "finding_id", "severity", "hits")).alias("latest")
+    incidents = findings.groupBy("location", "file_path", "finding_type").agg(
+        F.count("*").alias("reports"), F.min("found_at").alias("first_found"), F.max("found_at").alias("last_found"), latest
+    )
+    scans = ledger.groupBy(F.col("file_path").alias("_scanned")).agg(F.max("scanned_at").alias("_last_scan"))
+    marked = suppress_findings(incidents, rules).join(scans, F.col("file_path") == F.col("_scanned"), "left")
+    gone = (F.col("location") == RAW_LOCATION) & F.col("finding_type").startswith("identifier:") & (F.col("_last_scan") > F.col("last_found"))
+    status = F.when(F.col("archived"), "archived").when(gone, "resolved").otherwise("open")
+    return marked.select(
+        "location", "file_path", "finding_type", status.alias("status"), "latest.severity", "latest.hits", "reports", "first_found", "last_found"
+    )
+
+
+TRIAGE_FINDINGS_SQL = """
+WITH incidents AS (
+  SELECT location, file_path, finding_type, count(*) AS reports, min(found_at) AS first_found, max(found_at) AS last_found,
+         max({'at': found_at, 'id': finding_id, 'severity': severity, 'hits': hits}) AS latest
+  FROM findings GROUP BY ALL
+)
+SELECT location, file_path, finding_type,
+       CASE WHEN EXISTS (SELECT 1 FROM suppression_rules r WHERE r.location = i.location AND r.finding_type = i.finding_type) THEN 'archived'
+            WHEN location = 'raw' AND starts_with(finding_type, 'identifier:')
+                 AND EXISTS (SELECT 1 FROM scan_ledger s WHERE s.file_path = i.file_path AND s.scanned_at > i.last_found) THEN 'resolved'
+            ELSE 'open' END AS status,
+       latest.severity AS severity, latest.hits AS hits, reports, first_found, last_found
+FROM incidents i
+"""
+
 SUPPRESS_FINDINGS_SQL = """
 SELECT f.finding_id, f.location, f.file_path, f.finding_type, f.hits,
        EXISTS (SELECT 1 FROM suppression_rules r WHERE r.location = f.location AND r.finding_type = f.finding_type) AS archived

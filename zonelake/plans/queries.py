@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelake.operators import curate as cur
-from zonelake.operators import entities, governance, ingest, quality, repairs, reports, scanning
+from zonelake.operators import entities, governance, ingest, master, profiles, quality, repairs, reports, scanning, tokens
 from zonelake.plans import jobs, recurring
 from zonelake.plans.lake import Lake
 from zonelake.schemas import (
@@ -23,7 +23,7 @@ from zonelake.schemas import (
     REFINED_COMPANY_YEAR_TABLE,
     REFINED_YEAR_TABLE,
 )
-from zonelake.session import lasting_dir, run_dir
+from zonelake.session import lasting_dir, run_dir, shared_dir
 from zonelake.sources import catalog, zones
 from zonelake.sources.documents import parse_documents
 from zonelake.sources.tables import read_raw_filings, read_table, stream_table
@@ -629,3 +629,63 @@ def company_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filings_by_filer_agent_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filings per calendar month and the share that agents submitted."""
     return quality.filings_by_filer_agent_month(read_table(spark, tables_dir, "raw_filings"))
+
+
+# Tables for people and systems outside the lake.
+
+
+def write_filing_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted annual reports with the documents' own values, written as a CSV extract and read back."""
+    path = f"{_paths(spark, 'write_filing_extract').root}/extract"
+    zones.write_extract_csv(ingest.extract_rows(_classified(spark, tables_dir)), path)
+    return zones.read_extract_csv(spark, path)
+
+
+def build_filing_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One settled record per filing; raw rows that name no filing are stored beside them."""
+    raw, paths = read_table(spark, tables_dir, "raw_filings").select(*RAW_COLUMNS), _paths(spark, "build_filing_master")
+    zones.write_table(raw.where(~master.names_filing()), f"{paths.quarantine}/without_filing")
+    zones.write_table(master.filing_master(raw), f"{paths.root}/master/filings")
+    return spark.read.parquet(f"{paths.root}/master/filings")
+
+
+def extend_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry with every company that has a readable document."""
+    return master.extended_registry(read_table(spark, tables_dir, "registry"), read_table(spark, tables_dir, "submissions"))
+
+
+def curated_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated rows that the ingest batch would add and remove, stored as a feed; no zone changes."""
+    root = _paths(spark, "curated_change_feed").root
+    zones.write_table(ingest_rows(spark, tables_dir), f"{root}/batch")
+    raw, ticker_map = (read_table(spark, tables_dir, name) for name in ("raw_filings", "ticker_map"))
+    zones.write_table(cur.curated_changes(raw, spark.read.parquet(f"{root}/batch"), ticker_map), f"{root}/feed")
+    return spark.read.parquet(f"{root}/feed")
+
+
+def profile_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures on every column of the raw, curated and refined tables."""
+    paths, _ = _curate_stored(spark, tables_dir, "profile_zones")
+    jobs.refine_job(spark, zones.scan_curated(spark, paths.curated), paths)
+    return profiles.profile_tables(
+        {
+            RAW_TABLE: read_table(spark, tables_dir, "raw_filings").select(*RAW_COLUMNS),
+            CURATED_TABLE: zones.scan_curated(spark, paths.curated),
+            REFINED_COMPANY_YEAR_TABLE: jobs.read_refined_company_year(spark, paths),
+            REFINED_YEAR_TABLE: jobs.read_refined_year(spark, paths),
+        }
+    )
+
+
+def triage_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings merged into incidents that are open, resolved or archived."""
+    return scanning.triage_findings(*(read_table(spark, tables_dir, name) for name in ("findings", "suppression_rules", "scan_ledger")))
+
+
+def publish_tokenised_filings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated filings with lasting tokens for identifiers and accession numbers; the key is kept apart from them."""
+    key = tokens.token_key(spark, f"{shared_dir(spark)}/zonelake/secrets/token-key")
+    path = f"{_paths(spark, 'publish_tokenised_filings').root}/published/filings"
+    raw, ticker_map = (read_table(spark, tables_dir, name) for name in ("raw_filings", "ticker_map"))
+    zones.write_table(tokens.tokenised_filings(raw, ticker_map, key), path)
+    return spark.read.parquet(path)

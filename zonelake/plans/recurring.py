@@ -59,7 +59,7 @@ class ScanLog:
             F.current_timestamp().alias("found_at"), F.lit(scanning.RAW_LOCATION).alias("location"), "file_path",
             F.lit(FINDING_TYPE).alias("finding_type"), "hits", F.lit(NEW_FINDING_SEVERITY).alias("severity"),
             "versions", F.current_timestamp().alias("scanned_at"),
-        ).write.mode("append").parquet(f"{self.root}/scans")
+        ).write.mode("append").parquet(f"{self.root}/scans")
 
 
 #: Reports that every role can ask for, by name. What a role gets depends on its grants.
