@@ -18,7 +18,7 @@ from zonelake.llm.packing import cutting_patterns, pack_pieces
 from zonelake.llm.sharding import communication_matrix, shuffle_into_shards
 from zonelake.llm.storage import stored
 from zonelake.llm.token_files import BLOCK_IDS, pack_planes, read_token_files, unpack_planes, write_token_files
-from zonelake.llm.vector_search import top_products
+from zonelake.llm.vector_search import paired_blocks, top_products
 
 #: Made up for these tests: nulls, empty and white texts, repeats, odd spaces, long words and text outside ASCII.
 ODD_TEXTS = [
@@ -263,3 +263,16 @@ def test_vector_search_of_odd_rows(spark):
     found = top_products(df.where("vec_id = 0"), df, 2).collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 65536), (0, 2, 2, 65536)]
     assert top_products(df.where("vec_id = 99"), df, 2).count() == 0
+
+
+def test_vector_blocks_meet_once_and_in_many_tasks(spark):
+    queries, rows = (spark.range(n).selectExpr("if(id < 0, 1, 2) as dims", "cast(cast(id as string) as binary) as ids", "x'00' as vectors") for n in (3, 40))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        met = paired_blocks(queries, rows).select("ids", "q_ids", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(met) == len({(bytes(r.ids), bytes(r.q_ids)) for r in met}) == 120
+    shares = Counter(r.task for r in met)
+    assert len(shares) >= 5 and max(shares.values()) <= 60

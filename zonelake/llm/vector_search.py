@@ -9,6 +9,7 @@ survivors.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Vectors of up to 64 components in a block, fewer of longer ones; a pair of blocks is compared at a time.
 QUERY_BLOCK, ROW_BLOCK = 512, 4096
+#: Cells of the grid of queries and rows for each shuffle partition; several even out how blocks fall.
+CELLS_PER_TASK = 4
 _SEGMENTS = (1, 2, 4, 8)
 _BLOCK = "dims int, ids binary, vectors binary"
 #: Sums of products stay exact in floating point below this bound, and in 64-bit integers below the next.
@@ -79,6 +82,28 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(pack, _BLOCK)
 
 
+def paired_blocks(queries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pair every block of queries with every block of rows that have as many components.
+
+    Shares of the queries and of the rows form a grid. Each of its cells is a
+    join key of its own, so the comparisons spread over all tasks although most
+    tables hold vectors of one length. Rows, which are many, are copied to fewer
+    cells than queries.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    query_shares = max(math.isqrt(tasks) // 4, 1)
+    row_shares = CELLS_PER_TASK * tasks // query_shares
+    cell = ["dims", "query_share", "row_share"]
+
+    def deal(blocks: DataFrame, own: str, shares: int, other: str, others: int) -> DataFrame:
+        dealt = blocks.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(shares)))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))).repartition(tasks, *cell)
+
+    asked = deal(queries, "query_share", query_shares, "row_share", row_shares)
+    asked = asked.withColumnsRenamed({"ids": "q_ids", "vectors": "q_vectors"})
+    return deal(rows, "row_share", row_shares, "query_share", query_shares).join(asked, cell).select("dims", "ids", "vectors", "q_ids", "q_vectors")
+
+
 def top_products(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
     """For each query, the ``k`` rows with the largest inner products: ``query_id, rank, vec_id, score``.
 
@@ -103,10 +128,7 @@ def top_products(queries: DataFrame, rows: DataFrame, k: int, key: str = "vec_id
                 found = search_block(ids, own, others, vectors, k)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
 
-    asked = _blocks(clean(queries), QUERY_BLOCK).select(F.col("dims").alias("q_dims"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
-    # Dealt out by content, so that blocks from a few large files keep all cores busy.
-    spread = _blocks(clean(rows), ROW_BLOCK).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "ids")
-    meetings = spread.crossJoin(asked).where("dims = q_dims").drop("q_dims")
+    meetings = paired_blocks(_blocks(clean(queries), QUERY_BLOCK), _blocks(clean(rows), ROW_BLOCK))
     found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
