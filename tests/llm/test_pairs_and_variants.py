@@ -24,13 +24,14 @@ def brute_labels(links):
     return label
 
 
+@pytest.mark.parametrize("last_links", [0, 20, 10_000])
 @pytest.mark.parametrize("shape", ["chain", "star", "random"])
-def test_linked_components(spark, shape):
+def test_linked_components(spark, shape, last_links):
     draw = np.random.default_rng(2)
     links = {"chain": [(i, i + 1) for i in range(60)], "star": [(200, i) for i in range(90)], "random": draw.integers(0, 120, (70, 2)).tolist()}[shape]
     links = [(int(a), int(b)) for a, b in links if a != b]
     df = spark.createDataFrame([*links, (5000, 5000), (None, 1)], "a long, b long")
-    assert {r["node"]: r["component"] for r in linked_components(df, "a", "b").collect()} == brute_labels(links)
+    assert {r["node"]: r["component"] for r in linked_components(df, "a", "b", last_links).collect()} == brute_labels(links)
 
 
 def test_similar_documents_match_brute_force(spark, tables, texts):

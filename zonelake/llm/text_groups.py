@@ -44,5 +44,5 @@ def similar_texts(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """
     bands = stored(docs.select(F.col(key).alias("key"), F.explode(_bands(F.coalesce(text, F.lit("")))).alias("band")), "bands")
     heads = bands.groupBy("band").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head <> last")
-    found = linked_components(bands.join(heads, "band").select("key", "head"), "key", "head")
+    found = linked_components(bands.join(heads, "band").select("key", "head"), "key", "head", last_links=0)
     return found.select(F.col("node").alias(key), F.col("component").alias("group"))
