@@ -29,7 +29,9 @@ BAND_ROWS, MISSED = 6, 1e-5
 #: Log-likelihood by which a pair must fall short of the threshold to be ruled out: over five standard deviations.
 RULED_OUT = 14.0
 #: Shingles that one task compares at a time; larger clusters are compared block by block.
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 21
+#: Sets that are compared one by one rather than with all others of their task in one pass.
+FEW_SETS = 16
 _SLICE = 1 << 18
 
 
@@ -83,6 +85,20 @@ def linked_members(keys: np.ndarray, sides: np.ndarray, sets: Words, sketches: n
     sizes, part, links = np.diff(sets.offsets), np.arange(len(keys)), []
     codes = np.unique(sets.hashes, return_inverse=True)[1]
     marked, two_sided = np.zeros(len(sets.hashes) + 1, bool), len(np.unique(sides)) > 1
+
+    def link(i: int, others: np.ndarray) -> None:
+        """Link the member ``i`` with those of ``others`` that are similar and not yet joined with it."""
+        marked[codes[sets.offsets[i] : sets.offsets[i + 1]]] = True
+        if len(others) <= FEW_SETS:
+            shared = np.array([np.count_nonzero(marked[codes[sets.offsets[j] : sets.offsets[j + 1]]]) for j in others], np.int64)
+        else:
+            shared = np.add.reduceat(marked[codes], sets.offsets[:-1], dtype=np.int64)[others]
+        marked[codes[sets.offsets[i] : sets.offsets[i + 1]]] = False
+        for j in others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]:
+            if part[j] != part[i]:
+                links.append((int(keys[i]), int(keys[j])))
+                part[part == part[j]] = part[i]
+
     for i in range(len(keys) - 1):
         rest = np.arange(i + 1, len(keys))
         near = 100 * np.minimum(sizes[i], sizes[rest]) >= percent * np.maximum(sizes[i], sizes[rest])
@@ -90,18 +106,15 @@ def linked_members(keys: np.ndarray, sides: np.ndarray, sets: Words, sketches: n
         if two_sided:
             near &= sides[rest] != sides[i]
         rest = rest[near]
+        # One member of each joined group is tried first: a link to it settles the whole group.
+        first = np.unique(part[rest], return_index=True)[1]
+        if len(first) <= FEW_SETS < len(rest):
+            link(i, rest[first])
+            rest = rest[part[rest] != part[i]]
         if len(rest):
             rest = rest[~ruled_out(sketches[i], sizes[i], sketches[rest], sizes[rest], percent / 100)]
-        if not len(rest):
-            continue
-        own = codes[sets.offsets[i] : sets.offsets[i + 1]]
-        marked[own] = True
-        shared = np.add.reduceat(marked[codes], sets.offsets[:-1], dtype=np.int64)[rest]
-        marked[own] = False
-        for j in rest[100 * shared >= percent * (sizes[i] + sizes[rest] - shared)]:
-            if part[j] != part[i]:
-                links.append((int(keys[i]), int(keys[j])))
-                part[part == part[j]] = part[i]
+        if len(rest):
+            link(i, rest)
     return links
 
 
