@@ -220,6 +220,8 @@ def test_export_runs_through_role_views_and_cleans_up(spark):
 
 
 def test_role_copies_keep_the_months_of_their_table(spark):
+    import pytest
+
     from zonelake.operators import governance
 
     root = tempfile.mkdtemp(prefix="zl-roles-")
@@ -231,10 +233,20 @@ def test_role_copies_keep_the_months_of_their_table(spark):
     )
     out = governance.publish_role_tables(spark, {"curated_filings": rows}, matrix, root)
     assert as_multiset(out.collect()) == as_multiset([("reader", "curated_filings", 2, 3), ("counter", "curated_filings", 2, 2)])
-    copy = spark.read.parquet(f"{root}/reader/curated_filings").where("month = 2")
+    copy = governance.read_published(spark, root, "reader", "curated_filings").where("month = 2")
     assert len(copy.select("_metadata.file_path").distinct().collect()) == 1
     assert "/year=2024/month=2/" in copy.select("_metadata.file_path").first()[0]
-    assert as_multiset(spark.read.parquet(f"{root}/counter/curated_filings").collect()) == [(2024, 2), (2024, 3)]
+    counted = governance.read_published(spark, root, "counter", "curated_filings")
+    assert as_multiset(counted.collect()) == [(2024, 2), (2024, 3)]
+
+    # A revoked role loses its copy with the next publication; the last role's, too.
+    governance.publish_role_tables(spark, {"curated_filings": rows}, matrix.where("role = 'reader'"), root, {"curated_filings"})
+    assert governance.read_published(spark, root, "reader", "curated_filings").count() == 2
+    with pytest.raises(PermissionError):
+        governance.read_published(spark, root, "counter", "curated_filings")
+    assert governance.publish_role_tables(spark, {"curated_filings": rows}, matrix.limit(0), root).count() == 0
+    with pytest.raises(PermissionError):
+        governance.read_published(spark, root, "reader", "curated_filings")
 
 
 def test_year_totals_equal_a_count_over_all_rows(spark):

@@ -7,18 +7,27 @@ ignoring names the table lacks, plus the table's partition keys, in table
 order. Views built here expose only those columns, so a query through the view
 cannot select or filter on a hidden column. Views are not a security boundary
 on their own (anyone with the session can read the files); the published
-per-role copies are, once storage permissions protect their folders.
+per-role copies are, once storage permissions protect the folders
+``copies/*/<role>``.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zonelake.schemas import ZONE_TABLES
+from zonelake.session import finished
 from zonelake.sources.zones import write_table
 
 SELECT = "SELECT"
+#: One row for each published copy.
+_PUBLICATION = "publication int, role string, table_name string, path string, schema string, rows bigint, columns int"
 
 
 def table_columns_frame(spark: SparkSession, tables: dict | None = None) -> DataFrame:
@@ -104,27 +113,50 @@ def publishable(matrix: DataFrame) -> list[tuple[str, str, list[str]]]:
     return [(r["role"], r["table_name"], list(r["visible_columns"])) for r in rows]
 
 
+def _publications(spark: SparkSession, root: str) -> DataFrame:
+    """The record of publications under ``root``; empty before the first."""
+    path = f"{root}/publications"
+    return spark.read.schema(_PUBLICATION).parquet(path) if finished(spark, path) else spark.createDataFrame([], _PUBLICATION)
+
+
 def publish_role_tables(
-    spark: SparkSession, tables: dict[str, DataFrame], matrix: DataFrame, root: str
+    spark: SparkSession, tables: dict[str, DataFrame], matrix: DataFrame, root: str, settled: Collection[str] = ()
 ) -> DataFrame:
-    """Write each granted table, projected to the role's columns, under ``root/<role>/<table>``.
-
-    Roles without SELECT get nothing. Copies keep the partitions of their table,
-    so that a role's query for one month reads only that month. Returns one row per published copy with
-    its row and column counts; rows are counted while the copy is written.
+    """Write each granted table, projected to the role's columns, as a new publication under ``root``.
+
+    Roles without SELECT get nothing. Every publication has a folder of its own, with a folder for each role in it, and
+    readers switch to it once all its copies are written and recorded: a copy whose grant was revoked is then no longer
+    served, and a run that failed changes nothing. Publish to one ``root`` from one job at a time. Copies keep the
+    partitions of their table, so that a role's query for one month reads only that month; tables named in ``settled``
+    come from files that hold one partition each, and are copied without a shuffle. Returns one row per published copy
+    with its row and column counts; rows are counted while the copy is written.
     """
-    published = []
+    number = (_publications(spark, root).agg(F.max("publication")).first()[0] or 0) + 1
+    folder, published = f"{root}/copies/{number}-{uuid.uuid4().hex[:12]}", []
     for role, table, columns in publishable(matrix):
         if table not in tables:
             continue
-        target = f"{root}/{role}/{table}"
+        target = f"{folder}/{role}/{table}"
         counter = Observation(f"publish_{role}_{table}")
         keys = [name for name, is_partition in ZONE_TABLES.get(table, []) if is_partition and name in columns]
         rows = tables[table].select(*columns).observe(counter, F.count(F.lit(1)).alias("rows"))
         # A table needs a column besides its partition keys.
-        write_table(rows, target, keys if len(keys) < len(columns) else None)
-        published.append((role, table, int(counter.get["rows"]), len(columns)))
-    return spark.createDataFrame(published, "role string, table_name string, rows bigint, columns int")
+        write_table(rows, target, keys if len(keys) < len(columns) else None, settled=table in settled)
+        published.append((number, role, table, target, rows.schema.json(), int(counter.get["rows"]), len(columns)))
+    # A publication without copies has a record too, or the one before it would stay in force.
+    record = spark.createDataFrame(published or [(number, *[None] * 6)], _PUBLICATION)
+    record.coalesce(1).write.mode("append").parquet(f"{root}/publications")
+    return record.where("role is not null").select("role", "table_name", "rows", "columns")
+
+
+def read_published(spark: SparkSession, root: str, role: str, table: str) -> DataFrame:
+    """The role's copy of ``table`` in the latest publication; a ``PermissionError`` if that has none."""
+    known = _publications(spark, root)
+    latest = known.join(known.agg(F.max("publication").alias("publication")), "publication")
+    copy = latest.where((F.col("role") == role) & (F.col("table_name") == table)).first()
+    if copy is None:
+        raise PermissionError(f"{table} is not published for {role}")
+    return spark.read.schema(StructType.fromJson(json.loads(copy["schema"]))).parquet(copy["path"])
 
 
 # DuckDB statement resolving the grants against the zone table definitions.

@@ -429,7 +429,7 @@ def publish_role_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         REFINED_COMPANY_YEAR_TABLE: jobs.read_refined_company_year(spark, paths),
         REFINED_YEAR_TABLE: jobs.read_refined_year(spark, paths),
     }
-    return governance.publish_role_tables(spark, tables, _matrix(spark, tables_dir), f"{paths.root}/published")
+    return governance.publish_role_tables(spark, tables, _matrix(spark, tables_dir), f"{paths.root}/published", {CURATED_TABLE})
 
 
 # Sensitive-data scanning and findings.

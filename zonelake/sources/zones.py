@@ -120,10 +120,14 @@ def scan_curated(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(path).select(*CURATED_COLUMNS)
 
 
-def write_table(df: DataFrame, path: str, partition_keys: list[str] | None = None) -> None:
-    """Replace a Parquet table, partitioned if keys are given."""
+def write_table(df: DataFrame, path: str, partition_keys: list[str] | None = None, settled: bool = False) -> None:
+    """Replace a Parquet table, partitioned if keys are given.
+
+    Rows are shuffled so that each partition gets few files, unless they are
+    ``settled``: read from files that hold one partition each.
+    """
     if partition_keys:
-        writer = _rebalanced(df, partition_keys).write.partitionBy(*partition_keys)
+        writer = (df if settled else _rebalanced(df, partition_keys)).write.partitionBy(*partition_keys)
     else:
         writer = df.write
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
