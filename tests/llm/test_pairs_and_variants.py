@@ -166,3 +166,19 @@ def test_boxes_prune_without_losing_rows():
             assert least[i] <= own.min() + 1e-9 and own.max() <= most[i] + 1e-9
     wanted = sorted((-s, i) for i, s in enumerate(scores) if s <= 2)[:7]
     assert [i for _, i in tree.best(-1, 0, query[0], intervals, True, -9.0, 2.0, 7)] == [i for _, i in wanted]
+
+
+def test_hard_negatives_broadcast_no_vectors(spark, monkeypatch):
+    from zonelake.llm import hard_negatives as module
+
+    plans, stored = [], module.stored
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(module, "stored", recorded)
+    df = spark.createDataFrame([(i, [float(i % 7), 1.0], i % 3) for i in range(60)], "vec_id long, embedding array<float>, label long")
+    found = hard_negatives(df.where("vec_id % 20 = 0"), df)
+    assert found.count() and len(plans) > 3
+    assert not [x for x in [*plans, found._jdf.queryExecution().executedPlan().toString()] if "Broadcast" in x]

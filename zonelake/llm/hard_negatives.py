@@ -2,13 +2,15 @@
 
 Rows are packed into boxes by sort-tile-recursive packing, and boxes into larger
 ones. A box's smallest and largest coordinates bound every inner product with its
-rows from both sides. A search takes the most promising box first and passes over
-boxes that lie outside the wanted scores or strictly below the worst result kept.
+rows from both sides, and its labels tell whether it can hold a wanted one. A
+block of anchors meets one tree of boxes after the other. It takes the most
+promising boxes first and passes over those that lie outside the wanted scores or
+strictly below the worst result kept, whichever tree that came from.
 """
 
 from __future__ import annotations
 
-import heapq
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -16,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelake.llm.storage import small_batches, stored
+from zonelake.llm.storage import few_blocks, returning_memory, small_batches, stored
 
-#: Rows in the smallest boxes, boxes in a larger one, rows in a tree, and anchors that meet a tree at a time.
-LEAF_ROWS, FANOUT, TREE_ROWS, ANCHOR_BLOCK = 64, 8, 4096, 512
+#: Rows in the smallest boxes, boxes in a larger one, rows in a tree, and anchors in a block.
+LEAF_ROWS, FANOUT, TREE_ROWS, ANCHOR_BLOCK = 64, 8, 4096, 2048
+#: Blocks of anchors that a task holds on average while trees stream past.
+HELD_BLOCKS = 32
 #: Coordinates by which packing sorts, one after the other.
 SORTED_COORDINATES = 3
-_EXACT = 2.0**53
-_PACKED = "dims int, ids binary, labels binary, vectors binary, windows binary"
+#: Sums of products stay exact in single and in double precision below these bounds.
+_EXACT_SINGLE, _EXACT = 2.0**24, 2.0**53
+_PACKED = "dims int, ids binary, labels binary, vectors binary, wanted binary"
 
 
 def packing_order(vectors: np.ndarray) -> np.ndarray:
@@ -42,6 +47,12 @@ def packing_order(vectors: np.ndarray) -> np.ndarray:
     return tile(np.arange(len(vectors)), spread)
 
 
+def _by_label(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Packing order with the rows of each label together, so that most boxes hold one label."""
+    order = packing_order(vectors)
+    return order[np.argsort(labels[order], kind="stable")]
+
+
 class BoxTree:
     """Boxes over packed rows; level 0 has the smallest boxes, the last level one box."""
 
@@ -53,6 +64,8 @@ class BoxTree:
             starts = np.arange(0, len(low), step)
             low, high, step = np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts), FANOUT
             self.levels.append((low, high))
+        starts = np.arange(0, len(labels), LEAF_ROWS)
+        self.first_labels, self.last_labels = np.minimum.reduceat(labels, starts), np.maximum.reduceat(labels, starts)
 
     def intervals(self, queries: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each level, the least and greatest possible inner product of each query with each box."""
@@ -61,78 +74,171 @@ class BoxTree:
 
     def best(self, own: int, label: int, query: np.ndarray, intervals: list, same: bool, low: float, high: float, k: int) -> list[tuple[float, int]]:
         """The ``k`` best rows with scores from ``low`` to ``high``, of the same or of another label, as (-score, id)."""
-        kept: list[tuple[float, int]] = []
-        queue = [(-intervals[-1][1][0], len(self.levels) - 1, 0)]
-        while queue:
-            bound, level, box = heapq.heappop(queue)
-            if len(kept) == k and bound > kept[-1][0]:
-                break
-            if level:
-                least, most = intervals[level - 1]
-                for child in range(box * FANOUT, min((box + 1) * FANOUT, len(least))):
-                    if most[child] >= low and least[child] <= high:
-                        heapq.heappush(queue, (-most[child], level - 1, child))
+        asked = Anchors(*(np.array([x]) for x in (own, label, query, 0, low, high)), same, k)
+        asked.search(self, query[None], [(least[None], most[None]) for least, most in intervals])
+        return [(-score, row) for _, row, score in zip(*(x.tolist() for x in asked.results()), strict=True)]
+
+
+class Anchors:
+    """A block of anchors with windows of wanted scores and the ``k`` best rows that trees had for each window so far.
+
+    ``of`` has the anchor of each window, in ascending order; every anchor has one or more.
+    """
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, of: np.ndarray, low: np.ndarray, high: np.ndarray, same: bool, k: int):
+        self.ids, self.labels, self.vectors, self.same, self.k = ids, labels, vectors, same, k
+        self.first, self.windows = np.searchsorted(of, np.arange(len(ids))), np.bincount(of, minlength=len(ids))
+        self.low, self.high = np.where(low <= high, low, np.inf), high
+        self.scores, self.rows = np.full((len(of), k), -np.inf), np.zeros((len(of), k), np.int64)
+
+    def meet(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:
+        """Look for better rows among packed ones with vectors as long as the anchors'."""
+        limit = float(np.abs(self.vectors).max()) * float(np.abs(vectors).max()) * vectors.shape[1]
+        if limit >= _EXACT:
+            raise ValueError("inner products of these vectors are too large to be exact")
+        kind = np.float32 if limit < _EXACT_SINGLE else np.float64
+        tree, queries = BoxTree(ids, labels, vectors.astype(kind, copy=False)), self.vectors.astype(kind, copy=False)
+        self.search(tree, queries, tree.intervals(queries))
+
+    def search(self, tree: BoxTree, queries: np.ndarray, intervals: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Go down the tree with all anchors at once, then through its open leaves, the most promising first."""
+        kind, reached = queries.dtype, self._reached()
+        least_wanted = np.minimum.reduceat(reached, self.first).astype(kind)
+        most_wanted = np.maximum.reduceat(self.high, self.first).astype(kind)
+        opened = np.ones((len(queries), 1), bool)
+        for least, most in reversed(intervals):
+            opened = np.repeat(opened, FANOUT, axis=1)[:, : least.shape[1]] & (most >= least_wanted[:, None]) & (least <= most_wanted[:, None])
+            if not opened.any():
+                return
+        own = self.labels[:, None]
+        if self.same:
+            opened &= (tree.first_labels <= own) & (own <= tree.last_labels)
+        else:
+            opened &= (tree.first_labels != own) | (own != tree.last_labels)
+        for leaf in np.argsort(-most.max(axis=0), kind="stable"):
+            at = np.flatnonzero(opened[:, leaf] & (most[:, leaf] >= least_wanted))
+            if not len(at):
                 continue
-            rows = slice(box * LEAF_ROWS, (box + 1) * LEAF_ROWS)
-            scores = self.vectors[rows] @ query
-            wanted = (scores >= low) & (scores <= high) & ((self.labels[rows] == label) == same) & (self.ids[rows] != own)
-            if len(kept) == k:
-                wanted &= scores >= -kept[-1][0]
-            if wanted.any():
-                kept = sorted(kept + list(zip((-scores[wanted]).tolist(), self.ids[rows][wanted].tolist(), strict=True)))[:k]
-        return kept
+            rows = slice(leaf * LEAF_ROWS, (leaf + 1) * LEAF_ROWS)
+            scores = queries[at] @ tree.vectors[rows].T
+            asked, met = np.nonzero((scores >= least_wanted[at, None]) & (scores <= most_wanted[at, None]))
+            scores, asked, labels, ids = scores[asked, met], at[asked], tree.labels[rows][met], tree.ids[rows][met]
+            fits = ((labels == self.labels[asked]) == self.same) & (ids != self.ids[asked])
+            scores, asked, ids = scores[fits], asked[fits], ids[fits]
+            # Each row found is held against every window of its anchor.
+            windows = self.windows[asked]
+            window = _ranges(self.first[asked], windows)
+            scores, ids = np.repeat(scores, windows).astype(float), np.repeat(ids, windows)
+            fits = (scores >= reached[window]) & (scores <= self.high[window])
+            if fits.any():
+                self._keep(window[fits], scores[fits], ids[fits])
+                reached = self._reached()
+                least_wanted = np.minimum.reduceat(reached, self.first).astype(kind)
+
+    def _reached(self) -> np.ndarray:
+        """The least score that can still be a result of each window."""
+        return np.maximum(self.low, self.scores[:, -1])
+
+    def _keep(self, window: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Merge rows found into the best of their windows; equal scores are ranked by id."""
+        changed, place = np.unique(window, return_inverse=True)
+        place = np.concatenate([place, np.repeat(np.arange(len(changed)), self.k)])
+        scores, ids = np.concatenate([scores, self.scores[changed].ravel()]), np.concatenate([ids, self.rows[changed].ravel()])
+        order = np.lexsort((ids, -scores, place))
+        best = order[np.searchsorted(place[order], np.arange(len(changed)))[:, None] + np.arange(self.k)]
+        self.scores[changed], self.rows[changed] = scores[best], ids[best]
+
+    def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Window, row and score of every row kept, the best of each window first."""
+        window, rank = np.nonzero(self.scores > -np.inf)
+        return window, self.rows[window, rank], self.scores[window, rank]
 
 
-def _packed(rows: DataFrame, size: int, order: Callable[[np.ndarray], np.ndarray], name: str) -> DataFrame:
-    """Pack rows of ``id, label, vector, of, low, high`` into stored blocks of up to ``size`` vectors of equal length."""
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _packed(rows: DataFrame, size: int, order: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """Pack rows of ``id, label, vector, wanted`` into stored blocks of up to ``size`` vectors of equal length.
+
+    ``wanted`` lists an anchor's positives, each as its id and its score. A
+    block has them as rows of the anchor's place in it, id and score.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, vectors = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
-            windows = np.stack([batch.column(i).to_numpy().astype(float) for i in (3, 4, 5)], axis=1)
-            lengths, values = np.diff(vectors.offsets.to_numpy()), vectors.flatten().to_numpy()
-            starts = np.cumsum(lengths) - lengths
+            ids, labels = (batch.column(i).to_numpy() for i in (0, 1))
+            (lengths, values), (n_wanted, wanted) = ((np.diff(c.offsets.to_numpy()), c.flatten().to_numpy()) for c in batch.columns[2:])
+            starts, firsts = np.cumsum(lengths) - lengths, np.cumsum(n_wanted) - n_wanted
             for dims in np.unique(lengths[lengths > 0]):
                 at = np.flatnonzero(lengths == dims)
                 data = values[starts[at][:, None] + np.arange(dims)]
-                places = order(data)
+                places = order(data, labels[at])
+                data = data.astype(np.float32 if np.abs(data).max() < _EXACT_SINGLE else np.float64)
                 for i in range(0, len(at), size):
                     own = places[i : i + size]
-                    columns = [pa.array([x.tobytes()], pa.binary()) for x in (ids[at][own], labels[at][own], data[own], windows[at][own])]
-                    yield pa.RecordBatch.from_arrays([pa.array([int(dims)], pa.int32()), *columns], ["dims", "ids", "labels", "vectors", "windows"])
+                    rows = at[own]
+                    pairs = wanted[_ranges(firsts[rows], n_wanted[rows])].reshape(-1, 2)
+                    pairs = np.column_stack([np.repeat(np.arange(len(rows)), n_wanted[rows] // 2), pairs])
+                    columns = [pa.array([x.tobytes()], pa.binary()) for x in (ids[rows], labels[rows], data[own], pairs)]
+                    yield pa.RecordBatch.from_arrays([pa.array([int(dims)], pa.int32()), *columns], [x.split()[0] for x in _PACKED.split(", ")])
 
     with small_batches(rows.sparkSession):
-        return stored(rows.select("id", "label", "vector", "of", "low", "high").mapInArrow(pack, _PACKED), name)
+        return stored(rows.select("id", "label", "vector", "wanted").mapInArrow(returning_memory(pack), _PACKED), name)
 
 
-def _search(trees: DataFrame, asked: DataFrame, k: int, same: bool) -> DataFrame:
-    """For each row of ``asked``, an anchor with a window of scores, the ``k`` best rows: ``anchor_id, of, rank, id, score``."""
-    parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = 2 * parts
+def _search(trees: DataFrame, asked: DataFrame, k: int, window: tuple[int, int] | None = None) -> DataFrame:
+    """The ``k`` best rows for each anchor: ``anchor_id, of, of_score, rank, id, score``.
+
+    Without a ``window`` these are rows of the anchor's label. With one, they are
+    rows of other labels for each positive that the anchor lists (``of``), with
+    scores within these hundredths of the positive's.
+    """
+    names = ["anchor_id", "of", "of_score", "id", "score"]
+
+    def results(held: list) -> Iterator[pa.RecordBatch]:
+        for anchors, wanted in held:
+            found, rows, scores = anchors.results()
+            columns = (anchors.ids[wanted[found, 0]], wanted[found, 1], wanted[found, 2], rows, scores.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], names)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell, held = None, []
         for batch in batches:
             for row in batch.to_pylist():
-                tree = BoxTree(*(np.frombuffer(row[x], np.int64) for x in ("ids", "labels")), np.frombuffer(row["vectors"]).reshape(-1, row["dims"]))
-                ids, labels = (np.frombuffer(row[x], np.int64).tolist() for x in ("a_ids", "a_labels"))
-                queries, windows = np.frombuffer(row["a_vectors"]).reshape(-1, row["dims"]), np.frombuffer(row["a_windows"]).reshape(-1, 3)
-                if np.abs(queries).max() * np.abs(tree.vectors).max() * row["dims"] >= _EXACT:
-                    raise ValueError("inner products of these vectors are too large to be exact")
-                levels, out = tree.intervals(queries), []
-                for i, (of, low, high) in enumerate(windows.tolist()):
-                    intervals = [(least[i], most[i]) for least, most in levels]
-                    found = tree.best(ids[i], labels[i], queries[i], intervals, same, low, high, k)
-                    out += [(ids[i], int(of), x, int(-score)) for score, x in found]
-                yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in out], pa.int64()) for i in range(4)], ["anchor_id", "of", "id", "score"])
-
-    # Every slot has its own trees and meets all anchors, so the pairs are spread over as many tasks as there are slots.
-    own = trees.drop("windows").withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    blocks = _packed(asked, ANCHOR_BLOCK, lambda data: np.arange(len(data)), "anchors").toDF("a_dims", "a_ids", "a_labels", "a_vectors", "a_windows")
-    blocks = blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    pairs = own.repartition(parts, "slot").join(blocks.repartition(parts, "slot"), "slot").where("dims = a_dims")
-    found = pairs.mapInArrow(search, "anchor_id long, of long, id long, score long")
-    best = Window.partitionBy("anchor_id", "of").orderBy(F.desc("score"), "id")
-    with small_batches(trees.sparkSession):
+                if row["cell"] != cell:
+                    yield from results(held)
+                    cell, held = row["cell"], []
+                ids, labels, wanted = (np.frombuffer(row[x], np.int64) for x in ("ids", "labels", "wanted"))
+                kind = np.float32 if len(row["vectors"]) == 4 * len(ids) * row["dims"] else np.float64
+                vectors, wanted = np.frombuffer(row["vectors"], kind).reshape(len(ids), -1), wanted.reshape(-1, 3)
+                if row["tree"]:
+                    for anchors, _ in held:
+                        if anchors.vectors.shape[1] == row["dims"]:
+                            anchors.meet(ids, labels, vectors)
+                    continue
+                low, high = np.full(len(wanted), -np.inf), np.full(len(wanted), np.inf)
+                if window:
+                    low, high = -(-window[0] * wanted[:, 2] // 100).astype(float), (window[1] * wanted[:, 2] // 100).astype(float)
+                held.append((Anchors(ids, labels, vectors, wanted[:, 0], low, high, window is None, k), wanted))
+        yield from results(held)
+
+    # Shares of the anchors and of the trees form a grid. In each cell the anchors are held while the trees stream past.
+    # Trees, which are many, are copied to fewer cells than anchors.
+    parts = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _packed(asked, ANCHOR_BLOCK, lambda data, labels: np.arange(len(data)), "anchors")
+    anchor_shares = max(math.isqrt(parts) // 4, blocks.count() // HELD_BLOCKS + 1)
+    tree_shares = -(-parts // anchor_shares)
+
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    share = lambda n: F.pmod(F.xxhash64("ids"), F.lit(n))
+    dealt = trees.select("*", share(tree_shares).alias("column"), every(anchor_shares).alias("row"), F.lit(True).alias("tree"))
+    dealt = dealt.unionByName(blocks.select("*", every(tree_shares).alias("column"), share(anchor_shares).alias("row"), F.lit(False).alias("tree")))
+    sent = dealt.withColumn("cell", (F.col("row") * tree_shares + F.col("column")).cast("int")).drop("row", "column")
+    found = sent.repartitionById(parts, "cell").sortWithinPartitions("cell", "tree").mapInArrow(returning_memory(search), ", ".join(f"{x} long" for x in names))
+    best = Window.partitionBy("anchor_id", "of", "of_score").orderBy(F.desc("score"), "id")
+    with few_blocks(trees.sparkSession):
         return stored(found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k), "found")
 
 
@@ -161,15 +267,15 @@ def hard_negatives(
         named = df.where(F.col(key).isNotNull() & F.col(label).isNotNull() & F.col(vector).isNotNull() & (F.size(vector) > 0) & fine)
         return named.select(F.col(key).cast("long").alias("id"), F.xxhash64(F.col(label).cast("string")).alias("label"), whole.alias("vector"))
 
-    anywhere = {"of": F.lit(0), "low": F.lit(float("-inf")), "high": F.lit(float("inf"))}
     # Ids part rows with equal coordinates, so a frequent vector fills several partitions.
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    near = clean(rows).withColumns({"first": F.get("vector", F.lit(0)), **anywhere}).repartitionByRange(parts, "first", "id")
-    trees, asked = _packed(near, TREE_ROWS, packing_order, "trees"), stored(clean(anchors).distinct(), "asked")
-    found = _search(trees, asked.withColumns(anywhere), positives, same=True)
-    found = found.select(F.col("anchor_id").alias("id"), F.col("id").alias("of"), F.col("score").alias("positive_score")).distinct()
-    windows = {"low": F.ceil(least * F.col("positive_score") / 100), "high": F.floor(most * F.col("positive_score") / 100)}
-    result = _search(trees, asked.join(found, "id").withColumns({k: v.cast("double") for k, v in windows.items()}), negatives, same=False)
-    result = result.select("anchor_id", F.col("of").alias("positive_id"), "rank", F.col("id").alias("negative_id"), F.col("score").alias("negative_score"))
-    scores = found.withColumnsRenamed({"id": "anchor_id", "of": "positive_id"})
-    return result.join(scores, ["anchor_id", "positive_id"]).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+    parts, nothing = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.array().cast("array<long>")
+    near = clean(rows).withColumns({"first": F.get("vector", F.lit(0)), "wanted": nothing}).repartitionByRange(parts, "first", "id")
+    trees, asked = _packed(near, TREE_ROWS, _by_label, "trees"), stored(clean(anchors).distinct(), "asked")
+    found = _search(trees, asked.withColumn("wanted", F.array(F.lit(0), F.lit(0)).cast("array<long>")), positives)
+    found = found.select(F.col("anchor_id").alias("id"), F.array("id", "score").alias("positive")).distinct()
+    found = found.groupBy("id").agg(F.flatten(F.collect_list("positive")).alias("wanted"))
+    # Stored vectors take far less room than in memory, so their size must not lead to a broadcast.
+    result = _search(trees, asked.hint("merge").join(found, "id"), negatives, (least, most))
+    return result.select(
+        "anchor_id", F.col("of").alias("positive_id"), "rank", F.col("id").alias("negative_id"), F.col("of_score").alias("positive_score"), F.col("score").alias("negative_score")
+    )
