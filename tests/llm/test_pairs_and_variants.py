@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.test_corpus_operators import ODD_TEXTS, brute_components, no_documents, odd_documents, tables, texts
 from zonelake.llm import queries as q
-from zonelake.llm.hard_negatives import BoxTree, hard_negatives, packing_order
+from zonelake.llm.hard_negatives import Anchors, BoxTree, hard_negatives, packing_order
 from zonelake.llm.jaccard_join import BAND_BITS, COUNTERS, jaccard_components, largest_difference, signatures, size_bands, spare_segments
 from zonelake.llm.links import linked_components
 from zonelake.llm.spelling import long_words, spelling_variants
@@ -182,3 +182,20 @@ def test_hard_negatives_broadcast_no_vectors(spark, monkeypatch):
     found = hard_negatives(df.where("vec_id % 20 = 0"), df)
     assert found.count() and len(plans) > 3
     assert not [x for x in [*plans, found._jdf.queryExecution().executedPlan().toString()] if "Broadcast" in x]
+
+
+def test_anchors_carry_their_best_rows_from_tree_to_tree():
+    draw = np.random.default_rng(5)
+    vectors, labels, ids = draw.integers(-9, 9, (900, 4)).astype(float), draw.integers(0, 3, 900), np.arange(900)
+    own, low, high = np.array([0, 0, 1, 2]), np.array([20.0, 5.0, -np.inf, 9.0]), np.array([60.0, 30.0, np.inf, 8.0])
+    for same in (True, False):
+        anchors = Anchors(ids[:3], labels[:3], vectors[:3], own, low, high, same, 4)
+        for rows in np.array_split(ids, 5):
+            anchors.meet(rows, labels[rows], vectors[rows])
+        found = list(zip(*(x.tolist() for x in anchors.results()), strict=True))
+        expected = []
+        for window, a in enumerate(own.tolist()):
+            scores = vectors @ vectors[a]
+            fits = [i for i in ids.tolist() if i != a and (labels[i] == labels[a]) == same and low[window] <= scores[i] <= high[window]]
+            expected += [(window, i, scores[i]) for i in sorted(fits, key=lambda i: (-scores[i], i))[:4]]
+        assert found == expected
