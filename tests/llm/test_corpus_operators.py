@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -276,3 +277,20 @@ def test_vector_blocks_meet_once_and_in_many_tasks(spark):
     assert len(met) == len({(bytes(r.ids), bytes(r.q_ids)) for r in met}) == 120
     shares = Counter(r.task for r in met)
     assert len(shares) >= 5 and max(shares.values()) <= 60
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together_and_remembered(monkeypatch, name):
+    from zonelake.llm.encoding import TextEncoder
+
+    encoder, sent = TextEncoder(q.tokenizer_file(name)), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda texts: sent.extend(texts) or whole(texts))
+    # Made-up words, half of them with a line feed inside.
+    words = [f"w{i}x" if i % 2 else f"w{i}.\nNext{i}é" for i in range(2000)]
+    text = "first " + " ".join(words)
+    expected = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+    assert encoder.encode(pa.array([text, None])) == [expected, b""]
+    assert len(sent) < 50
+    sent.clear()
+    assert encoder.encode(pa.array([text])) == [expected] and sent == ["first"]

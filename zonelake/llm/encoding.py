@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts in each of the two generations that a Python worker remembers; about 200 bytes each.
-CACHED_PARTS = 250_000
+CACHED_PARTS = 1_000_000
 _SPACE = r"[\s\v\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _BLOCK = 64
 _encoders: dict[str, "TextEncoder"] = {}
@@ -31,10 +31,8 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.parts: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        # A line feed separates parts, or a null character if the tokenizer drops white space.
-        self.mark = "\n" if len(self._whole(["\n"])[0]) == 4 else " \0"
-        mark = np.frombuffer(self._whole([self.mark])[0], np.uint32)
-        self.mark_id, self.mark_size = int(mark[-1]), len(mark)
+        # A null character separates parts, or a line feed, which is faster, between parts without white space.
+        self.marks = [" \0", "\n" if len(self._whole(["\n"])[0]) == 4 else " \0"]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -42,36 +40,46 @@ class TextEncoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Encode parts that are not yet cached, many in one text with a marker between them."""
-        plain = [x for x in parts if x and "\0" not in x and not any(map(str.isspace, x))]
-        other = list(set(parts).difference(plain))
+        joined = [x for x in parts if x and "\0" not in x]
+        other = list(set(parts).difference(joined))
         self.parts.update(zip(other, self._whole([f" {x}" for x in other]), strict=True))
-        for at in range(0, len(plain), _BLOCK * 256):
-            blocks = [plain[i : i + _BLOCK] for i in range(at, min(at + _BLOCK * 256, len(plain)), _BLOCK)]
-            for block, ids in zip(blocks, self._whole(["".join(f" {x}{self.mark}" for x in b) for b in blocks]), strict=True):
-                ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark_id) + 1
-                begin = 0
-                for part, end in zip(block, ends.tolist(), strict=True):
-                    self.parts[part] = ids[4 * begin : 4 * (end - self.mark_size)]
-                    begin = end
+        kinds: list[list[str]] = [[], []]
+        for x in joined:
+            kinds[x.split() == [x]].append(x)
+        for mark, own in zip(self.marks, kinds, strict=True):
+            found = np.frombuffer(self._whole([mark])[0], np.uint32)
+            for at in range(0, len(own), _BLOCK * 256):
+                blocks = [own[i : i + _BLOCK] for i in range(at, min(at + _BLOCK * 256, len(own)), _BLOCK)]
+                for block, ids in zip(blocks, self._whole(["".join(f" {x}{mark}" for x in b) for b in blocks]), strict=True):
+                    ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == found[-1]) + 1
+                    begin = 0
+                    for part, end in zip(block, ends.tolist(), strict=True):
+                        self.parts[part] = ids[4 * begin : 4 * (end - len(found))]
+                        begin = end
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
         texts = pc.fill_null(texts, "")
         whole = pc.match_substring_regex(texts, f"{_SPACE} ({_SPACE}|\\z)").to_numpy(zero_copy_only=False)
-        cut = [None if w else x.split(" ") for x, w in zip(texts.to_pylist(), whole, strict=True)]
-        out, known = [b""] * len(cut), self.parts
-        if len(known) > CACHED_PARTS:  # parts in use move on from the older generation, the rest are forgotten
-            self.older, self.parts = known, {}
-            known = self.parts
-        missing = set().union(*(parts[1:] for parts in cut if parts)).difference(known)
-        again = {x: self.older[x] for x in missing.intersection(self.older)}
+        cut = [[] if w else x.split(" ") for x, w in zip(texts.to_pylist(), whole, strict=True)]
+        if len(self.parts) > CACHED_PARTS:  # parts in use move on from the older generation, the rest are forgotten
+            self.older, self.parts = self.parts, {}
+        known, older = self.parts, self.older
+        found = [list(map(known.get, parts)) for parts in cut]
+        heads = self._whole([parts[0] if parts else "" for parts in cut])
+        for ids, head in zip(found, heads, strict=True):
+            ids[:1] = [head]
+        gaps = [[i for i, x in enumerate(ids) if x is None] for ids in found]
+        missing = {parts[i] for parts, own in zip(cut, gaps, strict=True) for i in own}
+        again = {x: older[x] for x in missing if x in older}
         known.update(again)
         missing.difference_update(again)
         if missing:
             self._learn(list(missing))
-        heads = self._whole([parts[0] if parts else "" for parts in cut])
-        for i, parts in enumerate(cut):
-            out[i] = heads[i] + b"".join(map(known.__getitem__, parts[1:])) if parts else b""
+        for parts, ids, own in zip(cut, found, gaps, strict=True):
+            for i in own:
+                ids[i] = known[parts[i]]
+        out = [b"".join(ids) for ids in found]
         at = np.flatnonzero(whole).tolist()
         for i, ids in zip(at, self._whole([texts[i].as_py() for i in at]), strict=True):
             out[i] = ids
