@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.test_corpus_operators import ODD_TEXTS, brute_components, no_documents, odd_documents, tables, texts
+from zonelake.llm import jaccard_join
 from zonelake.llm import queries as q
 from zonelake.llm.hard_negatives import Anchors, BoxTree, hard_negatives, packing_order
 from zonelake.llm.jaccard_join import BAND_BITS, COUNTERS, jaccard_components, largest_difference, signatures, size_bands, spare_segments
@@ -86,6 +87,43 @@ def test_similar_sets_share_a_signature(percent):
                 assert sum(x % (1 << BAND_BITS) == band for x in both) > spare_segments(most)
 
 
+def test_only_texts_that_may_be_similar_are_compared(spark, monkeypatch):
+    compared = []
+
+    def recorded(name):
+        work = getattr(jaccard_join, name)
+
+        def run(found, *others):
+            compared.append(found.count())
+            return work(found, *others)
+
+        monkeypatch.setattr(jaccard_join, name, run)
+
+    recorded("confirmed_links")
+    recorded("links_in_crowds")
+    # Made-up texts: pairs, and one group of 50, that share a long passage but have too many words of their own to be similar.
+    texts = {i: " ".join([f"p{i // 2}x{j}" for j in range(155)] + [f"o{i}x{j}" for j in range(45)]) for i in range(40)}
+    texts |= {100 + i: " ".join([f"q{j}" for j in range(155)] + [f"o{100 + i}x{j}" for j in range(45)]) for i in range(50)}
+    found = jaccard_components(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r["key"]: r["component_id"] for r in found} == {i: i for i in texts}
+    assert compared == [0, 0, 0]
+
+
+def test_parity_marks_rule_out_no_similar_sets():
+    draw, ruled_out = np.random.default_rng(5), 0
+    for size in [1, 5, 60, 64, 65, 130, 1000, 5000]:
+        whole = np.unique(draw.integers(0, 1 << 52, size, np.uint64))
+        others = [np.unique(np.append(whole[gone:], draw.integers(0, 1 << 52, gone, np.uint64))) for gone in range(0, size, size // 20 + 1)]
+        for other in others:
+            sets = Words(np.append(whole, other), np.array([0, len(whole), len(whole) + len(other)]))
+            near = jaccard_join.may_be_similar(jaccard_join.parity_marks(sets).to_pylist(), np.diff(sets.offsets), np.arange(2), 80)
+            shared = len(np.intersect1d(whole, other))
+            if 100 * shared >= 80 * (len(whole) + len(other) - shared):
+                assert near.all()
+            ruled_out += not near.any()
+    assert ruled_out > 60
+
+
 def brute_variants(words, least, repeats, ratio):
     n = {w: c for w, c in Counter(words).items() if w is not None and len(w) >= least and c >= repeats}
 

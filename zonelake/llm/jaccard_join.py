@@ -7,7 +7,12 @@ indexes only as many of its segments as its largest allowed difference, and one
 more: the cheapest ones, those whose n-grams are rarest in the corpus. Both sides
 rank equal segments alike, so similar sets still meet in one of them. In the
 bands of very small sets, which allow one difference, the whole set and the sets
-with one n-gram left out are cheaper. Sets that meet are compared in full.
+with one n-gram left out are cheaper.
+
+Sets that meet are first compared by their parity marks, which hold about a bit
+for each n-gram. Marks that differ in more bits than similar sets have
+differences rule a pair out for certain. Only the texts of the other pairs are
+moved, and their sets are compared in full.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelake.llm.links import linked_components
@@ -32,6 +37,10 @@ TEXTS_PER_TASK = 500
 PAIRED_SETS = 30
 #: N-grams of the sets in a block.
 BLOCK_SHINGLES = 1 << 19
+#: N-grams of the sets whose parity marks are compared in one block, and what a set counts besides its n-grams.
+BLOCK_MARKS, SET_WEIGHT = 1 << 22, 256
+#: Bits of the filter that picks the texts to move. Their number doesn't grow with the corpus; a full filter lets all texts pass.
+FILTER_BITS = 1 << 23
 #: Low bits of a signature that hold its band.
 BAND_BITS = 7
 _SLICE = 1 << 20
@@ -99,6 +108,40 @@ def signatures(sets: Words, rarity: np.ndarray, percent: int) -> tuple[np.ndarra
     return np.concatenate(rows), np.concatenate(found)
 
 
+def parity_marks(sets: Words) -> pa.Array:
+    """For each set, bits that tell whether an even or odd number of its n-grams fall on them.
+
+    A set has as many bits as n-grams, rounded up to a power of two, and 64 at least.
+    """
+    sizes = np.diff(sets.offsets)
+    bits = 64 << np.ceil(np.log2(np.maximum(sizes, 64) / 64)).astype(np.int64)
+    starts = np.append(0, np.cumsum(bits))
+    at = np.repeat(starts[:-1], sizes) + (sets.hashes.astype(np.int64) & np.repeat(bits - 1, sizes))
+    odd = np.packbits((np.bincount(at, minlength=starts[-1]) & 1).astype(bool), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((starts // 8).astype(np.int32)), pa.py_buffer(odd)])
+
+
+def _folded(marks: list[bytes]) -> np.ndarray:
+    """Parity marks brought to the length of the shortest, as rows of 64-bit words."""
+    words_each = min(map(len, marks)) // 8
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, words_each), axis=0) for x in marks])
+
+
+def may_be_similar(marks: list[bytes], sizes: np.ndarray, parts: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may have a similarity of ``percent`` or more with a set of another part.
+
+    Each n-gram that only one of two sets holds changes one bit, so their marks
+    never differ in more bits than the sets have differences.
+    """
+    folded, found = _folded(marks), np.zeros(len(marks), bool)
+    for i in range(len(marks) - 1):
+        others = np.flatnonzero((parts[i + 1 :] != parts[i]) & ~(found[i + 1 :] & found[i])) + i + 1
+        near = np.bitwise_count(folded[others] ^ folded[i]).sum(axis=1, dtype=np.int64) <= largest_difference(sizes[i], sizes[others], percent)
+        found[others[near]] = True
+        found[i] |= near.any()
+    return found
+
+
 def _rarity(counts: np.ndarray) -> np.ndarray:
     share = np.maximum(counts, 1) / max(counts.mean(), 1)
     return np.clip(128 - np.floor(4 * np.log2(share)), 0, 255).astype(np.uint8)
@@ -125,6 +168,37 @@ def _similar(own: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(own) + len(other) - shared)
 
 
+def named_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is in ``keys``, and a few others: a filter of fixed size drops most texts before they are moved."""
+    slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS)).alias("slot")
+    filled = keys.select(slot).groupBy(F.expr("slot div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    wanted = np.zeros(FILTER_BITS // 64, np.int64)
+    for at, bits in filled.collect():
+        wanted[at] = bits
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((wanted[slots >> 6] >> (slots & 63) & 1).astype(bool)))
+
+    return rows.select("key", "text", slot).mapInArrow(returning_memory(keep), "key long, text string")
+
+
+def possible_pairs(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of ``head`` and ``key`` that their parity marks do not rule out."""
+    heads, keys = (sizes.select(F.col("key").alias(x), F.col("n_shingles").alias(f"{x}_size"), F.col("parity").alias(f"{x}_parity")) for x in ("head", "key"))
+    both = pairs.join(heads, "head").join(keys, "key").select("head", "key", "head_size", "key_size", "head_parity", "key_parity")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        apart = np.arange(2)
+        for batch in batches:
+            sides = zip(*(x.to_pylist() for x in batch.columns[2:]), strict=True)
+            near = [may_be_similar([a, b], np.array([m, n]), apart, percent)[0] for m, n, a, b in sides]
+            yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
+
+    return stored(both.mapInArrow(check, "head long, key long").distinct(), "possible")
+
+
 def confirmed_links(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The distinct ``pairs`` of ``head`` and ``key`` whose full sets have a similarity of ``percent`` or more.
 
@@ -133,7 +207,8 @@ def confirmed_links(pairs: DataFrame, rows: DataFrame, size: int, percent: int)
     counts = pairs.groupBy("head").agg(F.floor(F.count("*") / TEXTS_PER_TASK).cast("int").alias("last"))
     parts = pairs.join(counts, "head").select("head", "key", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int").alias("part"))
     heads = counts.select("head", F.col("head").alias("key"), F.explode(F.sequence(F.lit(0), "last")).alias("part"))
-    sent = parts.unionByName(heads).join(rows, "key").select("head", "part", (F.col("key") != F.col("head")).alias("other"), "key", "text")
+    sent = parts.unionByName(heads).join(named_rows(rows, pairs.select(F.explode(F.array("head", "key")).alias("key"))), "key")
+    sent = sent.select("head", "part", (F.col("key") != F.col("head")).alias("other"), "key", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, group = [], None
@@ -184,15 +259,49 @@ def links_in_block(keys: np.ndarray, parts: np.ndarray, sides: np.ndarray, sets:
     return links
 
 
+def paired_blocks(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Cut each signature's members into blocks of a total ``weight`` of about ``most``, and give each pair of blocks its members."""
+    weights = members.groupBy("signature").agg(F.floor(F.sum(weight) / most).cast("int").alias("last"))
+    blocks = members.join(weights, "signature").withColumn("block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
+    return blocks.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "part", "block")
+
+
+def possible_members(members: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """The ``members`` of a signature that, by their parity marks, may be similar to a member of another part."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, []
+
+        def near() -> pa.RecordBatch:
+            keys, parts, counts, marks = zip(*held, strict=True)
+            found = pa.array(may_be_similar(marks, np.array(counts), np.array(parts), percent))
+            kept = pa.array(keys, pa.int64()).filter(found)
+            return pa.RecordBatch.from_arrays([pa.array([group[0]] * len(kept), pa.int64()), kept], ["signature", "key"])
+
+        for batch in batches:
+            for *name, key, part, count, marks in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+                if name != group and held:
+                    yield near()
+                    held = []
+                group = name
+                held.append((key, part, count, marks))
+        if held:
+            yield near()
+
+    sent = paired_blocks(members, F.col("n_shingles") + SET_WEIGHT, BLOCK_MARKS).join(sizes.select("key", "n_shingles", "parity"), "key")
+    sent = sent.select("signature", "low", "high", "key", "part", "n_shingles", "parity")
+    together = sent.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
+    near = together.mapInArrow(check, "signature long, key long").distinct()
+    return stored(members.join(near, ["signature", "key"], "left_semi"), "possible")
+
+
 def links_in_crowds(members: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the members (``signature, key, part, n_shingles``) of each signature, without a row for each pair.
 
     Every pair of blocks of a signature's members is compared in one task.
     """
-    weights = members.groupBy("signature").agg(F.floor(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("last"))
-    blocks = members.join(weights, "signature").withColumn("block", F.pmod(F.xxhash64("key"), F.col("last") + 1).cast("int"))
-    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), "last")))
-    sent = blocks.select("signature", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "key", "part", "block")
+    sent = paired_blocks(members, F.col("n_shingles"), BLOCK_SHINGLES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, held = None, []
@@ -216,7 +325,7 @@ def links_in_crowds(members: DataFrame, rows: DataFrame, size: int, percent: int
         if held:
             yield links()
 
-    together = sent.join(rows, "key").select("signature", "low", "high", "key", "part", "block", "text")
+    together = sent.join(named_rows(rows, members), "key").select("signature", "low", "high", "key", "part", "block", "text")
     together = together.repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high")
     with small_batches(rows.sparkSession):
         return stored(together.mapInArrow(returning_memory(compare), "l long, r long"), "crowds")
@@ -241,18 +350,20 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
             yield batch.column(0).slice(at, len(texts)), distinct_sets(shingles(words(texts), shingle_words))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["key", "n_shingles", "set_a", "set_b", "counts"], np.zeros(COUNTERS, np.int64)
+        names, counts = ["key", "n_shingles", "set_a", "set_b", "parity", "counts"], np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for keys, sets in sets_in(batch):
                 counts += np.bincount(sets.hashes & np.uint64(COUNTERS - 1), minlength=COUNTERS)
                 sums = (np.append(np.uint64(0), np.cumsum(mix(x), dtype=np.uint64)) for x in (sets.hashes, ~sets.hashes))
                 marks = [pa.array((x[sets.offsets[1:]] - x[sets.offsets[:-1]]).view(np.int64)) for x in sums]
-                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(sets.offsets)), *marks, pa.nulls(len(keys), pa.list_(pa.int64()))], names)
+                marks += [parity_marks(sets), pa.nulls(len(keys), pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays([keys, pa.array(np.diff(sets.offsets)), *marks], names)
         none = [pa.nulls(1, pa.int64())] * 4
-        yield pa.RecordBatch.from_arrays([*none, pa.array([counts], pa.list_(pa.int64()))], names)
+        yield pa.RecordBatch.from_arrays([*none, pa.nulls(1, pa.binary()), pa.array([counts], pa.list_(pa.int64()))], names)
 
     with small_batches(spark):
-        measured = stored(rows.mapInArrow(returning_memory(measure), "key long, n_shingles long, set_a long, set_b long, counts array<long>"), "sizes")
+        found = rows.mapInArrow(returning_memory(measure), "key long, n_shingles long, set_a long, set_b long, parity binary, counts array<long>")
+        measured = stored(found, "sizes")
     counts = np.zeros(COUNTERS, np.int64)
     total = measured.where("counts is not null").select(F.posexplode("counts").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n"))
     for at, n in total.collect():
@@ -288,7 +399,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     heads = left.groupBy("signature").agg(F.min("key").alias("head"))
     pairs = left.join(heads, "signature").where("key <> head").groupBy("key", "head").agg(F.count("*").alias("n"))
     pairs = pairs.groupBy("key").agg(F.max(F.struct("n", "head"))["head"].alias("head"))
-    links = confirmed_links(stored(pairs, "pairs"), rows, shingle_words, percent).unionByName(copies.toDF("l", "r"))
+    links = confirmed_links(possible_pairs(stored(pairs, "pairs"), named, percent), rows, shingle_words, percent).unionByName(copies.toDF("l", "r"))
     parts = stored(linked_components(links, "l", "r"), "parts")
 
     # Others that share a signature need a comparison only where these links have not joined them yet.
@@ -298,8 +409,8 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     few = left.where(F.col("sets") <= PAIRED_SETS)
     others = few.select("signature", F.col("key").alias("head"), F.col("part").alias("other"))
     pairs = few.join(others, "signature").where("head < key and part <> other").select("head", "key").distinct()
-    more = confirmed_links(stored(pairs, "pairs"), rows, shingle_words, percent)
+    more = confirmed_links(possible_pairs(stored(pairs, "pairs"), named, percent), rows, shingle_words, percent)
     crowds = left.where(F.col("sets") > PAIRED_SETS).drop("sets").join(sizes.groupBy("key").agg(F.max("n_shingles").alias("n_shingles")), "key")
-    more = more.unionByName(links_in_crowds(crowds, rows, shingle_words, percent))
+    more = more.unionByName(links_in_crowds(possible_members(crowds, named, percent), rows, shingle_words, percent))
     found = linked_components(parts.toDF("l", "r").unionByName(more), "l", "r").withColumnRenamed("node", "key")
     return sizes.join(found, "key", "left").select("key", "n_shingles", F.coalesce("component", "key").alias("component_id"))
