@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -294,3 +295,30 @@ def test_new_words_are_encoded_together_and_remembered(monkeypatch, name):
     assert len(sent) < 50
     sent.clear()
     assert encoder.encode(pa.array([text])) == [expected] and sent == ["first"]
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_known_words_are_not_encoded_again_beside_other_punctuation(monkeypatch, name):
+    from zonelake.llm.encoding import TextEncoder
+
+    encoder, learnt = TextEncoder(q.tokenizer_file(name)), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda pieces: learnt.extend(pieces) or learn(pieces))
+    encoder.encode(pa.array(["So we met, Straße. Then;\nThen"]))
+    assert learnt
+    learnt.clear()
+    text = "So Straße, we. met; we,\nThen Straße; met."
+    expected = np.array(encoder.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+    assert encoder.encode(pa.array([text])) == [expected] and learnt == []
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_texts_of_odd_characters_are_encoded_as_the_tokenizer_does(name):
+    from zonelake.llm.encoding import TextEncoder
+
+    encoder, draw = TextEncoder(q.tokenizer_file(name)), random.Random(7)
+    # Made-up texts: white space of every kind, letters that change when normalised, contractions and an added token.
+    parts = [*"ab1.,#'$ \n\t\r\x1c\x00\x85\xa0\u2003\u3000", *"éßİðėЖσΣ中한½×÷’“\u0301\u0307", " ", "  ", "'s", "'LL", "Word", " word", "23", "<|endoftext|>", "<|"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(5000)]
+    expected = [np.array(encoder.tokenizer.encode(x, add_special_tokens=False).ids, np.uint32).tobytes() for x in texts]
+    assert encoder.encode(pa.array(texts).slice(3)) == expected[3:]
